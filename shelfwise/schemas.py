@@ -64,7 +64,7 @@ DETAIL_STATE = TableSpec(
     "apparel_detail_state",
     "seq bigint, item_code string, colors array<struct<displayCode:string,name:string>>, "
     "sizes array<struct<displayCode:string,name:string>>, chip map<string,string>",
-    ("seq",), "keep")
+    ("seq",), "append")
 
 CATALOG_TABLES = (CATEGORY, TAG, PRODUCT, PRODUCT_CATEGORY, PRODUCT_IMAGE, OFFER, OFFER_TAG,
                   PENDING_TAG_LINK)

@@ -69,24 +69,25 @@ def usable(responses: DataFrame, kind: str, required: Sequence[str] | None = Non
             .filter(F.col("reason").isNull()).drop("reason", "is_object"))
 
 
-def response_status(responses: DataFrame) -> DataFrame:
-    """Every distinct response with ``accepted`` and ``reason``, judged by its kind's rules.
+def status_reason() -> Column:
+    """Reason a response is rejected by its kind's rules, or null; reads ``status``, ``kind``,
+    ``meta`` and ``body``.
 
-    The required keys of all kinds are checked in one pass over the body: each kind's check reads
-    only the top-level keys it needs, through ``get_json_object``, so no payload is parsed fully.
+    Every kind's required keys are checked in one pass: each check reads only the keys it needs
+    through ``get_json_object``, so no payload is parsed in full.
     """
-    reason = F.lit(None).cast("string")
-    checks = []
+    missing_any = F.lit(False)
     for kind, keys in REQUIRED_KEYS.items():
         missing = reduce(lambda a, b: a | b, [_present(k).isNull() for k in keys], F.lit(False))
-        checks.append((kind, missing))
-    missing_any = F.lit(False)
-    for kind, missing in checks:
         missing_any = F.when(F.col("kind") == kind, missing).otherwise(missing_any)
-    reason = (F.when(~F.col("status").between(200, 299), F.lit("bad_status"))
-              .when(F.json_object_keys("body").isNull(), F.lit("bad_json"))
-              .when(F.col("kind").isin(list(REQUIRED_KEYS)) & missing_any, F.lit("missing_key")))
-    return (responses.select("seq", "site", "kind", reason.alias("reason"))
+    return (F.when(~F.col("status").between(200, 299), F.lit("bad_status"))
+            .when(F.json_object_keys("body").isNull(), F.lit("bad_json"))
+            .when(missing_any, F.lit("missing_key")))
+
+
+def response_status(responses: DataFrame) -> DataFrame:
+    """Every distinct response with ``accepted`` and ``reason``, judged by its kind's rules."""
+    return (responses.select("seq", "site", "kind", status_reason().alias("reason"))
             .dropDuplicates(["seq"])
             .withColumn("accepted", F.col("reason").isNull())
             .select("seq", "site", "kind", "accepted", "reason"))
