@@ -51,7 +51,7 @@ PLANS = {
 CASES = [name for name in PLANS if reference_sql(name) is not None]
 
 
-@pytest.mark.parametrize("scale", ["sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", CASES)
 def test_matches_reference_sql(spark, data_root, name, scale):
     folder = f"{data_root}/{scale}"
