@@ -22,8 +22,12 @@ def stream_source_path(path: str) -> str:
 
 def landed_stream(spark: SparkSession, path: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed responses as a stream, read with the declared envelope schema."""
-    reader = spark.readStream.schema(RESPONSES_DDL)
+    """Landed responses as a stream, read with the declared envelope schema.
+
+    Files are found in nested folders too (landing zones are often split by date or fetcher);
+    site and kind are columns of the data, so no partition columns are inferred from paths.
+    """
+    reader = spark.readStream.schema(RESPONSES_DDL).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(stream_source_path(path))
