@@ -3,7 +3,7 @@
 A slug is the label decomposed with Unicode NFKD, stripped of non-ASCII characters, lower-cased,
 reduced to letters, digits, ``_``, white space and ``-``, with each run of white space and ``-``
 turned into one ``-`` and ``-``/``_`` trimmed from both ends. Labels outside printable ASCII are
-rare and come from a small vocabulary, so only those go through a vectorised Python function
+rare and come from a small vocabulary, so only those are handed to a vectorised Python function
 (Spark has no Unicode normalisation); every other label is slugged with built-in expressions.
 """
 
@@ -84,13 +84,16 @@ def _slug_udf(allow_unicode: bool):
 
 def slug_column(labels: DataFrame, column: str = "label", out: str = "slug",
                 allow_unicode: bool = False) -> DataFrame:
-    """Add the slug of ``column``; ASCII rows use built-ins, the rest the vectorised function.
+    """Add the slug of ``column`` in one pass over ``labels``.
 
-    The two kinds of rows are split with ``filter`` so that the Python function only ever sees
-    the labels that need it.
+    ASCII labels are slugged with built-in expressions (NFKD and NFKC leave ASCII unchanged).
+    The vectorised function receives only the other labels; for ASCII rows it is handed null,
+    so Arrow ships little more than a null mask for them.
     """
-    plain = labels.filter(is_ascii(column)).withColumn(out, ascii_slug(column))
-    fancy = labels.filter(~is_ascii(column))
-    fancy = fancy.withColumn(out, _slug_udf(allow_unicode)(column))
-    nulls = labels.filter(F.col(column).isNull()).withColumn(out, F.lit(None).cast("string"))
-    return plain.unionByName(fancy).unionByName(nulls)
+    label = F.col(column)
+    needs_python = ~is_ascii(label)
+    python = _slug_udf(allow_unicode)(F.when(needs_python, label))
+    slug = (F.when(label.isNull(), F.lit(None).cast("string"))
+            .when(needs_python, python)
+            .otherwise(ascii_slug(label)))
+    return labels.withColumn(out, slug)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.keys import namespaced
 from shelfwise.functions.slugs import slug_column
 from shelfwise.schemas import APPAREL_SHOP_URL
+from shelfwise.session import cut_lineage
 
 SITE = "apparel"
 SIZE_GROUP = ("apparel_s1izes", "Sizes")
@@ -173,12 +174,13 @@ def label_slugs(labels: DataFrame) -> DataFrame:
 def slugged_entries(entries: DataFrame) -> DataFrame:
     """Counted SKU entries with ``colour_slug``, ``size_slug`` and the offer ``id``.
 
-    Slugs are computed once per distinct label (a vocabulary) and joined back.
+    Slugs are computed once per distinct label. That vocabulary is written to the shared
+    checkpoint folder before it is joined back twice (colour, size), so the entries are read
+    once to build it and once to join, and the slug function runs once per label.
     """
     ok = entries.filter(F.col("reason").isNull())
-    labels = (ok.select(F.col("colour").alias("label"))
-              .unionByName(ok.select(F.col("size").alias("label"))))
-    slugs = label_slugs(labels)
+    labels = ok.select(F.explode(F.array("colour", "size")).alias("label"))
+    slugs = cut_lineage(label_slugs(labels))
     cs = slugs.select(F.col("label").alias("colour"), F.col("slug").alias("colour_slug"))
     ss = slugs.select(F.col("label").alias("size"), F.col("slug").alias("size_slug"))
     out = ok.join(cs, "colour").join(ss, "size")
@@ -199,14 +201,15 @@ def sku_offer_rows(slugged: DataFrame) -> DataFrame:
 
 def option_tag_rows(slugged: DataFrame) -> DataFrame:
     """``(seq, pos, sub, id, name, group_id)``: the colour tag (sub 0) and size tag (sub 1)."""
-    colours = slugged.select("seq", "pos", F.lit(0).alias("sub"),
-                             F.concat(F.lit("apparel_"), F.col("colour_slug")).alias("id"),
-                             F.col("colour").alias("name"),
-                             F.lit(COLOUR_GROUP[0]).alias("group_id"))
-    sizes = slugged.select("seq", "pos", F.lit(1).alias("sub"),
-                           F.concat(F.lit("apparel_"), F.col("size_slug")).alias("id"),
-                           F.col("size").alias("name"), F.lit(SIZE_GROUP[0]).alias("group_id"))
-    return colours.unionByName(sizes)
+    def tag(sub: int, slug: str, label: str, group: str) -> Column:
+        return F.struct(F.lit(sub).alias("sub"),
+                        F.concat(F.lit("apparel_"), F.col(slug)).alias("id"),
+                        F.col(label).alias("name"), F.lit(group).alias("group_id"))
+
+    both = F.array(tag(0, "colour_slug", "colour", COLOUR_GROUP[0]),
+                   tag(1, "size_slug", "size", SIZE_GROUP[0]))
+    return (slugged.select("seq", "pos", F.explode(both).alias("t"))
+            .select("seq", "pos", "t.sub", "t.id", "t.name", "t.group_id"))
 
 
 def option_groups(spark) -> DataFrame:

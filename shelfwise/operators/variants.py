@@ -73,10 +73,13 @@ def variant_groups(entries: DataFrame, product: DataFrame | None,
 def assign_products(entries: DataFrame, groups: DataFrame) -> DataFrame:
     """Entries with ``product_id`` and ``is_founder`` from their group."""
     keyed = with_group_key(entries)
-    slim = groups.select(*GROUP, "product_id", "stored_id", F.col("f_offer_id").alias("_fid"))
-    joined = keyed.join(slim, [keyed[c].eqNullSafe(slim[c]) for c in GROUP])
-    founder = F.col("stored_id").isNull() & (keyed["offer_id"] == F.col("_fid"))
-    return joined.select(*[keyed[c] for c in entries.columns], slim["product_id"],
+    slim = groups.select(*[F.col(c).alias(f"_g_{c}") for c in GROUP],
+                         F.col("product_id").alias("_g_product_id"),
+                         F.col("stored_id").alias("_g_stored_id"),
+                         F.col("f_offer_id").alias("_g_fid"))
+    joined = keyed.join(slim, [F.col(c).eqNullSafe(F.col(f"_g_{c}")) for c in GROUP])
+    founder = F.col("_g_stored_id").isNull() & (F.col("offer_id") == F.col("_g_fid"))
+    return joined.select(*entries.columns, F.col("_g_product_id").alias("product_id"),
                          founder.alias("is_founder"))
 
 

@@ -1,9 +1,13 @@
 """The catalog jobs: each turns landed responses into the next version of the catalog.
 
-A job is split in two. ``compute_*`` is pure: it takes landed responses and a catalog and returns
-a :class:`JobResult` (the next state of every table it changes, rows to append, quarantined
+A job is split in two. ``compute_*`` takes landed responses and a catalog and returns a
+:class:`JobResult` (the next state of every table it changes, rows to append, quarantined
 responses and its report). ``run_job`` commits a result to a :class:`CatalogStore` as one
-complete version. The stream chains several ``compute_*`` steps over one micro-batch and commits
+complete version.
+
+A job writes several tables from the same parsed responses. So that the JSON is parsed (and the
+variant groups or SKU entries built) once rather than once per table, a job writes those hubs
+to the shared checkpoint folder as it computes them; every table is then derived from files. The stream chains several ``compute_*`` steps over one micro-batch and commits
 once.
 
 Jobs by name (see ``JOBS``): ``market_category_tree``, ``apparel_category_tree``,
@@ -23,6 +27,7 @@ from pyspark.sql import functions as F
 from shelfwise.operators import apparel, freshness, market, merge, variants, worklists
 from shelfwise.operators.hierarchy import category_ancestors
 from shelfwise.schemas import CATEGORY, OFFER, PRODUCT
+from shelfwise.session import cut_lineage
 from shelfwise.sources.catalog import Catalog, CatalogStore
 from shelfwise.sources.landed import decode_responses, usable
 
@@ -91,10 +96,11 @@ def founder_links(founders: DataFrame, category: DataFrame) -> DataFrame:
 
 def compute_market_listing_ingest(responses: DataFrame, catalog: Catalog) -> JobResult:
     """Apply listing pages: group variants, then write products, links, images, tags, offers."""
-    decoded = decode_responses(responses, "listing")
+    decoded = cut_lineage(decode_responses(responses, "listing"))
     listings = decoded.filter(F.col("reason").isNull())
     entries = market.listing_entries(listings)
-    groups = variants.variant_groups(entries, catalog.product, catalog.product_category)
+    groups = cut_lineage(variants.variant_groups(entries, catalog.product,
+                                                 catalog.product_category))
     founders = variants.founders(groups)
     assigned = variants.assign_products(entries, groups)
 
@@ -151,7 +157,7 @@ def compute_apparel_product_ingest(responses: DataFrame, catalog: Catalog,
     ``details_state`` holds usable details of earlier batches (``seq, item_code, colors, sizes,
     chip``) so a SKU response can find a detail that landed before it.
     """
-    decoded_details = decode_responses(responses, "detail")
+    decoded_details = cut_lineage(decode_responses(responses, "detail"))
     details = decoded_details.filter(F.col("reason").isNull())
     decoded_skus = decode_responses(responses, "sku")
     skus = decoded_skus.filter(F.col("reason").isNull())
@@ -180,7 +186,7 @@ def compute_apparel_product_ingest(responses: DataFrame, catalog: Catalog,
     context = apparel.detail_context(details)
     if details_state is not None:
         context = context.unionByName(details_state).dropDuplicates(["seq"])
-    entries = apparel.sku_entries(skus, context)
+    entries = cut_lineage(apparel.sku_entries(skus, context))
     slugged = apparel.slugged_entries(entries)
     offer_rows = merge.keep_last(apparel.sku_offer_rows(slugged), ["id"],
                                  ["seq", -F.col("pos")]).drop("seq", "pos")

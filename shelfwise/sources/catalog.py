@@ -9,6 +9,7 @@ tables are not copied: the manifest points at the folder of the version that las
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,9 @@ from shelfwise.schemas import CATALOG_TABLES, SPECS, TableSpec
 
 # A table may be stored as several folders (appends add a folder, never rewrite old files).
 PATH_SEP = ","
+# Tables of one version are written as concurrent Spark jobs, so small tables fill the slots
+# that a large one leaves idle.
+WRITE_THREADS = 4
 
 
 @dataclass
@@ -165,15 +169,19 @@ class CatalogStore:
         version = current.version + 1
         folder = f"{self.root}/v{version:08d}"
         tables = dict(current.paths)
+        writes = []
         for name, df in {**changed, **(extra or {})}.items():
             path = f"{folder}/{name}"
             columns = SPECS[name].columns if name in SPECS else df.columns
-            df.select(*columns).write.mode("overwrite").parquet(path)
+            writes.append((df.select(*columns), path))
             tables[name] = path
         for name, df in (appended or {}).items():
             path = f"{folder}/{name}"
-            df.select(*SPECS[name].columns).write.mode("overwrite").parquet(path)
+            writes.append((df.select(*SPECS[name].columns), path))
             tables[name] = PATH_SEP.join(p for p in (tables.get(name), path) if p)
+        if writes:
+            with ThreadPoolExecutor(max_workers=min(WRITE_THREADS, len(writes))) as pool:
+                list(pool.map(lambda w: w[0].write.mode("overwrite").parquet(w[1]), writes))
         meta = {k: str(v) for k, v in (meta or {}).items()}
         manifest = self.spark.createDataFrame([(version, tables, meta)], self.MANIFEST_DDL)
         manifest.coalesce(1).write.mode("overwrite").json(f"{self.root}/_manifests/v{version:08d}")
