@@ -15,12 +15,16 @@ def details_of(responses: DataFrame) -> DataFrame:
     return usable(responses, "detail")
 
 
-def slugged_skus(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(slugged counted entries, all checked entries)`` of SKU responses and their details."""
+def sku_entries_of(responses: DataFrame) -> DataFrame:
+    """Every checked SKU entry of usable SKU responses tied to a usable detail."""
     context = apparel.detail_context(details_of(responses))
-    entries = apparel.sku_entries(usable(responses, "sku", ("result.l2s", "result.stocks",
-                                                            "result.prices")), context)
-    return apparel.slugged_entries(entries), entries
+    return apparel.sku_entries(usable(responses, "sku", ("result.l2s", "result.stocks",
+                                                         "result.prices")), context)
+
+
+def slugged_skus(responses: DataFrame) -> DataFrame:
+    """Counted SKU entries with their colour and size slugs and offer id."""
+    return apparel.slugged_entries(sku_entries_of(responses))
 
 
 def taxonomy_categories(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,27 +67,31 @@ def detail_tags(spark: SparkSession, folder: str) -> DataFrame:
 
 def sku_offers(spark: SparkSession, folder: str) -> DataFrame:
     """Offers from SKU entries: the latest SKU response wins, then the first entry."""
-    slugged, _ = slugged_skus(responses_of(spark, folder))
+    slugged = slugged_skus(responses_of(spark, folder))
     rows = apparel.sku_offer_rows(slugged)
     return merge.keep_last(rows, ["id"], ["seq", -F.col("pos")]).drop("seq", "pos")
 
 
 def option_tags(spark: SparkSession, folder: str) -> DataFrame:
     """The size and colour groups plus one tag per distinct colour or size slug."""
-    slugged, _ = slugged_skus(responses_of(spark, folder))
+    slugged = slugged_skus(responses_of(spark, folder))
     rows = merge.keep_first(apparel.option_tag_rows(slugged), ["id"], ["seq", "pos", "sub"])
     return apparel.option_groups(spark).unionByName(rows.select("id", "name", "group_id"))
 
 
 def option_links(spark: SparkSession, folder: str) -> DataFrame:
     """Links of every SKU offer to its size tag and its colour tag."""
-    slugged, _ = slugged_skus(responses_of(spark, folder))
+    slugged = slugged_skus(responses_of(spark, folder))
     return apparel.option_links(slugged)
 
 
 def sku_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """SKU entries that cannot become offers, with the reason."""
-    _, entries = slugged_skus(responses_of(spark, folder))
+    """SKU entries that cannot become offers, with the reason, to monitor the SKU feed.
+
+    ``reason`` is the first failed check of ``missing_stock``, ``missing_price``,
+    ``missing_colour`` and ``missing_size``; the rest of the response still counts.
+    """
+    entries = sku_entries_of(responses_of(spark, folder))
     return entries.filter(F.col("reason").isNotNull()).select("seq", "pos", "l2_id", "reason")
 
 
@@ -105,7 +113,7 @@ def slug_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 def sku_id_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """Offer ids produced by more than one colour-and-size pair whose labels share slugs."""
-    slugged, _ = slugged_skus(responses_of(spark, folder))
+    slugged = slugged_skus(responses_of(spark, folder))
     return (slugged.groupBy("id")
             .agg(F.count_distinct("colour_code", "size_code").alias("combos"))
             .filter(F.col("combos") > 1))

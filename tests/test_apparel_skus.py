@@ -36,7 +36,7 @@ def _body(row):
     return doc if isinstance(doc, dict) else None
 
 
-def brute_force_skus(rows):
+def brute_force_skus(rows, rejects=None):
     details = {}
     for r in rows:
         if r["site"] != "apparel" or r["kind"] != "detail":
@@ -69,9 +69,13 @@ def brute_force_skus(rows):
             lid = l2.get("l2Id")
             cc = (l2.get("color") or {}).get("displayCode")
             sc = (l2.get("size") or {}).get("displayCode")
-            if lid not in res["stocks"] or lid not in res["prices"]:
-                continue
-            if colours.get(cc) is None or sizes.get(sc) is None:
+            reason = ("missing_stock" if lid not in res["stocks"] else
+                      "missing_price" if lid not in res["prices"] else
+                      "missing_colour" if colours.get(cc) is None else
+                      "missing_size" if sizes.get(sc) is None else None)
+            if reason is not None:
+                if rejects is not None:
+                    rejects.append((r["seq"], pos, lid, reason))
                 continue
             entries.append(dict(seq=r["seq"], pos=pos, item_code=item_code, l2=lid, cc=cc, sc=sc,
                                 colour=colours[cc], size=sizes[sc], stock=res["stocks"][lid],
@@ -156,3 +160,12 @@ def test_slug_dimension(spark, sku_data):
     expected = {(label, s, counts[s] > 1) for label, s in slugs.items()}
     got = {tuple(r) for r in products.slug_dimension(spark, folder).collect()}
     assert got == expected
+
+
+def test_sku_rejects(spark, data_root):
+    for scale in ("sf0.01", "odd"):
+        folder = f"{data_root}/{scale}"
+        expected = []
+        brute_force_skus(_load(spark, folder), expected)
+        got = sorted(tuple(r) for r in products.sku_rejects(spark, folder).collect())
+        assert got == sorted(expected)
