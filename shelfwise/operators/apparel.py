@@ -31,19 +31,23 @@ def taxonomy_categories(taxonomies: DataFrame) -> DataFrame:
 
     The level comes from the array, not the payload; the parent is the last element of
     ``parents``. Ordering by ``(seq, level, pos)`` follows the document: genders, then classes,
-    then categories, each in array order.
+    then categories, each in array order. The three arrays are joined into one per document,
+    so each document is parsed once.
     """
-    parts = []
-    for level, name in enumerate(LEVEL_ARRAYS, start=1):
-        rows = taxonomies.select("seq", F.posexplode(F.col(f"doc.result.{name}"))
-                                 .alias("pos", "x"))
-        last_parent = F.try_element_at(F.col("x.parents"), F.lit(-1)).getField("id")
-        parts.append(rows.select("seq", F.lit(level).alias("level"), "pos",
-                                 namespaced(SITE, F.col("x.id")).alias("id"),
-                                 F.col("x.name").alias("name"),
-                                 namespaced(SITE, last_parent).alias("parent_id")))
-    out = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return out.filter(F.col("id").isNotNull())
+    def level_rows(level: int, name: str) -> Column:
+        def row(x: Column, i: Column) -> Column:
+            last_parent = F.try_element_at(x.getField("parents"), F.lit(-1)).getField("id")
+            return F.struct(F.lit(level).alias("level"), i.alias("pos"),
+                            namespaced(SITE, x.getField("id")).alias("id"),
+                            x.getField("name").alias("name"),
+                            namespaced(SITE, last_parent).alias("parent_id"))
+
+        return F.transform(F.coalesce(F.col(f"doc.result.{name}"), F.array()), row)
+
+    rows = F.concat(*[level_rows(level, name) for level, name in enumerate(LEVEL_ARRAYS, 1)])
+    return (taxonomies.select("seq", F.explode(rows).alias("r"))
+            .select("seq", "r.level", "r.pos", "r.id", "r.name", "r.parent_id")
+            .filter(F.col("id").isNotNull()))
 
 
 def detail_products(details: DataFrame) -> DataFrame:
@@ -98,19 +102,24 @@ def breadcrumb_categories(details: DataFrame) -> DataFrame:
 
 
 def detail_tags(details: DataFrame) -> DataFrame:
-    """``(seq, tpos, sub, id, name, group_id)``: a group row (sub 0) then a tag row (sub 1)."""
+    """``(seq, tpos, sub, id, name, group_id)``: a group row (sub 0) then a tag row (sub 1).
+
+    Both rows of a tag entry come out of one two-element array, so each detail is parsed once.
+    An entry without a tag gives only its group row.
+    """
     t = F.col("t")
     tags = details.select("seq", F.posexplode("doc.result.tags").alias("tpos", "t")).filter(
         t.getField("group").isNotNull())
     group_id = namespaced(SITE, t.getField("group"))
-    groups = tags.select("seq", "tpos", F.lit(0).alias("sub"), group_id.alias("id"),
-                         t.getField("groupName").alias("name"),
-                         F.lit(None).cast("string").alias("group_id"))
-    members = (tags.filter(t.getField("tag").isNotNull())
-               .select("seq", "tpos", F.lit(1).alias("sub"),
-                       F.concat(group_id, F.lit(":"), t.getField("tag")).alias("id"),
-                       t.getField("tagName").alias("name"), group_id.alias("group_id")))
-    return groups.unionByName(members)
+    group = F.struct(F.lit(0).alias("sub"), group_id.alias("id"),
+                     t.getField("groupName").alias("name"),
+                     F.lit(None).cast("string").alias("group_id"))
+    member = F.struct(F.lit(1).alias("sub"),
+                      F.concat(group_id, F.lit(":"), t.getField("tag")).alias("id"),
+                      t.getField("tagName").alias("name"), group_id.alias("group_id"))
+    return (tags.select("seq", "tpos", F.explode(F.array(group, member)).alias("r"))
+            .select("seq", "tpos", "r.sub", "r.id", "r.name", "r.group_id")
+            .filter(F.col("id").isNotNull()))
 
 
 def detail_context(details: DataFrame) -> DataFrame:

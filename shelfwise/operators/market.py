@@ -15,27 +15,33 @@ from shelfwise.functions.keys import namespaced
 SITE = "market"
 
 
+def _rows(items: Column) -> Column:
+    """An array column, or an empty array when it is null."""
+    return F.coalesce(items, F.array())
+
+
 def genre_categories(genres: DataFrame) -> DataFrame:
     """``(seq, pos, id, name, parent_id, level)`` from each genre document.
 
     Position 0 is the current genre, whose parent is the last element of ``parents`` (null when
     there are none); positions 1.. are its children in array order, whose parent is the current
-    genre. Elements without an id give no row.
+    genre. Elements without an id give no row. Both kinds of row come out of one array per
+    document, so each document is parsed once.
     """
     cur = F.col("doc.current")
     current_id = namespaced(SITE, cur.getField("genreId"))
     last_parent = F.try_element_at(F.col("doc.parents"), F.lit(-1)).getField("genreId")
-    head = genres.select(
-        "seq", F.lit(0).alias("pos"), current_id.alias("id"),
-        cur.getField("genreName").alias("name"), namespaced(SITE, last_parent).alias("parent_id"),
-        cur.getField("genreLevel").alias("level"))
-    kids = (genres.select("seq", current_id.alias("parent_id"),
-                          F.posexplode("doc.children").alias("i", "c"))
-            .select("seq", (F.col("i") + 1).alias("pos"),
-                    namespaced(SITE, F.col("c.genreId")).alias("id"),
-                    F.col("c.genreName").alias("name"), "parent_id",
-                    F.col("c.genreLevel").alias("level")))
-    return head.unionByName(kids).filter(F.col("id").isNotNull())
+    head = F.struct(F.lit(0).alias("pos"), current_id.alias("id"),
+                    cur.getField("genreName").alias("name"),
+                    namespaced(SITE, last_parent).alias("parent_id"),
+                    cur.getField("genreLevel").alias("level"))
+    kids = F.transform(_rows(F.col("doc.children")), lambda c, i: F.struct(
+        (i + 1).alias("pos"), namespaced(SITE, c.getField("genreId")).alias("id"),
+        c.getField("genreName").alias("name"), current_id.alias("parent_id"),
+        c.getField("genreLevel").alias("level")))
+    return (genres.select("seq", F.explode(F.concat(F.array(head), kids)).alias("r"))
+            .select("seq", "r.pos", "r.id", "r.name", "r.parent_id", "r.level")
+            .filter(F.col("id").isNotNull()))
 
 
 def tag_rows(docs: DataFrame, array_field: str) -> DataFrame:
@@ -43,18 +49,20 @@ def tag_rows(docs: DataFrame, array_field: str) -> DataFrame:
 
     Each group gives a row with ``tpos = -1`` and no ``group_id``; each member tag a row with its
     index. Ordering by ``(seq, gpos, tpos)`` puts groups in array order and a group before its
-    tags. Rows without an id are dropped.
+    tags. Rows without an id are dropped. A group and its members come out of one array, so
+    each document is parsed once.
     """
     groups = docs.select("seq", F.posexplode(F.col(f"doc.{array_field}")).alias("gpos", "g"))
     group_id = namespaced(SITE, F.col("g.tagGroupId"))
-    heads = groups.select("seq", "gpos", F.lit(-1).alias("tpos"), group_id.alias("id"),
-                          F.col("g.tagGroupName").alias("name"),
-                          F.lit(None).cast("string").alias("group_id"))
-    members = (groups.select("seq", "gpos", group_id.alias("group_id"),
-                             F.posexplode("g.tags").alias("tpos", "t"))
-               .select("seq", "gpos", "tpos", namespaced(SITE, F.col("t.tagId")).alias("id"),
-                       F.col("t.tagName").alias("name"), "group_id"))
-    return heads.unionByName(members).filter(F.col("id").isNotNull())
+    head = F.struct(F.lit(-1).alias("tpos"), group_id.alias("id"),
+                    F.col("g.tagGroupName").alias("name"),
+                    F.lit(None).cast("string").alias("group_id"))
+    members = F.transform(_rows(F.col("g.tags")), lambda t, i: F.struct(
+        i.alias("tpos"), namespaced(SITE, t.getField("tagId")).alias("id"),
+        t.getField("tagName").alias("name"), group_id.alias("group_id")))
+    return (groups.select("seq", "gpos", F.explode(F.concat(F.array(head), members)).alias("r"))
+            .select("seq", "gpos", "r.tpos", "r.id", "r.name", "r.group_id")
+            .filter(F.col("id").isNotNull()))
 
 
 def listing_entries(listings: DataFrame, drop_repeats: bool = True) -> DataFrame:

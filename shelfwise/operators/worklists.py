@@ -15,13 +15,20 @@ INDEX_PAGE_SIZE = 36
 
 
 def genre_frontier(genres: DataFrame) -> DataFrame:
-    """``(site, kind, genre_id)``: genres named as children but not fetched, plus the root."""
-    fetched = genres.select(F.col("doc.current.genreId").alias("genre_id")).filter(
-        F.col("genre_id").isNotNull()).distinct()
-    named = (genres.select(F.explode("doc.children.genreId").alias("genre_id"))
-             .filter(F.col("genre_id").isNotNull()))
-    root = genres.sparkSession.createDataFrame([(ROOT_GENRE,)], "genre_id string")
-    wanted = named.unionByName(root).distinct().join(fetched, "genre_id", "left_anti")
+    """``(site, kind, genre_id)``: genres named as children but not fetched, plus the root.
+
+    Each document yields its own genre (fetched) and its children (named) in one array, so it
+    is parsed once; a genre is wanted when no row marks it fetched.
+    """
+    own = F.struct(F.col("doc.current.genreId").alias("genre_id"), F.lit(True).alias("fetched"))
+    named = F.transform(F.coalesce(F.col("doc.children.genreId"), F.array()),
+                        lambda g: F.struct(g.alias("genre_id"), F.lit(False).alias("fetched")))
+    seen = (genres.select(F.explode(F.concat(F.array(own), named)).alias("r"))
+            .select("r.genre_id", "r.fetched").filter(F.col("genre_id").isNotNull()))
+    root = genres.sparkSession.createDataFrame([(ROOT_GENRE, False)],
+                                               "genre_id string, fetched boolean")
+    wanted = (seen.unionByName(root).groupBy("genre_id").agg(F.max("fetched").alias("fetched"))
+              .filter(~F.col("fetched")))
     return wanted.select(F.lit("market").alias("site"), F.lit("genre").alias("kind"), "genre_id")
 
 

@@ -7,8 +7,9 @@ complete version.
 
 A job writes several tables from the same parsed responses. So that the JSON is parsed (and the
 variant groups or SKU entries built) once rather than once per table, a job writes those hubs
-to the shared checkpoint folder as it computes them; every table is then derived from files. The stream chains several ``compute_*`` steps over one micro-batch and commits
-once.
+to the shared checkpoint folder as it computes them; every table is then derived from files.
+
+The stream chains several ``compute_*`` steps over one micro-batch and commits once.
 
 Jobs by name (see ``JOBS``): ``market_category_tree``, ``apparel_category_tree``,
 ``market_listing_ingest``, ``apparel_product_ingest``, ``tag_backfill``, ``market_stale_sweep``,
