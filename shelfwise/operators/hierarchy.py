@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.keys import site_of
+from shelfwise.session import cut_lineage
 
 _ANCESTORS_SQL = """
 WITH RECURSIVE walk(category_id, depth, ancestor_id, path) AS (
@@ -31,9 +32,13 @@ def category_ancestors(spark: SparkSession, category: DataFrame) -> DataFrame:
 
     A walk stops at a null parent, after a parent id that is not in the table (which is included
     and ends the walk), or just before an id already on its chain. ``deactivated`` is ignored.
+
+    The recursion runs one Spark job per tree level, and callers read the closure several times
+    (leaves, inactive ancestors, subtrees), so it is written once to the shared checkpoint folder
+    and every reader scans that small table instead of repeating the walk.
     """
     edges = category.select("id", "parent_id").dropDuplicates(["id"])
-    return spark.sql(_ANCESTORS_SQL, category=edges)
+    return cut_lineage(spark.sql(_ANCESTORS_SQL, category=edges))
 
 
 def is_active(col: str = "deactivated"):

@@ -133,23 +133,27 @@ def genre_frontier(spark: SparkSession, folder: str) -> DataFrame:
     return worklists.genre_frontier(usable(responses_of(spark, folder), "genre"))
 
 
-def numbered_pages(spark: SparkSession, folder: str, max_pages: int = 1) -> DataFrame:
+def _site_targets(spark: SparkSession, folder: str, site: str,
+                  targets: DataFrame | None = None) -> DataFrame:
+    if targets is None:
+        targets = hierarchy.target_categories(spark, catalog_of(spark, folder).category)
+    return targets.filter(F.col("site") == site)
+
+
+def numbered_pages(spark: SparkSession, folder: str, max_pages: int = 1,
+                   targets: DataFrame | None = None) -> DataFrame:
     """Listing pages to request for each target marketplace category."""
-    catalog = catalog_of(spark, folder)
-    targets = hierarchy.target_categories(spark, catalog.category).filter(
-        F.col("site") == "market")
     listings = usable(responses_of(spark, folder), "listing", ("Items", "pageCount"))
-    return worklists.numbered_pages(targets, listings, max_pages)
+    return worklists.numbered_pages(_site_targets(spark, folder, "market", targets), listings,
+                                    max_pages)
 
 
-def offset_pages(spark: SparkSession, folder: str,
-                 limit: int = worklists.INDEX_PAGE_SIZE) -> DataFrame:
+def offset_pages(spark: SparkSession, folder: str, limit: int = worklists.INDEX_PAGE_SIZE,
+                 targets: DataFrame | None = None) -> DataFrame:
     """Index pages to request for each target apparel category."""
-    catalog = catalog_of(spark, folder)
-    targets = hierarchy.target_categories(spark, catalog.category).filter(
-        F.col("site") == "apparel")
     indexes = usable(responses_of(spark, folder), "index", ("result.items", "result.pagination"))
-    return worklists.offset_pages(targets, indexes, limit)
+    return worklists.offset_pages(_site_targets(spark, folder, "apparel", targets), indexes,
+                                  limit)
 
 
 def product_requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -163,10 +167,11 @@ def next_fetch_worklist(spark: SparkSession, folder: str) -> DataFrame:
     """Everything to fetch next from both shops, as ``(site, kind, request_key)``."""
     genres = genre_frontier(spark, folder).select(
         "site", "kind", F.col("genre_id").alias("request_key"))
-    pages = numbered_pages(spark, folder).select(
+    targets = hierarchy.target_categories(spark, catalog_of(spark, folder).category)
+    pages = numbered_pages(spark, folder, targets=targets).select(
         F.lit("market").alias("site"), F.lit("listing").alias("kind"),
         F.concat_ws("#", "category_id", F.col("page").cast("string")).alias("request_key"))
-    offsets = offset_pages(spark, folder).select(
+    offsets = offset_pages(spark, folder, targets=targets).select(
         F.lit("apparel").alias("site"), F.lit("index").alias("kind"),
         F.concat_ws("#", "category_id", F.col("offset").cast("string")).alias("request_key"))
     products = product_requests(spark, folder)

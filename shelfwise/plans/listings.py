@@ -8,19 +8,27 @@ from pyspark.sql import functions as F
 from shelfwise.operators import market, merge, tags, variants
 from shelfwise.operators.hierarchy import category_ancestors
 from shelfwise.plans.inputs import catalog_of, responses_of
+from shelfwise.session import cut_lineage
 from shelfwise.sources.landed import usable
 
 LISTING_KEYS = ("Items", "pageCount", "meta.category_id")
 
 
 def listing_entries(responses: DataFrame, required=LISTING_KEYS,
-                    drop_repeats: bool = True) -> DataFrame:
-    return market.listing_entries(usable(responses, "listing", required), drop_repeats)
+                    drop_repeats: bool = True, reused: bool = False) -> DataFrame:
+    """Listing entries of usable listing pages.
 
+    ``reused``: the caller reads the entries more than once (for example to group them and
+    join the groups back), so they are parsed once and written to the shared checkpoint folder
+    rather than parsed again by every reader.
+    """
+    entries = market.listing_entries(usable(responses, "listing", required), drop_repeats)
+    return cut_lineage(entries) if reused else entries
 
-def _grouped(spark: SparkSession, folder: str):
+
+def _grouped(spark: SparkSession, folder: str, reused: bool = False):
     catalog = catalog_of(spark, folder)
-    entries = listing_entries(responses_of(spark, folder))
+    entries = listing_entries(responses_of(spark, folder), reused=reused)
     groups = variants.variant_groups(entries, catalog.product, catalog.product_category)
     return catalog, entries, groups
 
@@ -44,7 +52,7 @@ def match_stored_product(spark: SparkSession, folder: str) -> DataFrame:
 def group_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Every listed offer with its product id and whether it founded that product."""
     catalog = catalog_of(spark, folder)
-    entries = listing_entries(responses_of(spark, folder))
+    entries = listing_entries(responses_of(spark, folder), reused=True)
     return variants.group_variants(entries, catalog.product, catalog.product_category)
 
 
@@ -56,7 +64,7 @@ def listing_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def listing_offers(spark: SparkSession, folder: str) -> DataFrame:
     """Each listing entry as an offer of its variant group's product."""
-    _, entries, groups = _grouped(spark, folder)
+    _, entries, groups = _grouped(spark, folder, reused=True)
     assigned = variants.assign_products(entries, groups)
     return assigned.select("seq", F.col("offer_id").alias("id"), "product_id", "item_code",
                            F.col("price").alias("site_price"),
@@ -86,28 +94,28 @@ def ancestor_links(spark: SparkSession, folder: str) -> DataFrame:
     return founder_category_links(spark, variants.founders(groups), catalog.category)
 
 
-def _listing_tag_ids(responses: DataFrame) -> DataFrame:
-    docs = usable(responses, "listing", ("Items",))
-    return market.tag_rows(docs, "TagInformation").select("id")
+def _tags_and_pairs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Known tag ids (stored, or named in the listings) and every entry's offer-tag pairs.
 
-
-def _entry_pairs(responses: DataFrame) -> DataFrame:
-    entries = listing_entries(responses, ("Items",), drop_repeats=False)
-    return market.entry_tag_pairs(entries)
+    Both come from the same listing pages, which are parsed once and checkpointed.
+    """
+    docs = cut_lineage(usable(responses_of(spark, folder), "listing", ("Items",)))
+    named = market.tag_rows(docs, "TagInformation").select("id")
+    known = catalog_of(spark, folder).tag.select("id").unionByName(named)
+    pairs = market.entry_tag_pairs(market.listing_entries(docs, drop_repeats=False))
+    return known, pairs
 
 
 def known_tag_links(spark: SparkSession, folder: str) -> DataFrame:
     """Offer-tag links whose tag is stored or named in the same listing data."""
-    responses = responses_of(spark, folder)
-    known = catalog_of(spark, folder).tag.select("id").unionByName(_listing_tag_ids(responses))
-    return tags.known_tag_links(_entry_pairs(responses), known)
+    known, pairs = _tags_and_pairs(spark, folder)
+    return tags.known_tag_links(pairs, known)
 
 
 def unknown_tag_links(spark: SparkSession, folder: str) -> DataFrame:
     """Offer-tag pairs whose tag is unknown; their tag ids are the tag documents to request."""
-    responses = responses_of(spark, folder)
-    known = catalog_of(spark, folder).tag.select("id").unionByName(_listing_tag_ids(responses))
-    return tags.unknown_tag_links(_entry_pairs(responses), known)
+    known, pairs = _tags_and_pairs(spark, folder)
+    return tags.unknown_tag_links(pairs, known)
 
 
 def tag_document_rows(responses: DataFrame) -> DataFrame:

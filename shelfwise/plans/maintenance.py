@@ -10,7 +10,7 @@ from shelfwise.operators.hierarchy import category_ancestors, nearest_level
 from shelfwise.plans.inputs import catalog_of, responses_of
 from shelfwise.plans.jobs import open_store
 from shelfwise.schemas import OFFER, PRODUCT
-from shelfwise.session import new_run_dir
+from shelfwise.session import cut_lineage, new_run_dir
 from shelfwise.sources.landed import decode_responses, usable
 
 
@@ -144,8 +144,9 @@ def category_price_summary(spark: SparkSession, folder: str) -> DataFrame:
     per category, at the price of their latest entry.
     """
     catalog = catalog_of(spark, folder)
-    entries = _listing_rows(responses_of(spark, folder), ("Items", "pageCount",
-                                                         "meta.category_id"))
+    # Entries are grouped, joined back to their groups and priced: parse them once.
+    entries = cut_lineage(_listing_rows(responses_of(spark, folder),
+                                        ("Items", "pageCount", "meta.category_id")))
     groups = variants.variant_groups(entries, None, None)
     assigned = variants.assign_products(entries, groups)
     closure = category_ancestors(spark, catalog.category)
