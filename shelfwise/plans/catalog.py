@@ -164,16 +164,20 @@ def product_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def next_fetch_worklist(spark: SparkSession, folder: str) -> DataFrame:
-    """Everything to fetch next from both shops, as ``(site, kind, request_key)``."""
+    """Everything to fetch next from both shops, as ``(site, kind, request_key)``.
+
+    The list is written as a table in the shared folder, where the fetchers pick it up, and is
+    returned as read back from that table.
+    """
     genres = genre_frontier(spark, folder).select(
         "site", "kind", F.col("genre_id").alias("request_key"))
     targets = hierarchy.target_categories(spark, catalog_of(spark, folder).category)
     pages = numbered_pages(spark, folder, targets=targets).select(
         F.lit("market").alias("site"), F.lit("listing").alias("kind"),
-        F.concat_ws("#", "category_id", F.col("page").cast("string")).alias("request_key"))
+        F.concat("category_id", F.lit("#"), F.col("page").cast("string")).alias("request_key"))
     offsets = offset_pages(spark, folder, targets=targets).select(
         F.lit("apparel").alias("site"), F.lit("index").alias("kind"),
-        F.concat_ws("#", "category_id", F.col("offset").cast("string")).alias("request_key"))
+        F.concat("category_id", F.lit("#"), F.col("offset").cast("string")).alias("request_key"))
     products = product_requests(spark, folder)
     details = products.filter(F.col("kind") == "detail").select(
         F.lit("apparel").alias("site"), "kind",
@@ -183,9 +187,12 @@ def next_fetch_worklist(spark: SparkSession, folder: str) -> DataFrame:
         .alias("request_key"))
     rechecks = recheck_requests(spark, folder).select(
         "site", "kind", F.col("product_id").alias("request_key"))
-    return (genres.unionByName(pages).unionByName(offsets).unionByName(details)
-            .unionByName(skus).unionByName(rechecks)
-            .filter(F.col("request_key").isNotNull()).distinct())
+    worklist = (genres.unionByName(pages).unionByName(offsets).unionByName(details)
+                .unionByName(skus).unionByName(rechecks)
+                .filter(F.col("request_key").isNotNull()).distinct())
+    out = f"{new_run_dir(spark, 'next_fetch_worklist')}/worklist"
+    worklist.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 def decode_responses(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.slugs import slug_column
 from shelfwise.operators import apparel, merge
 from shelfwise.plans.inputs import responses_of
+from shelfwise.session import cut_lineage, new_run_dir
 from shelfwise.sources.landed import usable
 
 
@@ -66,9 +67,17 @@ def detail_tags(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sku_offers(spark: SparkSession, folder: str) -> DataFrame:
-    """Offers from SKU entries: the latest SKU response wins, then the first entry."""
-    slugged = slugged_skus(responses_of(spark, folder))
-    rows = apparel.sku_offer_rows(slugged)
+    """Offers from SKU entries: the latest SKU response wins, then the first entry.
+
+    Entries that cannot become offers are written with their reason to a quarantine table in
+    the shared folder. The checked entries are parsed once and feed both the quarantine and
+    the offers.
+    """
+    entries = cut_lineage(sku_entries_of(responses_of(spark, folder)))
+    quarantine = f"{new_run_dir(spark, 'sku_offers')}/quarantine"
+    (entries.filter(F.col("reason").isNotNull()).select("seq", "pos", "l2_id", "reason")
+     .write.mode("overwrite").parquet(quarantine))
+    rows = apparel.sku_offer_rows(apparel.slugged_entries(entries))
     return merge.keep_last(rows, ["id"], ["seq", -F.col("pos")]).drop("seq", "pos")
 
 
