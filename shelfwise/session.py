@@ -47,12 +47,14 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return it with a fresh plan.
+    """Write ``df`` once as a Parquet table in the shared folder and return it read back.
 
-    A reliable checkpoint survives the loss of any executor (unlike caching or local
-    checkpoints), and later plans start from its files instead of repeating the work.
+    The table survives the loss of any executor (unlike caching or local checkpoints), and
+    later plans start from its files instead of repeating the work. Compared with
+    ``checkpoint()``, whose files hold serialised rows, the Parquet copy is compressed and
+    columnar, so a reader of a few columns of a wide parsed payload reads only those.
     """
     spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_dir(spark))
-    return df.checkpoint(eager=True)
+    path = new_run_dir(spark, "lineage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
