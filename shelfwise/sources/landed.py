@@ -12,6 +12,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfwise.schemas import PAYLOAD_DDL, REQUIRED_KEYS, RESPONSES_DDL, SITE_OF_KIND
 
@@ -19,10 +20,30 @@ ENVELOPE = ["seq", "site", "kind", "fetched_at", "status", "meta"]
 
 
 def read_responses(spark: SparkSession, path: str) -> DataFrame:
-    """Read landed responses (parquet) with the declared envelope schema."""
+    """Read landed responses (parquet) with the declared envelope schema.
+
+    ``path`` may be a flat table or one laid out by :func:`write_responses`; in the second case
+    ``site`` and ``kind`` come from the folder names, and a job's filter on them skips the
+    folders of every other kind.
+    """
     return spark.read.schema(RESPONSES_DDL).parquet(path)
 
 
+def write_responses(responses: DataFrame, path: str, mode: str = "append",
+                    spread: int = 64) -> None:
+    """Land responses partitioned by ``site`` and ``kind``.
+
+    Every job reads one or two kinds, so with this layout a scan lists and reads only those
+    folders. Rows are clustered by ``(site, kind)`` before the write so each task writes few
+    files, and each kind is spread over ``spread`` tasks by ``seq``, so a kind holding most of
+    the feed is still written in parallel.
+    """
+    columns = StructType.fromDDL(RESPONSES_DDL).fieldNames()
+    (responses.select(*columns)
+     .repartition("site", "kind", F.col("seq") % spread)
+     .write.mode(mode).partitionBy("site", "kind").parquet(path))
+
+
 def _key_column(doc: Column, key: str) -> Column:
     if key.startswith("meta."):
         return F.col("meta").getItem(key[len("meta."):])

@@ -1,12 +1,17 @@
-"""The versioned catalog store: what a reader sees before, during and after a commit."""
+"""The versioned catalog store, and the partitioned layout of landed responses."""
 
 from __future__ import annotations
 
+import os
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.plans import jobs
+from shelfwise.plans import jobs, listings
+from shelfwise.plans.inputs import responses_of
 from shelfwise.session import new_run_dir
+from shelfwise.sources.landed import decode_responses, write_responses
 
 
 @pytest.fixture()
@@ -45,3 +50,19 @@ def test_commits_number_versions_in_order(spark, store):
     assert store.versions() == [1, 2]
     assert store.find("job", "a").version == 1
     assert second.version == store.latest().version == 2
+
+
+def test_partitioned_landing_prunes_kinds_and_keeps_results(spark, data_root):
+    flat = f"{data_root}/sf0.001"
+    folder = new_run_dir(spark, "partitioned-landing")
+    write_responses(responses_of(spark, flat), f"{folder}/responses.parquet")
+    # The stored catalog tables are read from the same folder as the landed responses.
+    os.makedirs(folder, exist_ok=True)
+    for name in os.listdir(flat):
+        if name.startswith(("catalog_", "pending_")):
+            shutil.copy(f"{flat}/{name}", f"{folder}/{name}")
+    plan = (decode_responses(responses_of(spark, folder), "listing")
+            ._jdf.queryExecution().executedPlan().toString())
+    assert "PartitionFilters: [isnotnull(site" in plan and "(kind" in plan
+    expected = sorted(tuple(r) for r in listings.listing_offers(spark, flat).collect())
+    assert sorted(tuple(r) for r in listings.listing_offers(spark, folder).collect()) == expected
