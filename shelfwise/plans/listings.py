@@ -143,3 +143,25 @@ def tag_groups(spark: SparkSession, folder: str) -> DataFrame:
 def genre_categories(spark: SparkSession, folder: str) -> DataFrame:
     """Category rows of every genre document: the current genre and its children."""
     return market.genre_categories(usable(responses_of(spark, folder), "genre"))
+
+
+def variant_group_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Offers per variant group, with the group's shop and catch copy, largest first.
+
+    One row per ``(category_id, product_id)``. Very large groups usually mean many listings
+    share an empty or generic catch copy and are being merged into one product. The counts are
+    a map-side-combined aggregate, so a shop holding most listings is still counted on every
+    executor.
+    """
+    catalog = catalog_of(spark, folder)
+    entries = listing_entries(responses_of(spark, folder), reused=True)
+    assigned = variants.assign_products(entries, variants.variant_groups(
+        entries, catalog.product, catalog.product_category))
+    latest = F.max_by(F.struct("product_id", "shop_code", "catch_copy"), F.struct("seq", "pos"))
+    per_offer = (assigned.groupBy("category_id", "offer_id").agg(latest.alias("l"))
+                 .select("category_id", "offer_id", "l.product_id", "l.shop_code",
+                         "l.catch_copy"))
+    return (per_offer.groupBy("category_id", "product_id")
+            .agg(F.count("*").alias("offers"), F.min("shop_code").alias("shop_code"),
+                 F.min("catch_copy").alias("catch_copy"))
+            .orderBy(F.desc("offers"), "category_id", "product_id"))

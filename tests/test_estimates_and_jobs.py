@@ -7,10 +7,12 @@ the jobs to already verified answers.
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.plans import catalog, jobs, products, runs
+from shelfwise.plans import catalog, jobs, listings, products, runs
 from shelfwise.plans.inputs import catalog_of
 
 SCALES = ["sf0.01", "odd"]
@@ -63,3 +65,13 @@ def test_refresh_runs_every_job_in_dependency_order(spark, data_root):
     assert [r["job"] for r in rows] == list(jobs.REFRESH_ORDER)
     assert [r["version"] for r in rows] == list(range(1, len(rows) + 1))
     assert all(r["categories"] > 0 and r["offers"] > 0 for r in rows)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_variant_group_sizes_count_grouped_offers(spark, data_root, scale):
+    folder = f"{data_root}/{scale}"
+    expected = Counter((r["category_id"], r["product_id"])
+                       for r in listings.group_variants(spark, folder).collect())
+    rows = listings.variant_group_sizes(spark, folder).collect()
+    assert {(r["category_id"], r["product_id"]): r["offers"] for r in rows} == dict(expected)
+    assert [r["offers"] for r in rows] == sorted((r["offers"] for r in rows), reverse=True)
