@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from shelfwise.operators import apparel, freshness, market, merge, variants, worklists
 from shelfwise.operators.hierarchy import category_ancestors
 from shelfwise.schemas import CATEGORY, OFFER, PRODUCT
-from shelfwise.session import cut_lineage
+from shelfwise.session import cut_lineage, lineage_scope
 from shelfwise.sources.catalog import Catalog, CatalogStore
 from shelfwise.sources.landed import decode_responses, usable
 
@@ -308,13 +308,18 @@ REFRESH_ORDER = ("market_category_tree", "apparel_category_tree", "market_listin
 
 
 def run_job(store: CatalogStore, name: str, responses: DataFrame, **params) -> Catalog:
-    """Run one job by name on the store's latest version and commit the result."""
-    result = JOBS[name](responses, store.latest(), **params)
-    extra = dict(result.extra)
-    if result.output is not None and name in ("market_stale_sweep",):
-        extra["report"] = result.output
-    return store.commit(result.changed, meta={"job": name}, extra=extra,
-                        appended=result.appended)
+    """Run one job by name on the store's latest version and commit the result.
+
+    The lineage tables the job writes while computing are removed once the version is
+    committed; the version holds everything the job produced.
+    """
+    with lineage_scope(store.spark):
+        result = JOBS[name](responses, store.latest(), **params)
+        extra = dict(result.extra)
+        if result.output is not None and name in ("market_stale_sweep",):
+            extra["report"] = result.output
+        return store.commit(result.changed, meta={"job": name}, extra=extra,
+                            appended=result.appended)
 
 
 def open_store(spark: SparkSession, root: str, base_folder: str | None = None) -> CatalogStore:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,6 +49,9 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/shelfwise/{purpose}/{uuid.uuid4().hex}"
 
 
+_scopes = threading.local()
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Write ``df`` once as a Parquet table in the shared folder and return it read back.
 
@@ -53,8 +59,40 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     later plans start from its files instead of repeating the work. Compared with
     ``checkpoint()``, whose files hold serialised rows, the Parquet copy is compressed and
     columnar, so a reader of a few columns of a wide parsed payload reads only those.
+    Inside :func:`lineage_scope` the table is removed when the scope ends.
     """
     spark = df.sparkSession
     path = new_run_dir(spark, "lineage")
     df.write.parquet(path)
+    stack = getattr(_scopes, "stack", None)
+    if stack:
+        stack[-1].append(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def lineage_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the lineage tables written inside the block once it ends.
+
+    For work whose results are written elsewhere before the block ends (a job's committed
+    version), so the shared folder does not keep a parsed copy of every run. Only the folders
+    that :func:`cut_lineage` created inside the block are removed.
+    """
+    stack = getattr(_scopes, "stack", None)
+    if stack is None:
+        stack = _scopes.stack = []
+    made: list[str] = []
+    stack.append(made)
+    try:
+        yield
+    finally:
+        stack.pop()
+        for path in made:
+            _remove(spark, path)
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    """Delete one folder this library wrote, on whatever file system holds it."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

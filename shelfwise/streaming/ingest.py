@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfwise.operators import market, merge
 from shelfwise.plans import jobs
-from shelfwise.session import cut_lineage
+from shelfwise.session import cut_lineage, lineage_scope
 from shelfwise.sources.catalog import CatalogStore
 from shelfwise.sources.landed import usable
 from shelfwise.streaming.landing import landed_stream
@@ -43,7 +43,15 @@ def _batch_bounds(store: CatalogStore, batch: DataFrame, batch_id: int):
 
 
 def apply_catalog_batch(store: CatalogStore, batch: DataFrame, batch_id: int) -> None:
-    """Apply one micro-batch of responses with every ingestion job, as one version."""
+    """Apply one micro-batch of responses with every ingestion job, as one version.
+
+    Lineage tables written while the batch is applied are removed once it is committed.
+    """
+    with lineage_scope(store.spark):
+        _apply_catalog_batch(store, batch, batch_id)
+
+
+def _apply_catalog_batch(store: CatalogStore, batch: DataFrame, batch_id: int) -> None:
     bounds = _batch_bounds(store, batch, batch_id)
     if bounds is None:
         return

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.plans import jobs, listings
 from shelfwise.plans.inputs import responses_of
-from shelfwise.session import new_run_dir
+from shelfwise.session import new_run_dir, shared_dir
 from shelfwise.sources.landed import decode_responses, write_responses
 
 
@@ -66,3 +66,16 @@ def test_partitioned_landing_prunes_kinds_and_keeps_results(spark, data_root):
     assert "PartitionFilters: [isnotnull(site" in plan and "(kind" in plan
     expected = sorted(tuple(r) for r in listings.listing_offers(spark, flat).collect())
     assert sorted(tuple(r) for r in listings.listing_offers(spark, folder).collect()) == expected
+
+
+def _lineage_tables(spark) -> set[str]:
+    folder = f"{shared_dir(spark)}/shelfwise/lineage"
+    return set(os.listdir(folder)) if os.path.isdir(folder) else set()
+
+
+def test_jobs_leave_no_lineage_tables_behind(spark, data_root, store):
+    before = _lineage_tables(spark)
+    version = jobs.run_job(store, "market_listing_ingest",
+                           responses_of(spark, f"{data_root}/sf0.001"))
+    assert _lineage_tables(spark) == before
+    assert version.offer.count() > 0 and version.product_category.count() > 0
