@@ -62,17 +62,20 @@ def _apply_catalog_batch(store: CatalogStore, batch: DataFrame, batch_id: int) -
     extra: dict[str, DataFrame] = {"quarantine_out_of_order": late}
     state = catalog.paths.get("apparel_detail_state")
     details_state = catalog.table("apparel_detail_state") if state else None
-    for name in ("market_category_tree", "apparel_category_tree", "market_listing_ingest",
-                 "apparel_product_ingest", "tag_backfill"):
+    steps = ("market_category_tree", "apparel_category_tree", "market_listing_ingest",
+             "apparel_product_ingest", "tag_backfill")
+    for name in steps:
         if name == "apparel_product_ingest":
             result = jobs.compute_apparel_product_ingest(fresh, catalog, details_state)
             seen = result.extra.pop("details_seen")
             appended["apparel_detail_state"] = seen
         else:
             result = jobs.JOBS[name](fresh, catalog)
-        # Cut the lineage after every step: the next step starts from checkpointed data in the
-        # shared folder, so plans stay small however many steps a batch runs.
-        result.changed = {t: cut_lineage(df) for t, df in result.changed.items()}
+        # Cut the lineage after every step but the last: the next step starts from tables in the
+        # shared folder, so plans stay small however many steps a batch runs. The last step's
+        # tables are written once, by the commit.
+        if name != steps[-1]:
+            result.changed = {t: cut_lineage(df) for t, df in result.changed.items()}
         catalog = result.apply_to(catalog)
         changed.update(result.changed)
         for table, rows in result.appended.items():
