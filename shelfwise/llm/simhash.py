@@ -101,16 +101,15 @@ def fingerprint_links(fingerprints: DataFrame, radius: int = RADIUS) -> DataFram
     open, and a bucket can't hold more than 32 fingerprints. Each bucket gives at most one link per
     member, never all its pairs.
     """
-    spark = fingerprints.sparkSession
     masks = {0: covering_masks(list(range(64)), radius)}
     rows = fingerprints.select("fingerprint", F.lit(0).cast("long").alias("mask"))
     found = []
     while True:
-        finer = spark.createDataFrame(
-            [(_signed(mask), [_signed(m) for m in finer]) for mask, finer in masks.items()],
-            "mask long, finer array<long>")
-        rows = (rows.join(F.broadcast(finer), "mask")  # one row per mask, at most 343
-                .select("fingerprint", F.explode("finer").alias("mask"))
+        # At most 49 masks with seven finer ones each, written into the expression.
+        finer = F.create_map(*[F.lit(value) if type(value) is int else F.array(*map(F.lit, value))
+                               for mask, finer in masks.items()
+                               for value in (_signed(mask), [_signed(m) for m in finer])])
+        rows = (rows.select("fingerprint", F.explode(finer[F.col("mask")]).alias("mask"))
                 .withColumn("value", F.col("fingerprint").bitwiseAND(F.col("mask"))))
         buckets = cut_lineage(rows.groupBy("mask", "value").agg(F.count("*").alias("size"))
                               .where("size > 1"))
