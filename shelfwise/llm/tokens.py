@@ -12,7 +12,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 #: Entries kept per cache; a full cache starts anew, so a long task needs no more memory.
-MAX_WORDS = 800_000
+MAX_WORDS = 300_000
 
 # One run of Latin letters and then one of ASCII punctuation: two units of the tokenizer's own
 # splitting rule. The apostrophe is left out, as that rule joins it to some letters.
