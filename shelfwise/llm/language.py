@@ -10,7 +10,7 @@ subword.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -117,7 +117,7 @@ def train(sample: pd.DataFrame, epochs: int = 8, rate: float = 4.0, seed: int =
     weights, bias = rng.normal(0, 0.1, (DIMENSIONS, len(languages))), np.zeros(len(languages))
     order = rng.permutation(len(sample))
     checks, learned = order[:len(order) // 5], order[len(order) // 5:]
-    rows, shares = list(sample["rows"]), list(sample["shares"])
+    rows, shares = [np.asarray(x, int) for x in sample["rows"]], [np.asarray(x, float) for x in sample["shares"]]
     for epoch in range(epochs):
         step = rate * (1 - epoch / epochs)
         for i in rng.permutation(learned):
@@ -141,19 +141,18 @@ def _calibrate(model: LanguageModel, rows: list, shares: list, goals: np.ndarray
     scores = np.array([s @ model.table[r] + model.bias for r, s in zip(rows, shares, strict=True)])
 
     def loss(temperature: float) -> float:
-        model_at = LanguageModel(model.languages, model.table, model.bias, temperature)
-        right = model_at.probabilities(scores)[np.arange(len(goals)), goals]
+        right = replace(model, temperature=temperature).probabilities(scores)[np.arange(len(goals)), goals]
         return float(-np.log(np.maximum(right, 1e-12)).mean())
 
     best = min(np.geomspace(0.05, 5, 25), key=loss)
-    model = LanguageModel(model.languages, model.table, model.bias, float(best))
+    model = replace(model, temperature=float(best))
     found = model.probabilities(scores)
     sure = found.max(axis=1)
     order = np.argsort(-sure, kind="stable")
     precision = np.cumsum(found.argmax(axis=1)[order] == goals[order]) / np.arange(1, len(order) + 1)
     enough = np.flatnonzero(precision >= ACCEPTED_PRECISION)
     threshold = float(sure[order[enough[-1]]]) if len(enough) else 1.0
-    return LanguageModel(model.languages, model.table, model.bias, float(best), threshold)
+    return replace(model, threshold=threshold)
 
 
 def _worker(shipped) -> Callable[[str | None], tuple]:
