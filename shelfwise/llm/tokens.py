@@ -11,8 +11,8 @@ from struct import pack
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-#: Entries kept per cache; a full cache starts anew, so a long task needs no more memory.
-MAX_WORDS = 300_000
+#: Words kept in memory, and half as many parts of words; a full cache starts anew, so a long task needs no more memory.
+MAX_WORDS = 500_000
 
 # One run of Latin letters and then one of ASCII punctuation: two units of the tokenizer's own
 # splitting rule. The apostrophe is left out, as that rule joins it to some letters.
@@ -48,8 +48,9 @@ class Encoder:
         self.added = [token["content"] for token in spec.get("added_tokens", [])]
         self.tokenizer = Tokenizer.from_str(definition)
         self.letters = _byte_letters()
-        self.words = _Cache(self._word)
-        self.units = _Cache(self._unit)
+        self.space = chr(self.letters[32])
+        self.words = _Cache(self._word, MAX_WORDS)
+        self.units = _Cache(self._unit, MAX_WORDS // 2)
 
     def encode(self, text: str | None) -> bytes:
         if not text:
@@ -78,7 +79,10 @@ class Encoder:
         return self._whole(lead + word)
 
     def _unit(self, unit: str) -> bytes:
-        shown = unit.encode().decode("latin-1").translate(self.letters)
+        if unit.isascii() and unit.isprintable():
+            shown = unit.replace(" ", self.space)
+        else:
+            shown = unit.encode().decode("latin-1").translate(self.letters)
         ids = [token.id for token in self.tokenizer.model.tokenize(shown)]
         return pack(f"<{len(ids)}I", *ids)
 
@@ -88,13 +92,14 @@ class _Spaces(Exception):
 
 
 class _Cache(dict):
-    def __init__(self, make):
+    def __init__(self, make, limit: int):
         super().__init__()
         self.make = make
+        self.limit = limit
 
     def __missing__(self, key: str) -> bytes:
         value = self.make(key)
-        if len(self) >= MAX_WORDS:
+        if len(self) >= self.limit:
             self.clear()
         self[key] = value
         return value
