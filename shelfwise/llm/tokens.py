@@ -11,8 +11,8 @@ from struct import pack
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-#: Words kept in memory, and half as many parts of words; a full cache starts anew, so a long task needs no more memory.
-MAX_WORDS = 500_000
+#: Recent words kept in memory, up to twice as many, and half of that in parts of words.
+MAX_WORDS = 350_000
 
 # One run of Latin letters and then one of ASCII punctuation: two units of the tokenizer's own
 # splitting rule. The apostrophe is left out, as that rule joins it to some letters.
@@ -68,11 +68,12 @@ class Encoder:
         return pack(f"<{len(ids)}I", *ids)
 
     def _word(self, word: str, lead: str = " ") -> bytes:
+        if plain := _PLAIN(word):
+            letters, marks = plain.groups()
+            units = self.units[lead + letters]
+            return units + self.units[marks] if marks else units
         if not word or word[0].isspace() or word[-1].isspace():
             raise _Spaces
-        if plain := _PLAIN(word):
-            units = self.units[lead + plain[1]]
-            return units + self.units[plain[2]] if plain[2] else units
         before, newline, after = word.partition("\n")
         if newline and not before[-1].isspace() and not after[0].isspace():
             return self._word(before, lead) + self.units["\n"] + self._word(after, "")
@@ -92,14 +93,21 @@ class _Spaces(Exception):
 
 
 class _Cache(dict):
+    """Recent results of ``make``. When full, it hands its entries on and starts anew; those that
+    are asked for again come back, so frequent words stay and memory is bounded."""
+
     def __init__(self, make, limit: int):
         super().__init__()
         self.make = make
         self.limit = limit
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, key: str) -> bytes:
-        value = self.make(key)
+        value = self.older.get(key)
+        if value is None:
+            value = self.make(key)
         if len(self) >= self.limit:
+            self.older = dict(self)
             self.clear()
         self[key] = value
         return value
