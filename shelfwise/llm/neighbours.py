@@ -28,8 +28,8 @@ SAMPLE_SIZE = 50_000
 CALIBRATION_QUERIES = 200
 BRANCHES = 8
 LEAF_SAMPLE = 100
-RECALL = 0.97
-#: Vectors of one leaf that are compared with its queries in one piece.
+RECALL = 0.95
+#: Vectors, and queries, that one task compares at a time.
 BLOCK_ROWS = 10_000
 
 
@@ -185,20 +185,23 @@ def calibrate_visits(vectors: DataFrame, tree: Broadcast, neighbours: int,
     return int(np.sort(places)[max(0, int(np.ceil(recall * len(places))) - 1)])
 
 
-def _search_block(wanted: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
-    """The nearest of one block of vectors for each query that visits it."""
-    def search(queries: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
+def _search_piece(wanted: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    """For each query its nearest among the vectors of those leaves that it visits."""
+    def search(queries: pd.DataFrame, piece: pd.DataFrame) -> pd.DataFrame:
         found = []
-        if len(queries) and len(block):
-            vectors = _matrix(block["vector"])
-            firsts, ids = block["vec_id"].to_numpy(), list(block["ids"])
+        if len(queries) and len(piece):
+            vectors, firsts, ids = _matrix(piece["vector"]), piece["vec_id"].to_numpy(), list(piece["ids"])
+            leaves, leaf_of = np.unique(piece["leaf"].to_numpy(), return_inverse=True)
             slack = 1e-9 * (1 + (vectors ** 2).sum(1).max())
             for at in range(0, len(queries), 100):
                 part = queries.iloc[at:at + 100]
                 points = _matrix(part["vector"])
-                for query, point, rough in zip(part["query"], points, _distances(points, vectors), strict=True):
-                    last = np.partition(rough, wanted - 1)[wanted - 1] if len(rough) > wanted else np.inf
-                    near = np.flatnonzero(rough <= last + slack + 1e-9 * (point ** 2).sum())
+                rough = _distances(points, vectors)
+                for query, visited, point, guess in zip(part["query"], part["leaves"], points, rough, strict=True):
+                    guess[~np.isin(leaves, visited)[leaf_of]] = np.inf
+                    last = np.partition(guess, wanted - 1)[wanted - 1] if len(guess) > wanted else np.inf
+                    # Rough distances choose the candidates, with some to spare; exact ones rank them.
+                    near = np.flatnonzero((guess <= last + slack * (1 + (point ** 2).sum())) & np.isfinite(guess))
                     scores = exact_distances(point, vectors[near])
                     best = _top(firsts[near], scores, wanted)
                     pairs = sorted((score, vec_id) for score, i in zip(scores[best].tolist(), near[best], strict=True)
@@ -208,28 +211,60 @@ def _search_block(wanted: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.Data
     return search
 
 
+def _pieces(sizes: dict[int, int]) -> list[tuple[int, int, int]]:
+    """``leaf, piece, blocks``: neighbouring leaves share a piece of about ``BLOCK_ROWS`` vectors.
+
+    Leaves are numbered along the tree, so a query that visits one leaf of a piece often visits
+    others too. A leaf that is larger by itself is cut into blocks.
+    """
+    rows, piece, filled = [], 0, 0
+    for leaf, size in sorted(sizes.items()):
+        if filled and filled + size > BLOCK_ROWS:
+            piece, filled = piece + 1, 0
+        filled += size
+        rows.append((leaf, piece, -(-size // BLOCK_ROWS)))
+    return rows
+
+
 def _search(vectors: DataFrame, queries: DataFrame, tree: Broadcast, visits: int, wanted: int) -> DataFrame:
     """``query, score, vec_id``: the ``wanted`` nearest in the first ``visits`` leaves."""
-    @F.pandas_udf("array<long>")
-    def leaves_of(points: pd.Series) -> pd.Series:
-        return pd.Series([list(islice(tree.value.visit(np.array(point, float)), visits)) for point in points])
-
-    visited = cut_lineage(queries.withColumn("leaf", F.explode(leaves_of("vector"))))
-    # One row per leaf, and the sample bounds the leaves. Both sides of a large leaf are dealt out.
-    pieces = F.broadcast(cut_lineage(
-        vectors.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
-        .join(visited.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("parts")), "leaf")))
-    left = (visited.join(pieces, "leaf")
+    spark = vectors.sparkSession
+    # One row per leaf, and the sample bounds the number of leaves.
+    sizes = {row["leaf"]: row["count"] for row in vectors.groupBy("leaf").count().collect()}
+    if not sizes:
+        return spark.createDataFrame([], "query long, score double, vec_id long")
+    places = _pieces(sizes)
+    piece_of = {leaf: piece for leaf, piece, _ in places}
+
+    def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for query, vector in zip(batch["query"], batch["vector"], strict=True):
+                leaves: dict[int, list[int]] = {}
+                for leaf in islice(tree.value.visit(np.array(vector, float)), visits):
+                    if leaf in piece_of:
+                        leaves.setdefault(piece_of[leaf], []).append(leaf)
+                rows += [(query, vector, piece, found) for piece, found in leaves.items()]
+            yield pd.DataFrame(rows, columns=["query", "vector", "piece", "leaves"])
+
+    asked = cut_lineage(queries.select("query", "vector").mapInPandas(
+        visit, "query long, vector array<double>, piece long, leaves array<long>"))
+    asking = {row["piece"]: row["count"] for row in asked.groupBy("piece").count().collect()}
+    plan = F.broadcast(spark.createDataFrame(
+        [(leaf, piece, blocks, -(-asking.get(piece, 0) // BLOCK_ROWS)) for leaf, piece, blocks in places],
+        "leaf long, piece long, blocks long, parts long"))
+    pieces = F.broadcast(plan.groupBy("piece").agg(F.max("blocks").alias("blocks"), F.max("parts").alias("parts")))
+    left = (asked.join(pieces, "piece")
             .withColumn("part", F.pmod(F.xxhash64("query"), F.col("parts")))
             .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-            .select("leaf", "block", "part", "query", "vector"))
-    right = (vectors.join(pieces, "leaf")
+            .select("piece", "block", "part", "query", "vector", "leaves"))
+    right = (vectors.join(plan.where("parts > 0"), "leaf")
              .withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")))
              .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-             .select("leaf", "block", "part", "vec_id", "ids", "vector"))
-    piece = ["leaf", "block", "part"]
-    found = left.groupBy(*piece).cogroup(right.groupBy(*piece)).applyInPandas(
-        _search_block(wanted), "query long, score double, vec_id long")
+             .select("piece", "block", "part", "vec_id", "ids", "vector", "leaf"))
+    key = ["piece", "block", "part"]
+    found = left.groupBy(*key).cogroup(right.groupBy(*key)).applyInPandas(
+        _search_piece(wanted), "query long, score double, vec_id long")
     ranked = Window.partitionBy("query").orderBy("score", "vec_id")
     return found.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= wanted).drop("rank")
 
@@ -243,8 +278,8 @@ def nearest_neighbours(embeddings: DataFrame, is_query: Column, neighbours: int
     exist, each query gets them all.
 
     Equal vectors are searched and compared once. They keep their ``neighbours + 1`` smallest ids:
-    no query can need more of them, since ties go to the smaller id. Large leaves are searched in
-    blocks of about ``BLOCK_ROWS``, each of which returns its nearest only.
+    no query can need more of them, since ties go to the smaller id. Leaves are searched in pieces
+    of about ``BLOCK_ROWS`` vectors, each of which returns its nearest only.
     """
     context = embeddings.sparkSession.sparkContext
     wanted = neighbours + 1  # a query may find itself
