@@ -2,16 +2,13 @@
 
 A slug is the label decomposed with Unicode NFKD, stripped of non-ASCII characters, lower-cased,
 reduced to letters, digits, ``_``, white space and ``-``, with each run of white space and ``-``
-turned into one ``-`` and ``-``/``_`` trimmed from both ends. Labels outside printable ASCII are
-rare and come from a small vocabulary, so only those are handed to a vectorised Python function
-(Spark has no Unicode normalisation); every other label is slugged with built-in expressions.
+turned into one ``-`` and ``-``/``_`` trimmed from both ends. Spark has no Unicode normalisation,
+so the first two steps are one vectorised Python function, which only labels outside ASCII need.
+Built-in expressions do the rest for every label.
 """
 
 from __future__ import annotations
 
-import re
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +19,6 @@ _SPACE = r"\t\n\x0B\f\r\x1C-\x1F "
 _DROP = r"[^A-Za-z0-9_" + _SPACE + r"-]"
 _RUN = r"[" + _SPACE + r"-]+"
 _EDGES = r"^[-_]+|[-_]+$"
-_PY_DROP = re.compile(r"[^\w\s-]")
-_PY_RUN = re.compile(r"[-\s]+")
 
 
 def _col(c: Column | str) -> Column:
@@ -42,58 +37,19 @@ def ascii_slug(label: Column | str) -> Column:
     return F.regexp_replace(dashed, _EDGES, "")
 
 
-def slugify_text(value: str | None, allow_unicode: bool = False) -> str | None:
-    """The slug rule for one label in plain Python."""
-    if value is None:
-        return None
-    if allow_unicode:
-        value = unicodedata.normalize("NFKC", value)
-    else:
-        value = unicodedata.normalize("NFKD", value).encode("ascii", "ignore").decode("ascii")
-    value = _PY_DROP.sub("", value.lower())
-    return _PY_RUN.sub("-", value).strip("-_")
-
-
-def _slug_udf(allow_unicode: bool):
-    """A vectorised slug function that depends on the standard library only.
-
-    It is built inside this factory so that it travels to the executors by value: workers need
-    neither this package nor anything beyond pandas and the standard library.
-    """
-
-    def slug(labels: pd.Series) -> pd.Series:
-        import re as _re
-        import unicodedata as _ud
-
-        drop = _re.compile(r"[^\w\s-]")
-        run = _re.compile(r"[-\s]+")
-
-        def one(value):
-            if value is None:
-                return None
-            if allow_unicode:
-                value = _ud.normalize("NFKC", value)
-            else:
-                value = _ud.normalize("NFKD", value).encode("ascii", "ignore").decode("ascii")
-            return run.sub("-", drop.sub("", value.lower())).strip("-_")
-
-        return labels.map(one)
+def _ascii_form():
+    """Built by a function so that it travels to the executors by value."""
+    def fold(labels: pd.Series) -> pd.Series:
+        return labels.str.normalize("NFKD").str.encode("ascii", "ignore").str.decode("ascii")
 
-    return F.pandas_udf(slug, "string")
+    return F.pandas_udf(fold, "string")
 
 
-def slug_column(labels: DataFrame, column: str = "label", out: str = "slug",
-                allow_unicode: bool = False) -> DataFrame:
-    """Add the slug of ``column`` in one pass over ``labels``.
+def slug_column(labels: DataFrame, column: str = "label", out: str = "slug") -> DataFrame:
+    """Add the slug of ``column``; a null label has a null slug.
 
-    ASCII labels are slugged with built-in expressions (NFKD and NFKC leave ASCII unchanged).
-    The vectorised function receives only the other labels; for ASCII rows it is handed null,
-    so Arrow ships little more than a null mask for them.
+    For ASCII labels the Python function is handed null, so little more than a null mask is sent.
     """
     label = F.col(column)
-    needs_python = ~is_ascii(label)
-    python = _slug_udf(allow_unicode)(F.when(needs_python, label))
-    slug = (F.when(label.isNull(), F.lit(None).cast("string"))
-            .when(needs_python, python)
-            .otherwise(ascii_slug(label)))
-    return labels.withColumn(out, slug)
+    folded = _ascii_form()(F.when(~is_ascii(label), label))
+    return labels.withColumn(out, ascii_slug(F.when(is_ascii(label), label).otherwise(folded)))

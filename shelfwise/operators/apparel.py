@@ -144,33 +144,36 @@ def sku_entries(skus: DataFrame, context: DataFrame) -> DataFrame:
     entry that counts, else ``missing_stock``, ``missing_price``, ``missing_colour`` or
     ``missing_size``.
     """
-    entries = skus.select("seq", F.col("meta").getItem("detail_seq").cast("bigint")
-                          .alias("detail_seq"),
-                          F.col("doc.result.stocks").alias("stocks"),
-                          F.col("doc.result.prices").alias("prices"),
-                          F.posexplode("doc.result.l2s").alias("pos", "l"))
-    ctx = context.withColumnRenamed("seq", "detail_seq")
-    j = entries.join(ctx, "detail_seq")
-    l2 = F.col("l.l2Id")
-    colour_code = F.col("l.color.displayCode")
-    size_code = F.col("l.size.displayCode")
-    has_stock = F.coalesce(F.array_contains(F.map_keys("stocks"), l2), F.lit(False))
-    has_price = F.coalesce(F.array_contains(F.map_keys("prices"), l2), F.lit(False))
-    colour = _last_name(F.col("colors"), colour_code)
-    size = _last_name(F.col("sizes"), size_code)
-    chip = F.try_element_at(F.col("chip"), colour_code)
-    reason = (F.when(~has_stock, F.lit("missing_stock"))
-              .when(~has_price, F.lit("missing_price"))
+    stocks, prices = F.col("doc.result.stocks"), F.col("doc.result.prices")
+
+    def checked(entry: Column) -> Column:
+        l2 = entry.getField("l2Id")
+        stock = F.try_element_at(stocks, l2)
+        return F.struct(
+            l2.alias("l2_id"), entry.getField("color").getField("displayCode").alias("colour_code"),
+            entry.getField("size").getField("displayCode").alias("size_code"),
+            F.coalesce(F.array_contains(F.map_keys(stocks), l2), F.lit(False)).alias("has_stock"),
+            F.coalesce(F.array_contains(F.map_keys(prices), l2), F.lit(False)).alias("has_price"),
+            F.try_element_at(prices, l2).getField("base").getField("value").alias("price"),
+            stock.getField("quantity").alias("quantity"),
+            stock.getField("statusLocalized").alias("status_code"))
+
+    # Stocks and prices are looked up inside the response: exploded entries carry only their own.
+    entries = skus.select(
+        "seq", F.col("meta").getItem("detail_seq").cast("bigint").alias("detail_seq"),
+        F.posexplode(F.transform("doc.result.l2s", checked)).alias("pos", "l")).select(
+        "seq", "detail_seq", "pos", "l.*")
+    colour = _last_name(F.col("colors"), F.col("colour_code"))
+    size = _last_name(F.col("sizes"), F.col("size_code"))
+    chip = F.try_element_at(F.col("chip"), F.col("colour_code"))
+    reason = (F.when(~F.col("has_stock"), F.lit("missing_stock"))
+              .when(~F.col("has_price"), F.lit("missing_price"))
               .when(colour.isNull(), F.lit("missing_colour"))
               .when(size.isNull(), F.lit("missing_size")))
-    stock = F.try_element_at(F.col("stocks"), l2)
-    return j.select(
-        "seq", "pos", "detail_seq", "item_code", namespaced(SITE, F.col("item_code"))
-        .alias("product_id"), l2.alias("l2_id"), colour_code.alias("colour_code"),
-        size_code.alias("size_code"), colour.alias("colour"), size.alias("size"),
-        F.try_element_at(F.col("prices"), l2).getField("base").getField("value").alias("price"),
-        stock.getField("quantity").alias("quantity"),
-        stock.getField("statusLocalized").alias("status_code"),
+    return entries.join(context.withColumnRenamed("seq", "detail_seq"), "detail_seq").select(
+        "seq", "pos", "detail_seq", "item_code",
+        namespaced(SITE, F.col("item_code")).alias("product_id"), "l2_id", "colour_code",
+        "size_code", colour.alias("colour"), size.alias("size"), "price", "quantity", "status_code",
         F.when(chip.isNull() | (chip == ""), F.lit("")).otherwise(chip).alias("chip_image"),
         reason.alias("reason"))
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.operators.hierarchy import is_active
+from shelfwise.session import cut_lineage
 
 STALE_AFTER = dt.timedelta(days=31)
 PAGE_SIZE = 100
@@ -26,7 +27,7 @@ def cutoff_of(as_of: dt.datetime, stale_after: dt.timedelta = STALE_AFTER) -> dt
 def _candidates(product: DataFrame, site: str, cutoff: dt.datetime) -> DataFrame:
     return (product.filter(F.col("id").startswith(f"{site}_")
                            & F.coalesce(F.col("is_active"), F.lit(False))
-                           & (F.col("modified_at") < F.lit(cutoff).cast("timestamp_ntz")))
+                           & (F.col("modified_at") < F.lit(cutoff.isoformat(" ")).cast("timestamp_ntz")))
             .select("id"))
 
 
@@ -87,10 +88,12 @@ def number_in_order(df: DataFrame, column: str, partitions: int | None = None) -
     """Add ``position`` (0-based) in binary order of ``column``, without a single-task sort.
 
     Rows are range-partitioned on ``column``; each range is numbered locally and shifted by the
-    row counts of the ranges before it (one small row per range).
+    row counts of the ranges before it (one small row per range). The ranged rows are written once,
+    because ranges are drawn from a sample: computed twice, rows could change their range.
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, column).withColumn("_part", F.spark_partition_id())
+    ranged = cut_lineage(df.repartitionByRange(n, column)
+                         .withColumn("_part", F.spark_partition_id()))
     sizes = ranged.groupBy("_part").agg(F.count("*").alias("_n"))
     starts = sizes.select("_part", (F.sum("_n").over(Window.orderBy("_part")
                                                      .rowsBetween(Window.unboundedPreceding, -1)))

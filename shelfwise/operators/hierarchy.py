@@ -9,6 +9,9 @@ execution, which broadcasts it once its measured size is small.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,7 +41,22 @@ def category_ancestors(spark: SparkSession, category: DataFrame) -> DataFrame:
     and every reader scans that small table instead of repeating the walk.
     """
     edges = category.select("id", "parent_id").dropDuplicates(["id"])
-    return cut_lineage(spark.sql(_ANCESTORS_SQL, category=edges))
+    with _unlimited_recursion(spark):
+        return cut_lineage(spark.sql(_ANCESTORS_SQL, category=edges))
+
+
+@contextmanager
+def _unlimited_recursion(spark: SparkSession) -> Iterator[None]:
+    """Lift Spark's default limits on levels and rows: a walk that carries its path always ends."""
+    limits = ("spark.sql.cteRecursionLevelLimit", "spark.sql.cteRecursionRowLimit")
+    before = {name: spark.conf.get(name) for name in limits}
+    try:
+        for name in limits:
+            spark.conf.set(name, "-1")
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def is_active(col: str = "deactivated"):

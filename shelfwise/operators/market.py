@@ -131,10 +131,3 @@ def founder_products(founders: DataFrame) -> DataFrame:
         F.col("rating").alias("site_avg_rating"), F.col("reviews").alias("site_reviews_count"),
         "shop_code", "shop_url", "catch_copy", F.lit(False).alias("can_choose_tags"),
         F.col("fetched_at").alias("modified_at"))
-
-
-def recheck_items_state(doc_items: Column) -> Column:
-    """``delisted`` for an empty ``Items`` array, ``listed`` for a non-empty one, else null."""
-    return (F.when(doc_items.isNull(), F.lit(None).cast("string"))
-            .when(F.size(doc_items) == 0, F.lit("delisted"))
-            .otherwise(F.lit("listed")))

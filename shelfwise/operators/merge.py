@@ -53,11 +53,6 @@ def latest_values(rows: DataFrame, keys: Sequence[str], values: Sequence[str],
     return rows.groupBy(*keys).agg(*aggs)
 
 
-def append_rows(target: DataFrame, rows: DataFrame) -> DataFrame:
-    """Bulk insert into an unkeyed table: every row is added, duplicates included."""
-    return target.unionByName(rows.select(*target.columns))
-
-
 def update_rows(target: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Update stored rows from ``rows`` (one row per key, null meaning "not supplied").
 

@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.operators.hierarchy import category_ancestors
+
 GROUP = ["category_id", "shop_code", "catch_copy", "_solo"]
 FOUNDER_FIELDS = ["offer_id", "seq", "pos", "fetched_at", "item_code", "item_name",
                   "item_caption", "catch_copy", "shop_code", "shop_url", "rating", "reviews",
@@ -49,12 +51,24 @@ def match_stored_product(entries: DataFrame, product: DataFrame,
     return keys.join(index, ["category_id", "shop_code", "catch_copy"], "left")
 
 
+def with_decided(decided: DataFrame, product: DataFrame, product_category: DataFrame) -> DataFrame:
+    """The stored variant index, in which earlier decisions come first.
+
+    ``decided`` holds ``category_id, shop_code, catch_copy, stored_id``. Products that it names are
+    known by these keys only, whatever their stored catch copy has become since.
+    """
+    others = product.join(decided.select(F.col("stored_id").alias("id")), "id", "left_anti")
+    return decided.unionByName(stored_variant_index(others, product_category).join(
+        decided, ["category_id", "shop_code", "catch_copy"], "left_anti"))
+
+
 def variant_groups(entries: DataFrame, product: DataFrame | None,
-                   product_category: DataFrame | None) -> DataFrame:
+                   product_category: DataFrame | None, stored: DataFrame | None = None) -> DataFrame:
     """One row per variant group: its key, ``stored_id``, ``product_id`` and founder fields.
 
     ``entries`` come from ``listing_entries``. Founder fields are prefixed ``f_``. Without a
-    stored catalog (``product`` is None) every group founds its own product.
+    stored catalog (``product`` is None) every group founds its own product. ``stored`` replaces the
+    variant index of the stored catalog.
     """
     keyed = with_group_key(entries)
     founder = F.min_by(F.struct(*[F.col(c) for c in FOUNDER_FIELDS]), F.struct("seq", "pos"))
@@ -62,7 +76,8 @@ def variant_groups(entries: DataFrame, product: DataFrame | None,
     if product is None or product_category is None:
         groups = groups.withColumn("stored_id", F.lit(None).cast("string"))
     else:
-        stored = stored_variant_index(product, product_category)
+        if stored is None:
+            stored = stored_variant_index(product, product_category)
         groups = groups.join(stored, ["category_id", "shop_code", "catch_copy"], "left")
     return groups.select(
         *GROUP, "stored_id",
@@ -102,3 +117,12 @@ def group_variants(entries: DataFrame, product: DataFrame,
     return (assigned.groupBy("category_id", F.col("offer_id").alias("id"))
             .agg(latest.alias("l"))
             .select("category_id", "id", "l.product_id", "l.is_founder"))
+
+
+def founder_category_links(founders: DataFrame, category: DataFrame) -> DataFrame:
+    """``(product_id, category_id)``: founders to their listing category and its ancestors."""
+    closure = category_ancestors(category.sparkSession, category)
+    own = founders.select(F.col("offer_id").alias("product_id"), "category_id")
+    up = (own.join(closure.filter(F.col("depth") > 0), "category_id")
+          .select("product_id", F.col("ancestor_id").alias("category_id")))
+    return own.unionByName(up).filter(F.col("category_id").isNotNull()).distinct()

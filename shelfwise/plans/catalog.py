@@ -163,16 +163,17 @@ def product_requests(spark: SparkSession, folder: str) -> DataFrame:
     return worklists.product_requests(indexes, usable(responses, "detail"))
 
 
-def next_fetch_worklist(spark: SparkSession, folder: str) -> DataFrame:
+def next_fetch_worklist(spark: SparkSession, folder: str, max_pages: int = 1) -> DataFrame:
     """Everything to fetch next from both shops, as ``(site, kind, request_key)``.
 
-    The list is written as a table in the shared folder, where the fetchers pick it up, and is
+    ``max_pages`` caps the listing pages per category, and an apparel item without a price group is
+    asked for without one. The list is written as a table in the shared folder, where the fetchers pick it up, and is
     returned as read back from that table.
     """
     genres = genre_frontier(spark, folder).select(
         "site", "kind", F.col("genre_id").alias("request_key"))
     targets = hierarchy.target_categories(spark, catalog_of(spark, folder).category)
-    pages = numbered_pages(spark, folder, targets=targets).select(
+    pages = numbered_pages(spark, folder, max_pages, targets).select(
         F.lit("market").alias("site"), F.lit("listing").alias("kind"),
         F.concat("category_id", F.lit("#"), F.col("page").cast("string")).alias("request_key"))
     offsets = offset_pages(spark, folder, targets=targets).select(
@@ -181,7 +182,7 @@ def next_fetch_worklist(spark: SparkSession, folder: str) -> DataFrame:
     products = product_requests(spark, folder)
     details = products.filter(F.col("kind") == "detail").select(
         F.lit("apparel").alias("site"), "kind",
-        F.concat(F.col("item_code"), F.lit("#"), F.col("price_group")).alias("request_key"))
+        F.concat(F.col("item_code"), F.lit("#"), F.coalesce("price_group", F.lit(""))).alias("request_key"))
     skus = products.filter(F.col("kind") == "sku").select(
         F.lit("apparel").alias("site"), "kind", F.col("detail_seq").cast("string")
         .alias("request_key"))

@@ -26,7 +26,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import apparel, freshness, market, merge, variants, worklists
-from shelfwise.operators.hierarchy import category_ancestors
 from shelfwise.schemas import CATEGORY, OFFER, PRODUCT
 from shelfwise.session import cut_lineage, lineage_scope
 from shelfwise.sources.catalog import Catalog, CatalogStore
@@ -86,22 +85,19 @@ def compute_apparel_category_tree(responses: DataFrame, catalog: Catalog) -> Job
                      extra={"quarantine_taxonomy": quarantine(decoded)}, output=category)
 
 
-def founder_links(founders: DataFrame, category: DataFrame) -> DataFrame:
-    """``(product_id, category_id)``: founders to their listing category and its ancestors."""
-    closure = category_ancestors(category.sparkSession, category)
-    own = founders.select(F.col("offer_id").alias("product_id"), "category_id")
-    up = (own.join(closure.filter(F.col("depth") > 0), "category_id")
-          .select("product_id", F.col("ancestor_id").alias("category_id")))
-    return own.unionByName(up).filter(F.col("category_id").isNotNull()).distinct()
+def compute_market_listing_ingest(responses: DataFrame, catalog: Catalog,
+                                  decided: DataFrame | None = None) -> JobResult:
+    """Apply listing pages: group variants, then write products, links, images, tags, offers.
 
-
-def compute_market_listing_ingest(responses: DataFrame, catalog: Catalog) -> JobResult:
-    """Apply listing pages: group variants, then write products, links, images, tags, offers."""
+    ``decided`` holds the product of each variant key that earlier batches of a stream settled.
+    """
     decoded = cut_lineage(decode_responses(responses, "listing"))
     listings = decoded.filter(F.col("reason").isNull())
     entries = market.listing_entries(listings)
+    stored = None if decided is None else variants.with_decided(
+        decided, catalog.product, catalog.product_category)
     groups = cut_lineage(variants.variant_groups(entries, catalog.product,
-                                                 catalog.product_category))
+                                                 catalog.product_category, stored))
     founders = variants.founders(groups)
     assigned = variants.assign_products(entries, groups)
 
@@ -117,9 +113,8 @@ def compute_market_listing_ingest(responses: DataFrame, catalog: Catalog) -> Job
     product = merge.upsert_rows(catalog.product, product_rows, PRODUCT,
                                 defaults={"is_active": F.lit(True)})
 
-    links = founder_links(founders, catalog.category)
-    product_category = catalog.product_category.unionByName(
-        links.join(catalog.product_category, ["product_id", "category_id"], "left_anti"))
+    links = variants.founder_category_links(founders, catalog.category)
+    new_links = links.join(catalog.product_category, ["product_id", "category_id"], "left_anti")
     images = merge.prune_images(catalog.product_image, market.founder_images(founders))
 
     tag_rows = market.tag_rows(listings, "TagInformation")
@@ -128,8 +123,7 @@ def compute_market_listing_ingest(responses: DataFrame, catalog: Catalog) -> Job
     known = tag.select(F.col("id").alias("tag_id"))
     linked = (pairs.join(known, "tag_id", "left_semi")
               .select("productinventory_id", "tag_id").distinct())
-    offer_tag = catalog.offer_tag.unionByName(
-        linked.join(catalog.offer_tag, ["productinventory_id", "tag_id"], "left_anti"))
+    new_tags = linked.join(catalog.offer_tag, ["productinventory_id", "tag_id"], "left_anti")
     waiting = (pairs.join(known, "tag_id", "left_anti")
                .groupBy("productinventory_id", "tag_id")
                .agg(F.min("fetched_at").alias("first_seen"))
@@ -143,11 +137,13 @@ def compute_market_listing_ingest(responses: DataFrame, catalog: Catalog) -> Job
         ["id"], ["product_id", "item_code", "site_price", "product_url", "name"])
     offer = merge.upsert_rows(catalog.offer, offer_rows, OFFER)
     return JobResult(
-        changed={"catalog_product": product, "catalog_product_category": product_category,
-                 "catalog_product_image": images, "catalog_tag": tag,
-                 "catalog_offer_tag": offer_tag, "catalog_offer": offer},
-        appended={"pending_tag_links": waiting},
-        extra={"quarantine_listing": quarantine(decoded)},
+        changed={"catalog_product": product, "catalog_product_image": images,
+                 "catalog_tag": tag, "catalog_offer": offer},
+        appended={"pending_tag_links": waiting, "catalog_product_category": new_links,
+                  "catalog_offer_tag": new_tags},
+        extra={"quarantine_listing": quarantine(decoded), "variants_seen": groups.where(
+            "_solo is null").select("category_id", "shop_code", "catch_copy",
+                                    F.col("product_id").alias("stored_id"))},
         output=offer)
 
 
@@ -176,8 +172,7 @@ def compute_apparel_product_ingest(responses: DataFrame, catalog: Catalog,
                         F.lit(False).alias("deactivated")))
     category = catalog.category.unionByName(new_cats)
     links = apparel.breadcrumb_links(details)
-    product_category = catalog.product_category.unionByName(
-        links.join(catalog.product_category, ["product_id", "category_id"], "left_anti"))
+    new_links = links.join(catalog.product_category, ["product_id", "category_id"], "left_anti")
 
     lists = apparel.detail_image_lists(details).filter(F.size("urls") > 0)
     fresh = (merge.keep_last(lists, ["product_id"], ["seq"])
@@ -207,17 +202,15 @@ def compute_apparel_product_ingest(responses: DataFrame, catalog: Catalog,
             F.lit(0).alias("sub"), "id", "name", "group_id")))
     tag = merge.insert_missing(catalog.tag, tag_rows, ["id"], order)
     option = apparel.option_links(slugged)
-    offer_tag = catalog.offer_tag.unionByName(
-        option.join(catalog.offer_tag, ["productinventory_id", "tag_id"], "left_anti"))
+    new_tags = option.join(catalog.offer_tag, ["productinventory_id", "tag_id"], "left_anti")
 
     rejected_entries = entries.filter(F.col("reason").isNotNull()).select(
         "seq", "pos", "l2_id", "reason")
     unusable = quarantine(decoded_details).unionByName(quarantine(decoded_skus))
     return JobResult(
         changed={"catalog_product": product, "catalog_category": category,
-                 "catalog_product_category": product_category,
-                 "catalog_product_image": images, "catalog_tag": tag,
-                 "catalog_offer": offer, "catalog_offer_tag": offer_tag},
+                 "catalog_product_image": images, "catalog_tag": tag, "catalog_offer": offer},
+        appended={"catalog_product_category": new_links, "catalog_offer_tag": new_tags},
         extra={"quarantine_apparel": unusable, "rejected_sku_entries": rejected_entries,
                "details_seen": apparel.detail_context(details)},
         output=offer)
@@ -232,11 +225,10 @@ def compute_tag_backfill(responses: DataFrame, catalog: Catalog) -> JobResult:
     pending = catalog.pending
     released = (pending.join(known, "tag_id", "left_semi")
                 .select("productinventory_id", "tag_id").distinct())
-    offer_tag = catalog.offer_tag.unionByName(
-        released.join(catalog.offer_tag, ["productinventory_id", "tag_id"], "left_anti"))
+    new_tags = released.join(catalog.offer_tag, ["productinventory_id", "tag_id"], "left_anti")
     still = pending.join(known, "tag_id", "left_anti")
-    return JobResult(changed={"catalog_tag": tag, "catalog_offer_tag": offer_tag,
-                              "pending_tag_links": still},
+    return JobResult(changed={"catalog_tag": tag, "pending_tag_links": still},
+                     appended={"catalog_offer_tag": new_tags},
                      extra={"quarantine_tag": quarantine(decoded)}, output=tag)
 
 
@@ -315,9 +307,11 @@ def run_job(store: CatalogStore, name: str, responses: DataFrame, **params) -> C
     """
     with lineage_scope(store.spark):
         result = JOBS[name](responses, store.latest(), **params)
-        extra = dict(result.extra)
+        # State that only streams keep from batch to batch.
+        extra = {k: v for k, v in result.extra.items() if k not in ("variants_seen", "details_seen")}
         if result.output is not None and name in ("market_stale_sweep",):
             extra["report"] = result.output
+        extra.pop("variants_seen", None)
         return store.commit(result.changed, meta={"job": name}, extra=extra,
                             appended=result.appended)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import market, merge, tags, variants
-from shelfwise.operators.hierarchy import category_ancestors
+from shelfwise.operators.hierarchy import target_categories
 from shelfwise.plans.inputs import catalog_of, responses_of
 from shelfwise.session import cut_lineage
 from shelfwise.sources.landed import usable
@@ -15,27 +15,29 @@ LISTING_KEYS = ("Items", "pageCount", "meta.category_id")
 
 
 def listing_entries(responses: DataFrame, required=LISTING_KEYS,
-                    drop_repeats: bool = True, reused: bool = False) -> DataFrame:
-    """Listing entries of usable listing pages.
+                    drop_repeats: bool = True, reused: bool = False,
+                    dedupe: bool = True) -> DataFrame:
+    """Listing entries of usable listing pages; ``dedupe`` as in :func:`usable`.
 
     ``reused``: the caller reads the entries more than once (for example to group them and
     join the groups back), so they are parsed once and written to the shared checkpoint folder
     rather than parsed again by every reader.
     """
-    entries = market.listing_entries(usable(responses, "listing", required), drop_repeats)
+    entries = market.listing_entries(usable(responses, "listing", required, dedupe=dedupe),
+                                     drop_repeats)
     return cut_lineage(entries) if reused else entries
 
 
-def _grouped(spark: SparkSession, folder: str, reused: bool = False):
+def _grouped(spark: SparkSession, folder: str, reused: bool = False, dedupe: bool = False):
     catalog = catalog_of(spark, folder)
-    entries = listing_entries(responses_of(spark, folder), reused=reused)
+    entries = listing_entries(responses_of(spark, folder), reused=reused, dedupe=dedupe)
     groups = variants.variant_groups(entries, catalog.product, catalog.product_category)
     return catalog, entries, groups
 
 
 def keep_first(spark: SparkSession, folder: str) -> DataFrame:
     """First entry of each offer over all listing entries, by arrival and position."""
-    entries = listing_entries(responses_of(spark, folder), drop_repeats=False)
+    entries = listing_entries(responses_of(spark, folder), drop_repeats=False, dedupe=False)
     rows = entries.filter(F.col("offer_id").isNotNull()).select(
         F.col("offer_id").alias("id"), "seq", "pos", F.col("price").alias("site_price"))
     return merge.keep_first(rows, ["id"], ["seq", "pos"]).select(
@@ -45,14 +47,14 @@ def keep_first(spark: SparkSession, folder: str) -> DataFrame:
 def match_stored_product(spark: SparkSession, folder: str) -> DataFrame:
     """For each listing variant key, the stored product it must join (or null)."""
     catalog = catalog_of(spark, folder)
-    entries = listing_entries(responses_of(spark, folder))
+    entries = listing_entries(responses_of(spark, folder), dedupe=False)
     return variants.match_stored_product(entries, catalog.product, catalog.product_category)
 
 
 def group_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Every listed offer with its product id and whether it founded that product."""
     catalog = catalog_of(spark, folder)
-    entries = listing_entries(responses_of(spark, folder), reused=True)
+    entries = listing_entries(responses_of(spark, folder), reused=True, dedupe=False)
     return variants.group_variants(entries, catalog.product, catalog.product_category)
 
 
@@ -64,7 +66,7 @@ def listing_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def listing_offers(spark: SparkSession, folder: str) -> DataFrame:
     """Each listing entry as an offer of its variant group's product."""
-    _, entries, groups = _grouped(spark, folder, reused=True)
+    _, entries, groups = _grouped(spark, folder, reused=True, dedupe=True)
     assigned = variants.assign_products(entries, groups)
     return assigned.select("seq", F.col("offer_id").alias("id"), "product_id", "item_code",
                            F.col("price").alias("site_price"),
@@ -78,20 +80,10 @@ def listing_images(spark: SparkSession, folder: str) -> DataFrame:
     return market.founder_images(variants.founders(groups))
 
 
-def founder_category_links(spark: SparkSession, founders: DataFrame,
-                           category: DataFrame) -> DataFrame:
-    """``(product_id, category_id)``: the listing category and each of its ancestors."""
-    closure = category_ancestors(spark, category)
-    own = founders.select(F.col("offer_id").alias("product_id"), "category_id")
-    up = (own.join(closure.filter(F.col("depth") > 0), "category_id")
-          .select("product_id", F.col("ancestor_id").alias("category_id")))
-    return own.unionByName(up).filter(F.col("category_id").isNotNull()).distinct()
-
-
 def ancestor_links(spark: SparkSession, folder: str) -> DataFrame:
     """Links of each new product to its listing's category and all that category's ancestors."""
     catalog, _, groups = _grouped(spark, folder)
-    return founder_category_links(spark, variants.founders(groups), catalog.category)
+    return variants.founder_category_links(variants.founders(groups), catalog.category)
 
 
 def _tags_and_pairs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -154,7 +146,7 @@ def variant_group_sizes(spark: SparkSession, folder: str) -> DataFrame:
     executor.
     """
     catalog = catalog_of(spark, folder)
-    entries = listing_entries(responses_of(spark, folder), reused=True)
+    entries = listing_entries(responses_of(spark, folder), reused=True, dedupe=False)
     assigned = variants.assign_products(entries, variants.variant_groups(
         entries, catalog.product, catalog.product_category))
     latest = F.max_by(F.struct("product_id", "shop_code", "catch_copy"), F.struct("seq", "pos"))
@@ -165,3 +157,33 @@ def variant_group_sizes(spark: SparkSession, folder: str) -> DataFrame:
             .agg(F.count("*").alias("offers"), F.min("shop_code").alias("shop_code"),
                  F.min("catch_copy").alias("catch_copy"))
             .orderBy(F.desc("offers"), "category_id", "product_id"))
+
+
+def category_leaf_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per target marketplace category, the listing pages planned and landed and the products found.
+
+    Shows which parts of the tree ingestion has not reached. All pages that the shop has are
+    planned, without a cap; a page that was fetched twice counts once.
+    """
+    catalog = catalog_of(spark, folder)
+    targets = (target_categories(spark, catalog.category).filter(F.col("site") == "market")
+               .select("category_id"))
+    pages = usable(responses_of(spark, folder), "listing", LISTING_KEYS, dedupe=False).select(
+        F.col("meta").getItem("category_id").alias("category_id"), "seq",
+        F.col("meta").getItem("page_num").alias("page_num"), F.col("doc.pageCount").alias("count"))
+    planned = pages.filter(F.col("page_num") == "1").groupBy("category_id").agg(
+        F.max_by("count", "seq").alias("count"))
+    page = F.expr("try_cast(page_num as int)")
+    landed = (pages.filter(page.cast("string") == F.col("page_num"))
+              .select("category_id", page.alias("page")).distinct())
+    bound = F.greatest(F.lit(1), F.coalesce("count", F.lit(1)))
+    reached = (targets.join(planned, "category_id", "left")
+               .select("category_id", bound.cast("int").alias("pages_planned"))
+               .join(landed, "category_id", "left").groupBy("category_id", "pages_planned")
+               .agg(F.count_if(F.col("page").between(1, F.col("pages_planned"))).cast("int")
+                    .alias("pages_landed")))
+    entries = listing_entries(responses_of(spark, folder), reused=True, dedupe=False)
+    groups = variants.variant_groups(entries, catalog.product, catalog.product_category)
+    products = variants.assign_products(entries, groups).groupBy("category_id").agg(
+        F.count_distinct("product_id").alias("products"))
+    return reached.join(products, "category_id", "left").fillna(0, ["products"])

@@ -14,8 +14,10 @@ from shelfwise.session import cut_lineage, new_run_dir
 from shelfwise.sources.landed import decode_responses, usable
 
 
-def _listing_rows(responses: DataFrame, required=("Items",), drop_repeats=True) -> DataFrame:
-    return market.listing_entries(usable(responses, "listing", required), drop_repeats)
+def _listing_rows(responses: DataFrame, required=("Items",), drop_repeats=True,
+                  dedupe=False) -> DataFrame:
+    return market.listing_entries(usable(responses, "listing", required, dedupe=dedupe),
+                                  drop_repeats)
 
 
 def append_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,7 +28,7 @@ def append_rows(spark: SparkSession, folder: str) -> DataFrame:
     """
     responses = responses_of(spark, folder)
     catalog = catalog_of(spark, folder)
-    pairs = market.entry_tag_pairs(_listing_rows(responses, drop_repeats=False))
+    pairs = market.entry_tag_pairs(_listing_rows(responses, drop_repeats=False, dedupe=True))
     new = (pairs.join(catalog.tag.select(F.col("id").alias("tag_id")), "tag_id", "left_anti")
            .select("productinventory_id", "tag_id", F.col("fetched_at").alias("first_seen")))
     store = open_store(spark, new_run_dir(spark, "append_rows"), folder)
@@ -35,8 +37,11 @@ def append_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def update_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Update stored offers from listing entries; unmatched entries are ignored."""
-    rows = _listing_rows(responses_of(spark, folder)).select(
+    """Update stored offers from listing entries; unmatched entries are ignored.
+
+    An entry that its page repeats can still supply a value that the first one lacks.
+    """
+    rows = _listing_rows(responses_of(spark, folder), drop_repeats=False).select(
         F.col("offer_id").alias("id"), "seq", "pos", F.col("price").alias("site_price"),
         F.col("item_url").alias("product_url"), F.col("item_name").alias("name"))
     latest = merge.latest_values(rows.filter(F.col("id").isNotNull()), ["id"],

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.functions.keys import namespaced
 from shelfwise.functions.slugs import slug_column
 from shelfwise.operators import apparel, merge
 from shelfwise.plans.inputs import responses_of
@@ -81,6 +82,33 @@ def sku_offers(spark: SparkSession, folder: str) -> DataFrame:
     return merge.keep_last(rows, ["id"], ["seq", -F.col("pos")]).drop("seq", "pos")
 
 
+def offer_stock_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per apparel product, its offers in stock, low on stock and sold out in its latest SKU document.
+
+    Tells which products to fetch again first. A product whose latest document has no countable
+    entry is listed with zeros.
+    """
+    responses = responses_of(spark, folder)
+    context = apparel.detail_context(details_of(responses))
+    skus = usable(responses, "sku", ("result.l2s", "result.stocks", "result.prices"))
+    owners = context.select(F.col("seq").alias("detail_seq"),
+                            namespaced(apparel.SITE, F.col("item_code")).alias("product_id"))
+    latest = cut_lineage(
+        skus.select("seq", F.col("meta").getItem("detail_seq").cast("bigint").alias("detail_seq"))
+        .join(owners, "detail_seq").groupBy("product_id").agg(F.max("seq").alias("seq")))
+    entries = apparel.sku_entries(skus.join(latest.select("seq"), "seq", "left_semi"), context)
+    offers = merge.keep_first(apparel.slugged_entries(entries), ["product_id", "id"], ["pos"])
+
+    def with_status(status: str) -> Column:
+        return F.count_if(F.col("status_code") == status)
+
+    counts = offers.groupBy("product_id").agg(
+        F.count("*").alias("offers"), with_status("In stock").alias("in_stock"),
+        with_status("Low stock").alias("low_stock"), with_status("Sold out").alias("sold_out"))
+    return (latest.select("product_id").join(counts, "product_id", "left")
+            .fillna(0, ["offers", "in_stock", "low_stock", "sold_out"]))
+
+
 def option_tags(spark: SparkSession, folder: str) -> DataFrame:
     """The size and colour groups plus one tag per distinct colour or size slug."""
     slugged = slugged_skus(responses_of(spark, folder))

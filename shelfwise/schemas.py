@@ -65,10 +65,14 @@ DETAIL_STATE = TableSpec(
     "seq bigint, item_code string, colors array<struct<displayCode:string,name:string>>, "
     "sizes array<struct<displayCode:string,name:string>>, chip map<string,string>",
     ("seq",), "append")
+# The product that each variant key was given by a stream, so that later batches decide alike.
+VARIANT_STATE = TableSpec(
+    "variant_state", "category_id string, shop_code string, catch_copy string, stored_id string",
+    ("category_id", "shop_code", "catch_copy"), "append")
 
 CATALOG_TABLES = (CATEGORY, TAG, PRODUCT, PRODUCT_CATEGORY, PRODUCT_IMAGE, OFFER, OFFER_TAG,
                   PENDING_TAG_LINK)
-SPECS = {spec.name: spec for spec in CATALOG_TABLES + (DETAIL_STATE,)}
+SPECS = {spec.name: spec for spec in CATALOG_TABLES + (DETAIL_STATE, VARIANT_STATE)}
 
 _TAG_GROUPS = ("array<struct<tagGroupId:string, tagGroupName:string, "
                "tags:array<struct<tagId:string, tagName:string>>>>")
@@ -122,4 +126,3 @@ REQUIRED_KEYS = {
 }
 
 APPAREL_SHOP_URL = "https://apparel.example"
-APPAREL_PRODUCT_URL = "https://apparel.example/products/{item_code}/"

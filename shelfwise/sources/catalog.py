@@ -8,6 +8,7 @@ tables are not copied: the manifest points at the folder of the version that las
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -123,36 +124,32 @@ class CatalogStore:
         self.root = root.rstrip("/")
         self.base = base
 
-    def _manifests(self) -> list[dict]:
+    def _manifests(self) -> DataFrame:
         try:
-            rows = (self.spark.read.schema(self.MANIFEST_DDL)
-                    .json(f"{self.root}/_manifests/*").collect())
+            return self.spark.read.schema(self.MANIFEST_DDL).json(f"{self.root}/_manifests/*")
         except AnalysisException:
-            return []
-        return sorted(({"version": r["version"], "tables": dict(r["tables"] or {}),
-                        "meta": dict(r["meta"] or {})} for r in rows),
-                      key=lambda m: m["version"])
+            return self.spark.createDataFrame([], self.MANIFEST_DDL)
 
     def versions(self) -> list[int]:
-        return [m["version"] for m in self._manifests()]
+        return sorted(row["version"] for row in self._manifests().select("version").collect())
 
-    def _catalog(self, manifest: dict) -> Catalog:
-        return Catalog(self.spark, manifest["tables"], manifest["version"], manifest["meta"])
+    def _newest(self, manifests: DataFrame) -> Catalog | None:
+        """The newest of these versions; only its manifest is brought to the driver."""
+        row = manifests.orderBy(F.desc("version")).first()
+        return row and Catalog(self.spark, dict(row["tables"] or {}), row["version"],
+                               dict(row["meta"] or {}))
 
     def latest(self) -> Catalog:
-        done = self._manifests()
-        if done:
-            return self._catalog(done[-1])
+        newest = self._newest(self._manifests())
+        if newest:
+            return newest
         if self.base is None:
             return Catalog(self.spark, {}, 0)
         return Catalog(self.spark, dict(self.base.paths), 0, dict(self.base.meta))
 
     def find(self, key: str, value: str) -> Catalog | None:
         """The latest complete version whose manifest meta has ``key == value``."""
-        for manifest in reversed(self._manifests()):
-            if manifest["meta"].get(key) == value:
-                return self._catalog(manifest)
-        return None
+        return self._newest(self._manifests().where(F.col("meta")[key] == value))
 
     def commit(self, changed: Mapping[str, DataFrame], meta: Mapping[str, str] | None = None,
                extra: Mapping[str, DataFrame] | None = None,
@@ -163,11 +160,13 @@ class CatalogStore:
         is added to the table's folders, so existing files are never rewritten. ``extra`` tables
         (for example quarantined responses) are written inside the version folder and listed in
         the manifest, but are not catalog tables. The manifest is written last: a version that
-        failed half way has no manifest and is never read.
+        failed half way has no manifest and is never read. Each attempt writes to a folder of its
+        own, and a version that another writer has published meanwhile is refused. What streams note
+        in ``meta`` (keys that start with ``stream.``) is carried on to every later version.
         """
         current = self.latest()
         version = current.version + 1
-        folder = f"{self.root}/v{version:08d}"
+        folder = f"{self.root}/v{version:08d}-{uuid.uuid4().hex[:8]}"
         tables = dict(current.paths)
         writes = []
         for name, df in {**changed, **(extra or {})}.items():
@@ -182,7 +181,9 @@ class CatalogStore:
         if writes:
             with ThreadPoolExecutor(max_workers=min(WRITE_THREADS, len(writes))) as pool:
                 list(pool.map(lambda w: w[0].write.mode("overwrite").parquet(w[1]), writes))
-        meta = {k: str(v) for k, v in (meta or {}).items()}
+        meta = ({k: v for k, v in current.meta.items() if k.startswith("stream.")}
+                | {k: str(v) for k, v in (meta or {}).items()})
         manifest = self.spark.createDataFrame([(version, tables, meta)], self.MANIFEST_DDL)
-        manifest.coalesce(1).write.mode("overwrite").json(f"{self.root}/_manifests/v{version:08d}")
+        manifest.coalesce(1).write.mode("errorifexists").json(
+            f"{self.root}/_manifests/v{version:08d}")
         return Catalog(self.spark, tables, version, meta)

@@ -30,14 +30,15 @@ def read_responses(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_responses(responses: DataFrame, path: str, mode: str = "append",
-                    spread: int = 64) -> None:
+                    rows_per_task: int = 100_000) -> None:
     """Land responses partitioned by ``site`` and ``kind``.
 
     Every job reads one or two kinds, so with this layout a scan lists and reads only those
     folders. Rows are clustered by ``(site, kind)`` before the write so each task writes few
-    files, and each kind is spread over ``spread`` tasks by ``seq``, so a kind holding most of
-    the feed is still written in parallel.
+    files. Each kind is spread over tasks by ``seq``, as many as it takes for about
+    ``rows_per_task`` rows each, so the write grows with the feed even if one kind is most of it.
     """
+    spread = responses.count() // rows_per_task + 1
     columns = StructType.fromDDL(RESPONSES_DDL).fieldNames()
     (responses.select(*columns)
      .repartition("site", "kind", F.col("seq") % spread)
@@ -84,9 +85,13 @@ def decode_responses(responses: DataFrame, kind: str, required: Sequence[str] |
 
 
 def usable(responses: DataFrame, kind: str, required: Sequence[str] | None = None,
-           site: str | None = None) -> DataFrame:
-    """Usable, de-duplicated responses of one kind."""
-    return (decode_responses(responses, kind, required, site)
+           site: str | None = None, dedupe: bool = True) -> DataFrame:
+    """Usable responses of one kind, each once.
+
+    With ``dedupe=False`` re-delivered copies stay. Callers that take the first, last or distinct
+    rows anyway save a shuffle of the parsed payloads that way.
+    """
+    return (decode_responses(responses, kind, required, site, dedupe)
             .filter(F.col("reason").isNull()).drop("reason", "is_object"))
 
 

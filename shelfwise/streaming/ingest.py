@@ -2,9 +2,10 @@
 
 State lives in tables of the catalog store, not in memory: the catalog itself, the pending
 offer-tag links, and the apparel details still waiting for their SKU response. Each micro-batch
-is applied to the latest complete version and written as one new version named by its batch id,
-so a replayed batch (after a restart) is recognised and skipped, and a stopped query resumes
-from its checkpoint without losing or repeating a batch.
+is applied to the latest complete version and written as one new version that notes the stream's
+batch id, so a replayed batch (after a restart) is recognised and skipped, and a stopped query
+resumes from its checkpoint without losing or repeating a batch. Streams are told apart by their
+checkpoint folder.
 
 Responses must arrive in ``seq`` order. A response whose ``seq`` is not above the highest one
 already applied (a late copy, or an out-of-order delivery) changes nothing and is quarantined.
@@ -18,50 +19,62 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfwise.operators import market, merge
+from shelfwise.operators import market, merge, variants
 from shelfwise.plans import jobs
 from shelfwise.session import cut_lineage, lineage_scope
 from shelfwise.sources.catalog import CatalogStore
 from shelfwise.sources.landed import usable
 from shelfwise.streaming.landing import landed_stream
 
-BATCH_KEY = "batch_id"
-MAX_SEQ_KEY = "max_seq"
 
+def _marks(stream: str) -> tuple[str, str]:
+    """Where a stream notes its last batch and highest ``seq``; the store carries both along."""
+    return f"stream.{stream}.batch_id", f"stream.{stream}.max_seq"
 
-def _batch_bounds(store: CatalogStore, batch: DataFrame, batch_id: int):
+
+def _batch_bounds(store: CatalogStore, batch: DataFrame, batch_id: int, stream: str):
     """Skip replays; split the batch into new rows and rows at or below the applied ``seq``."""
-    if store.find(BATCH_KEY, str(batch_id)) is not None:
-        return None
     catalog = store.latest()
-    applied = int(catalog.meta.get(MAX_SEQ_KEY, "-1"))
+    last_batch, last_seq = _marks(stream)
+    if batch_id <= int(catalog.meta.get(last_batch, "-1")):
+        return None
+    applied = int(catalog.meta.get(last_seq, "-1"))
     fresh = batch.filter(F.col("seq") > applied)
     late = batch.filter(F.col("seq") <= applied).select(
         "seq", "site", "kind", F.lit("out_of_order").alias("reason"))
     top = fresh.agg(F.max("seq")).first()[0]
-    return catalog, fresh, late, max(applied, top if top is not None else -1)
+    return catalog, fresh, late, {last_batch: str(batch_id),
+                                  last_seq: str(max(applied, top if top is not None else -1))}
 
 
-def apply_catalog_batch(store: CatalogStore, batch: DataFrame, batch_id: int) -> None:
+def apply_catalog_batch(store: CatalogStore, batch: DataFrame, batch_id: int,
+                        stream: str = "ingest") -> None:
     """Apply one micro-batch of responses with every ingestion job, as one version.
 
+    ``stream`` names the stream that the batch belongs to, as several may feed one store.
     Lineage tables written while the batch is applied are removed once it is committed.
     """
     with lineage_scope(store.spark):
-        _apply_catalog_batch(store, batch, batch_id)
+        _apply_catalog_batch(store, batch, batch_id, stream)
 
 
-def _apply_catalog_batch(store: CatalogStore, batch: DataFrame, batch_id: int) -> None:
-    bounds = _batch_bounds(store, batch, batch_id)
+def _apply_catalog_batch(store: CatalogStore, batch: DataFrame, batch_id: int,
+                         stream: str) -> None:
+    bounds = _batch_bounds(store, batch, batch_id, stream)
     if bounds is None:
         return
-    catalog, fresh, late, max_seq = bounds
+    catalog, fresh, late, marks = bounds
     fresh = fresh.persist()
     changed: dict[str, DataFrame] = {}
     appended: dict[str, DataFrame] = {}
     extra: dict[str, DataFrame] = {"quarantine_out_of_order": late}
     state = catalog.paths.get("apparel_detail_state")
     details_state = catalog.table("apparel_detail_state") if state else None
+    # Variant keys keep the product that they were first given, however the feed is cut into
+    # batches. The first batch starts from the products stored before the stream.
+    first = "variant_state" not in catalog.paths
+    decided = cut_lineage(variants.stored_variant_index(catalog.product, catalog.product_category)
+                          ) if first else catalog.table("variant_state")
     steps = ("market_category_tree", "apparel_category_tree", "market_listing_ingest",
              "apparel_product_ingest", "tag_backfill")
     for name in steps:
@@ -69,6 +82,11 @@ def _apply_catalog_batch(store: CatalogStore, batch: DataFrame, batch_id: int) -
             result = jobs.compute_apparel_product_ingest(fresh, catalog, details_state)
             seen = result.extra.pop("details_seen")
             appended["apparel_detail_state"] = seen
+        elif name == "market_listing_ingest":
+            result = jobs.compute_market_listing_ingest(fresh, catalog, decided)
+            new = result.extra.pop("variants_seen").join(
+                decided, ["category_id", "shop_code", "catch_copy"], "left_anti")
+            appended["variant_state"] = decided.unionByName(new) if first else new
         else:
             result = jobs.JOBS[name](fresh, catalog)
         # Cut the lineage after every step but the last: the next step starts from tables in the
@@ -76,6 +94,7 @@ def _apply_catalog_batch(store: CatalogStore, batch: DataFrame, batch_id: int) -
         # tables are written once, by the commit.
         if name != steps[-1]:
             result.changed = {t: cut_lineage(df) for t, df in result.changed.items()}
+            result.appended = {t: cut_lineage(df) for t, df in result.appended.items()}
         catalog = result.apply_to(catalog)
         changed.update(result.changed)
         for table, rows in result.appended.items():
@@ -86,17 +105,17 @@ def _apply_catalog_batch(store: CatalogStore, batch: DataFrame, batch_id: int) -
     for table in list(appended):
         if table in changed:
             appended.pop(table)
-    store.commit(changed, meta={BATCH_KEY: str(batch_id), MAX_SEQ_KEY: str(max_seq)},
-                 extra=extra, appended=appended)
+    store.commit(changed, meta=marks, extra=extra, appended=appended)
     fresh.unpersist()
 
 
-def apply_pending_batch(store: CatalogStore, batch: DataFrame, batch_id: int) -> None:
+def apply_pending_batch(store: CatalogStore, batch: DataFrame, batch_id: int,
+                        stream: str = "pending_tags") -> None:
     """Track links waiting for unknown tags: add new ones, release those whose tag arrived."""
-    bounds = _batch_bounds(store, batch, batch_id)
+    bounds = _batch_bounds(store, batch, batch_id, stream)
     if bounds is None:
         return
-    catalog, fresh, _, max_seq = bounds
+    catalog, fresh, late, marks = bounds
     listings = usable(fresh, "listing", ("Items",))
     tag_rows = (market.tag_rows(listings, "TagInformation")
                 .unionByName(market.tag_rows(usable(fresh, "tag"), "tagGroups")))
@@ -108,12 +127,10 @@ def apply_pending_batch(store: CatalogStore, batch: DataFrame, batch_id: int) ->
     known = tag.select(F.col("id").alias("tag_id"))
     released = candidates.join(known, "tag_id", "left_semi").select("productinventory_id",
                                                                     "tag_id")
-    offer_tag = catalog.offer_tag.unionByName(
-        released.join(catalog.offer_tag, ["productinventory_id", "tag_id"], "left_anti"))
+    new_tags = released.join(catalog.offer_tag, ["productinventory_id", "tag_id"], "left_anti")
     pending = candidates.join(known, "tag_id", "left_anti")
-    store.commit({"catalog_tag": tag, "catalog_offer_tag": offer_tag,
-                  "pending_tag_links": pending},
-                 meta={BATCH_KEY: str(batch_id), MAX_SEQ_KEY: str(max_seq)})
+    store.commit({"catalog_tag": tag, "pending_tag_links": pending}, meta=marks,
+                 extra={"quarantine_out_of_order": late}, appended={"catalog_offer_tag": new_tags})
 
 
 def start_batches(spark: SparkSession, landing: str, checkpoint: str,
@@ -132,7 +149,7 @@ def start_incremental_ingest(spark: SparkSession, landing: str, store: CatalogSt
                              max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start applying landed responses to the catalog in ``store``."""
     return start_batches(spark, landing, checkpoint,
-                         lambda df, i: apply_catalog_batch(store, df, i), available_now,
+                         lambda df, i: apply_catalog_batch(store, df, i, checkpoint), available_now,
                          max_files_per_trigger)
 
 
@@ -141,5 +158,5 @@ def start_pending_tag_release(spark: SparkSession, landing: str, store: CatalogS
                               max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start tracking pending offer-tag links as listings and tag documents land."""
     return start_batches(spark, landing, checkpoint,
-                         lambda df, i: apply_pending_batch(store, df, i), available_now,
+                         lambda df, i: apply_pending_batch(store, df, i, checkpoint), available_now,
                          max_files_per_trigger)

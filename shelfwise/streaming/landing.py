@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwise.schemas import RESPONSES_DDL
 
@@ -24,10 +25,17 @@ def landed_stream(spark: SparkSession, path: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed responses as a stream, read with the declared envelope schema.
 
-    Files are found in nested folders too (landing zones are often split by date or fetcher);
-    site and kind are columns of the data, so no partition columns are inferred from paths.
+    Files are found in nested folders too (landing zones are often split by date or fetcher). In
+    the layout of :func:`shelfwise.sources.landed.write_responses`, ``site`` and ``kind`` are folder
+    names and not in the files, so they are taken from the path where a row lacks them.
     """
     reader = spark.readStream.schema(RESPONSES_DDL).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(stream_source_path(path))
+    rows = reader.parquet(stream_source_path(path))
+
+    def named(column: str) -> Column:
+        in_path = F.regexp_extract(F.col("_metadata.file_path"), f"/{column}=([^/]+)/", 1)
+        return F.coalesce(column, in_path).alias(column)
+
+    return rows.select(*[named(c) if c in ("site", "kind") else c for c in rows.columns])

@@ -7,17 +7,32 @@ independently of the Spark plans.
 from __future__ import annotations
 
 import json
+import unicodedata
 from collections import defaultdict
 
 import pytest
 
-from shelfwise.functions.slugs import slugify_text
 from shelfwise.plans import products
 
 DETAIL_KEYS = ("name", "rating", "images", "breadcrumbs", "colors", "sizes")
 SKU_KEYS = ("l2s", "stocks", "prices")
 
 
+def expected_slug(label):
+    """The slug rule, one character at a time."""
+    slug = ""
+    for char in unicodedata.normalize("NFKD", label):
+        if char == "-" or char in " \t\n\v\f\r":
+            slug += "" if slug.endswith("-") else "-"
+        elif char.isascii() and (char.isalnum() or char == "_"):
+            slug += char.lower()
+    while slug[:1] in ("-", "_") and slug:
+        slug = slug[1:]
+    while slug[-1:] in ("-", "_") and slug:
+        slug = slug[:-1]
+    return slug
+
+
 def _load(spark, folder):
     rows = spark.read.parquet(f"{folder}/responses.parquet").collect()
     seen = {}
@@ -84,7 +99,7 @@ def brute_force_skus(rows, rejects=None):
 
 
 def offer_id(e):
-    return f"apparel_{e['item_code']}-{slugify_text(e['colour'])}-{slugify_text(e['size'])}"
+    return f"apparel_{e['item_code']}-{expected_slug(e['colour'])}-{expected_slug(e['size'])}"
 
 
 @pytest.fixture(scope="module")
@@ -121,8 +136,8 @@ def test_option_links(spark, sku_data):
     folder, (_, entries) = sku_data
     expected = set()
     for e in entries:
-        expected.add((offer_id(e), "apparel_" + slugify_text(e["size"])))
-        expected.add((offer_id(e), "apparel_" + slugify_text(e["colour"])))
+        expected.add((offer_id(e), "apparel_" + expected_slug(e["size"])))
+        expected.add((offer_id(e), "apparel_" + expected_slug(e["colour"])))
     got = {tuple(r) for r in products.option_links(spark, folder).collect()}
     assert got == expected
 
@@ -132,7 +147,7 @@ def test_option_tags(spark, sku_data):
     first = {}
     for e in sorted(entries, key=lambda x: (x["seq"], x["pos"])):
         for label, group in ((e["colour"], "apparel_c1olors"), (e["size"], "apparel_s1izes")):
-            first.setdefault("apparel_" + slugify_text(label), (label, group))
+            first.setdefault("apparel_" + expected_slug(label), (label, group))
     expected = {("apparel_s1izes", "Sizes", None), ("apparel_c1olors", "Colors", None)}
     expected |= {(k, v[0], v[1]) for k, v in first.items()}
     got = {tuple(r) for r in products.option_tags(spark, folder).collect()}
@@ -153,7 +168,7 @@ def test_slug_dimension(spark, sku_data):
     folder, (details, _) = sku_data
     labels = {x.get("name") for _, det in details.values()
               for x in list(det["colors"]) + list(det["sizes"]) if x.get("name") is not None}
-    slugs = {label: slugify_text(label) for label in labels}
+    slugs = {label: expected_slug(label) for label in labels}
     counts = defaultdict(int)
     for s in slugs.values():
         counts[s] += 1

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.functions.keys import native_id, site_of
-from shelfwise.functions.slugs import slug_column, slugify_text
+from shelfwise.functions.slugs import slug_column
 from shelfwise.operators import freshness, hierarchy, market, merge, variants, worklists
 from shelfwise.schemas import CATEGORY, PRODUCT, RESPONSES_DDL
 from shelfwise.sources.landed import decode_responses, response_status, usable
@@ -253,16 +253,7 @@ SLUGS = [(" _Navy -- Blue_ ", "navy-blue"), ("ＸＬ", "xl"), ("黒", ""), ("M/L
          ("DARK GRAY", "dark-gray"), ("a\tb", "a-b"), ("__x__", "x")]
 
 
-@pytest.mark.parametrize("label,slug", SLUGS)
-def test_slug_rule(label, slug):
-    assert slugify_text(label) == slug
-
-
-def test_slug_column_matches_rule_on_both_paths(spark):
-    labels = spark.createDataFrame([(label,) for label, _ in SLUGS], "label string")
+def test_slug_column(spark):
+    labels = spark.createDataFrame([(label,) for label, _ in SLUGS] + [(None,)], "label string")
     got = {r["label"]: r["slug"] for r in slug_column(labels).collect()}
-    assert got == dict(SLUGS)
-    kept = {r["label"]: r["slug"] for r in
-            slug_column(spark.createDataFrame([("黒",)], "label string"),
-                        allow_unicode=True).collect()}
-    assert kept == {"黒": "黒"}
+    assert got == {**dict(SLUGS), None: None}
