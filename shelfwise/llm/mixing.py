@@ -176,7 +176,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, total_share
 def take_mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, total_share: float = TOTAL_SHARE,
              most_copies: int = MOST_COPIES, seed: int = 1) -> DataFrame:
     """The rows of ``docs`` as often as the mix takes them, with the columns of ``docs``."""
-    copies = (mix_sources(docs, weights, total_share, most_copies, seed)
-              .where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("_copies")))
-    times = F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))
-    return docs.join(copies, "doc_id").select(*[docs[name] for name in docs.columns], times.alias("_time")).drop("_time")
+    taken = (mix_sources(docs, weights, total_share, most_copies, seed)
+             .groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
+             .select("doc_id", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))))
+    return docs.join(taken.select("doc_id"), "doc_id").select(*docs.columns)
