@@ -10,6 +10,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Iterator
 from functools import cached_property, partial
+from operator import eq
 
 import numpy as np
 import pandas as pd
@@ -106,7 +107,12 @@ def many_symbols(text: Text) -> bool:
 
 
 def repeats_lines(text: Text) -> bool:
-    return 100 * text.n_dup_lines > 30 * len(text.lines)
+    return 2 * text.n_dup_lines > len(text.lines)
+
+
+def stutters(text: Text) -> bool:
+    """Over three in ten words only repeat the word before them."""
+    return 10 * sum(map(eq, text.words, text.words[1:])) > 3 * text.n_words
 
 
 def odd_word_length(text: Text) -> bool:
@@ -118,7 +124,8 @@ def mostly_capitals(text: Text) -> bool:
 
 
 BASE_RULES = (too_short, repeats_passages)
-DEFAULT_RULES = (*BASE_RULES, many_symbols, repeats_lines, odd_word_length, mostly_capitals)
+DEFAULT_RULES = (*BASE_RULES, many_symbols, repeats_lines, stutters, odd_word_length,
+                 mostly_capitals)
 
 Rule = Callable[[Text], bool]
 
