@@ -139,8 +139,8 @@ def _last_name(labels: Column, code: Column) -> Column:
 def sku_entries(skus: DataFrame, context: DataFrame) -> DataFrame:
     """Every ``l2s`` entry of usable SKU responses tied to a usable detail, checked.
 
-    Columns: ``seq, pos, detail_seq, item_code, product_id, l2_id, colour_code, size_code,
-    colour, size, price, quantity, status_code, chip_image, reason``; ``reason`` is null for an
+    Columns: ``seq, fetched_at, pos, detail_seq, item_code, product_id, l2_id, colour_code,
+    size_code, colour, size, price, quantity, status_code, chip_image, reason``; ``reason`` is null for an
     entry that counts, else ``missing_stock``, ``missing_price``, ``missing_colour`` or
     ``missing_size``.
     """
@@ -160,9 +160,9 @@ def sku_entries(skus: DataFrame, context: DataFrame) -> DataFrame:
 
     # Stocks and prices are looked up inside the response: exploded entries carry only their own.
     entries = skus.select(
-        "seq", F.col("meta").getItem("detail_seq").cast("bigint").alias("detail_seq"),
+        "seq", "fetched_at", F.col("meta").getItem("detail_seq").cast("bigint").alias("detail_seq"),
         F.posexplode(F.transform("doc.result.l2s", checked)).alias("pos", "l")).select(
-        "seq", "detail_seq", "pos", "l.*")
+        "seq", "fetched_at", "detail_seq", "pos", "l.*")
     colour = _last_name(F.col("colors"), F.col("colour_code"))
     size = _last_name(F.col("sizes"), F.col("size_code"))
     chip = F.try_element_at(F.col("chip"), F.col("colour_code"))
@@ -171,7 +171,7 @@ def sku_entries(skus: DataFrame, context: DataFrame) -> DataFrame:
               .when(colour.isNull(), F.lit("missing_colour"))
               .when(size.isNull(), F.lit("missing_size")))
     return entries.join(context.withColumnRenamed("seq", "detail_seq"), "detail_seq").select(
-        "seq", "pos", "detail_seq", "item_code",
+        "seq", "fetched_at", "pos", "detail_seq", "item_code",
         namespaced(SITE, F.col("item_code")).alias("product_id"), "l2_id", "colour_code",
         "size_code", colour.alias("colour"), size.alias("size"), "price", "quantity", "status_code",
         F.when(chip.isNull() | (chip == ""), F.lit("")).otherwise(chip).alias("chip_image"),

@@ -36,6 +36,8 @@ def _norm(value):
         return decimal.Decimal(value).quantize(decimal.Decimal("0.01"))
     if isinstance(value, dt.datetime):
         return value.replace(tzinfo=None)
+    if isinstance(value, dict):
+        value = tuple(value.values())
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     return value

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from shelfwise.plans import catalog, listings, maintenance, products, runs
+from shelfwise.plans import catalog, listings, maintenance, products, runs, storefront
 from tests.oracle import diff, normalise, reference_sql, run_duckdb
 
 PLANS = {
@@ -48,6 +48,8 @@ PLANS = {
     "tag_backfill_job": runs.tag_backfill_job,
     "delist_products_job": runs.delist_products_job,
     "market_stale_sweep_job": runs.market_stale_sweep_job,
+    "catalog_search_export_job": storefront.catalog_search_export_job,
+    "category_tag_facets": storefront.category_tag_facets,
     "market_listing_ingest_job": runs.market_listing_ingest_job,
 }
 
