@@ -14,11 +14,11 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.llm.texts import map_texts
+from shelfwise.llm.texts import map_texts, number_rows
 from shelfwise.session import cut_lineage
 
 WEIGHTS = (5, 2, 1)
@@ -33,9 +33,9 @@ def _count_words() -> Callable[[bytes | None], tuple[int]]:
     return lambda data: (len(data.split()) if data else 0,)
 
 
-def document_sizes(docs: DataFrame) -> DataFrame:
+def document_sizes(docs: DataFrame, keep: tuple[str, ...] = ("doc_id", "source")) -> DataFrame:
     """``doc_id, source, size``: words, cut at spaces and the ASCII controls 9 to 13; null: 0."""
-    return map_texts(docs, _count_words, "size long", binary=True, keep=("doc_id", "source"))
+    return map_texts(docs, _count_words, "size long", binary=True, keep=keep)
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS,
@@ -100,29 +100,37 @@ def _settled(chances: np.ndarray) -> np.ndarray:
     return (chances <= _EPSILON) | (chances >= 1 - _EPSILON)
 
 
-def _decide(seed: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    def decide(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["order", "size"], ignore_index=True)
-        dice = np.random.default_rng([seed, len(rows), int(rows["order"].iloc[0]) & 0xFFFFFFFF])
-        chances = balance(rows["chance"].to_numpy(), rows["size"].to_numpy(float), dice)
-        return rows.assign(chance=np.where(_settled(chances), np.round(chances), chances))
+def _in_order(rows: pa.Table) -> pa.Table:
+    return rows.sort_by([("order", "ascending"), ("size", "ascending")])
+
+
+def _with_chances(rows: pa.Table, chances: np.ndarray) -> pa.Table:
+    return rows.set_column(rows.column_names.index("chance"), "chance", pa.array(chances))
+
+
+def _decide(seed: int) -> Callable[[pa.Table], pa.Table]:
+    def decide(rows: pa.Table) -> pa.Table:
+        rows = _in_order(rows)
+        dice = np.random.default_rng([seed, len(rows), rows["order"][0].as_py() & 0xFFFFFFFF])
+        chances = balance(rows["chance"].to_numpy(), rows["size"].to_numpy().astype(float), dice)
+        return _with_chances(rows, np.where(_settled(chances), np.round(chances), chances))
     return decide
 
 
-def _land(rows: pd.DataFrame) -> pd.DataFrame:
+def _land(rows: pa.Table) -> pa.Table:
     """Settle the last undecided documents of a source so that its words stay as expected.
 
     They are rounded the way that comes nearest. Then decided documents that could have gone either
     way change sides, one at a time, as long as that brings the words nearer.
     """
-    rows = rows.sort_values(["order", "size"], ignore_index=True)
-    chances, sizes = rows["chance"].to_numpy(float).copy(), rows["size"].to_numpy(float)
+    rows = _in_order(rows)
+    chances, sizes = rows["chance"].to_numpy().copy(), rows["size"].to_numpy().astype(float)
     last = np.flatnonzero(~_settled(chances))
     choices = np.array([[number >> bit & 1 for bit in range(len(last))] for number in range(1 << len(last))])
     errors = (choices - chances[last]) @ sizes[last] if len(last) else np.zeros(1)
     best = int(np.abs(errors).argmin())
     chances[last], error = choices[best], errors[best]
-    free = (rows["rate"] - rows["whole"] > _EPSILON).to_numpy()
+    free = rows["rate"].to_numpy() - rows["whole"].to_numpy() > _EPSILON
     for _ in range(50):
         changed = np.abs(error + np.where(chances > 0.5, -sizes, sizes))
         changed[~free] = np.inf
@@ -131,7 +139,7 @@ def _land(rows: pd.DataFrame) -> pd.DataFrame:
             break
         error += -sizes[at] if chances[at] > 0.5 else sizes[at]
         chances[at] = 1 - chances[at]
-    return rows.assign(chance=chances)
+    return _with_chances(rows, chances)
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, total_share: float = TOTAL_SHARE,
@@ -145,38 +153,50 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, total_share
     leftovers are decided together in turn. Documents without words are taken as often as the
     others; they add nothing to a size.
     """
-    sizes = cut_lineage(document_sizes(docs))
+    return _copies(document_sizes(docs), weights, total_share, most_copies, seed)
+
+
+def _copies(sizes: DataFrame, weights: tuple[int, ...], total_share: float, most_copies: int,
+            seed: int) -> DataFrame:
+    """:func:`mix_sources` for ``doc_id, source, size``; further columns are handed through."""
+    further = sizes.drop("doc_id", "source", "size").columns
+    sizes = cut_lineage(sizes)
     targets = cut_lineage(source_targets(sizes, weights, total_share, most_copies))
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     order = F.xxhash64(F.lit(seed), F.col("doc_id").cast("string"))
     part = F.pmod(order, F.ceil(F.col("documents") / PART_ROWS))
     rows = (sizes.join(targets.withColumnRenamed("source", "_source"),
                        F.col("source").eqNullSafe(F.col("_source")))
-            .select("doc_id", "source", "size", "source_size", "target",
+            .select("doc_id", "source", "size", *further, "source_size", "target",
                     F.floor(rate + _EPSILON).alias("whole"), rate.alias("rate"),
                     order.alias("order"), part.alias("part"))
             .withColumn("chance", F.greatest(F.col("rate") - F.col("whole"), F.lit(0.0))))
     schema = rows.schema
     open_now = (F.col("chance") > 0) & (F.col("chance") < 1)
     parts = (targets.agg(F.max("documents")).first()[0] or 0) / PART_ROWS
-    rows = cut_lineage(rows.groupBy("source", "part").applyInPandas(_decide(seed), schema))
+    rows = cut_lineage(rows.groupBy("source", "part").applyInArrow(_decide(seed), schema))
     # One part of each source stays at hand for the landing.
     spare, decided = rows.where(~open_now & (F.col("part") == 0)), rows.where(~open_now & (F.col("part") > 0))
     while parts > 1:
         parts /= PART_ROWS
         rows = rows.where(open_now).withColumn("part", F.floor(F.col("part") / PART_ROWS))
-        rows = cut_lineage(rows.groupBy("source", "part").applyInPandas(_decide(seed), schema))
+        rows = cut_lineage(rows.groupBy("source", "part").applyInArrow(_decide(seed), schema))
         decided = decided.union(rows.where(~open_now))
-    landed = rows.where(open_now).union(spare).groupBy("source").applyInPandas(_land, schema)
+    landed = rows.where(open_now).union(spare).groupBy("source").applyInArrow(_land, schema)
     return decided.union(landed).select(
-        "doc_id", "source", "size", "source_size", "target",
+        "doc_id", "source", "size", *further, "source_size", "target",
         (F.col("whole") + F.col("chance").cast("long")).alias("copies"))
 
 
 def take_mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, total_share: float = TOTAL_SHARE,
              most_copies: int = MOST_COPIES, seed: int = 1) -> DataFrame:
-    """The rows of ``docs`` as often as the mix takes them, with the columns of ``docs``."""
-    taken = (mix_sources(docs, weights, total_share, most_copies, seed)
-             .groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
-             .select("doc_id", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))))
-    return docs.join(taken.select("doc_id"), "doc_id").select(*docs.columns)
+    """The rows of ``docs`` as often as the mix takes them, with the columns of ``docs``.
+
+    Every row counts for itself, repeated ones and those without an id included.
+    """
+    rows = number_rows(docs)
+    sizes = document_sizes(rows.select("row", "doc.doc_id", "doc.source", "doc.text"),
+                           keep=("doc_id", "source", "row"))
+    taken = _copies(sizes, weights, total_share, most_copies, seed).where("copies > 0").select("row", "copies")
+    return rows.join(taken, "row").select(
+        "doc", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("doc.*")

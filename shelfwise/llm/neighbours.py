@@ -120,9 +120,10 @@ def usable_vectors(embeddings: DataFrame) -> DataFrame:
     """``vec_id, vector``: rows that can be compared, with doubles.
 
     Null and zero vectors and those with null or non-finite numbers take no part; neither do
-    vectors of another length than the table's most frequent one.
+    vectors without an id or of another length than the table's most frequent one.
     """
-    rows = embeddings.select("vec_id", F.col("embedding").cast("array<double>").alias("vector")).where(
+    rows = embeddings.where("vec_id is not null").select(
+        "vec_id", F.col("embedding").cast("array<double>").alias("vector")).where(
         F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         & F.exists("vector", lambda x: x != 0))
     sizes = rows.groupBy(F.size("vector").alias("size")).count()

@@ -14,6 +14,7 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -193,11 +194,11 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     shipped = docs.sparkSession.sparkContext.broadcast(model)
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            features = np.array([describe(data) for data in batch["text"]], float)
-            scores = shipped.value.scores(features.reshape(len(batch), len(FEATURES)))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": scores})
+            features = np.array([describe(data) for data in batch.column(1).to_pylist()], float)
+            scores = shipped.value.scores(features.reshape(batch.num_rows, len(FEATURES)))
+            yield batch.set_column(1, "score", pa.array(scores))
 
-    return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInPandas(
+    return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(
         run, f"doc_id {id_type}, score double")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from shelfwise.llm.components import connected_components
-from shelfwise.llm.texts import map_texts
+from shelfwise.llm.texts import map_texts, number_rows
 from shelfwise.session import cut_lineage
 
 SHINGLE_WORDS = 3
@@ -142,7 +142,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
 
     ``component_id`` is the smallest ``doc_id`` that can be reached over links, the document's own
     included. Equal fingerprints are grouped first, so copies are never compared with each other.
-    Documents without words all have fingerprint 0 and so belong together.
+    Documents without words all have fingerprint 0 and so belong together. A ``doc_id`` may be of
+    any type that can be ordered. Repeated rows each give a row; null ids are never smallest.
     """
     marked = cut_lineage(map_texts(docs, partial(_worker, shingle_words), "fingerprint long", binary=True))
     unique = cut_lineage(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
@@ -156,6 +157,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                      radius: int = RADIUS) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is the smallest of its near-duplicates."""
-    first = near_duplicates(docs, shingle_words, radius).where("doc_id = component_id")
-    return docs.join(first.select("doc_id"), "doc_id", "left_semi")
+    """One row of each group of near-duplicates, with the columns of ``docs``.
+
+    The row with the smallest ``doc_id`` stays, and one of them if it is repeated. Documents without
+    an id come last. An empty table stays empty.
+    """
+    rows = number_rows(docs)
+    place = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), F.col("doc.doc_id").alias("id"), "row")
+    found = near_duplicates(rows.select(place.alias("doc_id"), "doc.text"), shingle_words, radius)
+    first = found.where("doc_id.row = component_id.row").select("doc_id.row")
+    return rows.join(first, "row", "left_semi").select("doc.*")

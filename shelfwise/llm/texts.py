@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.session import cut_lineage
 
 _TYPES = {"long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "boolean": pa.bool_(),
           "string": pa.string(), "binary": pa.binary()}
@@ -47,6 +48,15 @@ def map_texts(docs: DataFrame, worker: Callable[[], Callable], schema: str,
     return docs.select(*keep, text).mapInArrow(run, f"{kept}, {schema}")
 
 
+def number_rows(docs: DataFrame) -> DataFrame:
+    """``row, doc``: a number for each row of ``docs``, and all its columns as one struct.
+
+    Repeated rows and rows without an id can be told apart by it, and no column name clashes. The
+    table is written once, so that the numbers stay if a task is run again.
+    """
+    return cut_lineage(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")))
+
+
 def held_out() -> Column:
     """Whether a document is kept out of training: a fixed third, chosen by a hash of its id."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1

@@ -18,7 +18,7 @@ import struct
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -82,38 +82,41 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
 
     Every document (null text: empty) is its token ids and then the end id 0. The documents are
     range-partitioned by id before they are encoded, so each is encoded once, and shards follow
-    each other in id order. A task that is lost is run again and replaces its own file.
+    each other in id order; rows without an id come first. A task that is lost is run again and
+    replaces its own file.
     """
     definition = ship_tokenizer(docs.sparkSession, tokenizer)
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, start = TaskContext.get().partitionId(), 0
         encode = encoder(definition.value).encode
         doc_ids, parts, waiting = [], [], 0
 
-        def chunk() -> pd.DataFrame:
+        def chunk(kind: pa.DataType) -> pa.RecordBatch:
             ids = np.frombuffer(b"".join(parts), "<u4")
             counts = [len(part) // 4 for part in parts]
-            return pd.DataFrame({"shard": [shard], "start": [start], "n_ids": [len(ids)],
-                                 "doc_ids": [list(doc_ids)], "doc_tokens": [counts],
-                                 "data": [pack_ids(ids)]})
+            return pa.record_batch({
+                "shard": pa.array([shard], pa.int32()), "start": [start], "n_ids": [len(ids)],
+                "doc_ids": pa.array([doc_ids], pa.list_(kind)),
+                "doc_tokens": pa.array([counts], pa.list_(pa.int64())), "data": [pack_ids(ids)]})
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                doc_ids.append(doc_id)
-                parts.append(encode(text) + END_ID)
+            kind = batch.column(0).type
+            for doc_id, text in zip(*batch.columns, strict=True):
+                doc_ids.append(doc_id.as_py())
+                parts.append(encode(text.as_py()) + END_ID)
                 waiting += len(parts[-1]) // 4
                 if waiting >= CHUNK_IDS:
-                    yield chunk()
+                    yield chunk(kind)
                     start += waiting
                     doc_ids, parts, waiting = [], [], 0
         if parts:
-            yield chunk()
+            yield chunk(kind)
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    ordered.mapInPandas(run, f"shard int, start long, n_ids long, doc_ids array<{id_type}>, "
-                             "doc_tokens array<long>, data binary").write.parquet(folder)
+    ordered.mapInArrow(run, f"shard int, start long, n_ids long, doc_ids array<{id_type}>, "
+                            "doc_tokens array<long>, data binary").write.parquet(folder)
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,13 +134,15 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("start") + F.col("before")).alias("start"), "doc_ids", "doc_tokens", "data")
     id_type = chunks.schema["doc_ids"].dataType.elementType.simpleString()
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.itertuples(index=False):
-                ends = np.cumsum(row.doc_tokens)
-                starts = ends - row.doc_tokens
-                data = unpack_ids(row.data).tobytes()
+            for start, doc_ids, doc_tokens, packed in zip(*batch.columns, strict=True):
+                counts = doc_tokens.values.to_numpy()
+                ends = np.cumsum(counts)
+                starts = ends - counts
+                data = unpack_ids(packed.as_py()).tobytes()
                 ids = [data[4 * a:4 * b] for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
-                yield pd.DataFrame({"doc_id": row.doc_ids, "start": row.start + starts, "ids": ids})
+                yield pa.record_batch({"doc_id": doc_ids.values, "start": start.as_py() + starts,
+                                       "ids": pa.array(ids, pa.binary())})
 
-    return placed.mapInPandas(run, f"doc_id {id_type}, start long, ids binary")
+    return placed.mapInArrow(run, f"doc_id {id_type}, start long, ids binary")
