@@ -33,7 +33,7 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 
-# Weak parts. An identifier or endpoint is rare, so secret parts are only looked for near them.
+# Weak parts. An identifier or endpoint is rare, so random strings are only looked for in texts with one.
 _IDENTIFIER = re.compile(
     r"\b(?:user(?:_?name)?|login|account(?:_?id)?|client_?id|access_?(?:key_?)?id)[\"']?"
     r"\x20{0,4}[:=]\x20{0,4}[\"']?([A-Za-z0-9@._-]{3,})", re.ASCII | re.IGNORECASE)
@@ -79,13 +79,12 @@ def linked_spans(text: str, base: list[Span]) -> list[Span]:
         return []
     breaks = [m.start() for m in _SCOPE_END.finditer(text)]
     taken = sorted(base + anchors)
-    secrets = {span: span for span in base if span.kind != 1}
-    for anchor in anchors:
-        low, high = max(0, anchor.start - REACH), anchor.end + REACH
-        for match in _RANDOM.finditer(text, low, min(len(text), high)):
-            span = Span(match.start(), 4, match.end())
-            if _looks_random(match[0]) and not _overlaps(span, taken):
-                secrets[span] = span
+    secrets = [span for span in base if span.kind != 1]
+    # Whole words are matched, however long; how near they are is for the join to say.
+    for match in _RANDOM.finditer(text):
+        span = Span(match.start(), 4, match.end())
+        if _looks_random(match[0]) and not _overlaps(span, taken):
+            secrets.append(span)
     return _join(sorted(secrets), identifiers, endpoints, keys, breaks)
 
 
@@ -102,7 +101,7 @@ def _join(secrets: list[Span], identifiers: list[Span], endpoints: list[Span], k
 
         def near(parts: list[Span], secret=secret, scope=scope) -> list[Span]:
             first = bisect_left(parts, (secret.start - REACH - 256,))
-            last = bisect_right(parts, (secret.end + REACH,))
+            last = bisect_left(parts, (secret.end + REACH + 1,))
             return [part for part in parts[first:last]
                     if part.end >= secret.start - REACH and bisect_right(breaks, part.start) == scope]
 

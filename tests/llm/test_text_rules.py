@@ -34,6 +34,7 @@ def test_url_filter(spark, monkeypatch):
 
 # The credentials below are made up for this test.
 KEY = "AKIA" + "Q" * 16
+TOKEN = "Zk8Qw3Lm9Xp2" * 25
 
 
 @pytest.mark.parametrize("text, spans", [
@@ -43,6 +44,10 @@ KEY = "AKIA" + "Q" * 16
     ("Zk8Qw3Lm9Xp2Rt7V", ""), ("user=anna Zk8Qw3Lm9Xp2Rt7V", "identifier:5:9,credential:10:26"),
     ("user=anna" + " x" * 300 + " Zk8Qw3Lm9Xp2Rt7V", ""), ("user=anna\n\nZk8Qw3Lm9Xp2Rt7V", ""),
     ("https://db.example/x password=hunter22", "endpoint:0:20,assign:21:38"),
+    # A long one is reported whole if it begins or ends at most 200 characters away.
+    (f"user=anna {TOKEN}", "identifier:5:9,credential:10:310"), (f"{TOKEN} user=anna", "credential:0:300,identifier:306:310"),
+    ("user=anna" + " " * 200 + TOKEN, "identifier:5:9,credential:209:509"), ("user=anna" + " " * 201 + TOKEN, ""),
+    (TOKEN + " " * 195 + "user=anna", "credential:0:300,identifier:500:504"), (TOKEN + " " * 196 + "user=anna", ""),
 ])
 def test_secret_spans(text, spans):
     assert ",".join(map(str, secret_scan.all_spans(text)[1])) == spans
@@ -50,6 +55,7 @@ def test_secret_spans(text, spans):
 
 def test_secrets_are_masked_and_nothing_else(spark, docs, no_docs, texts):
     assert secret_scan.mask("a password=hunter22 b") == "a <assign> b"
+    assert secret_scan.mask(f"user=anna {TOKEN} b") == "user=<identifier> <credential> b"
     rows = secret_scan.mask_secrets(docs)
     assert {r["doc_id"]: r["text"] for r in rows.collect()} == texts and rows.schema == docs.schema
     assert secret_scan.find_secrets(docs).where("spans = ''").count() == len(texts)
