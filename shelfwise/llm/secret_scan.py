@@ -100,10 +100,10 @@ def _join(secrets: list[Span], identifiers: list[Span], endpoints: list[Span], k
         scope = bisect_right(breaks, secret.start)
 
         def near(parts: list[Span], secret=secret, scope=scope) -> list[Span]:
-            first = bisect_left(parts, (secret.start - REACH - 256,))
+            # Parts of a kind never overlap, so they are in order of their ends too.
+            first = bisect_left(parts, secret.start - REACH, key=lambda part: part.end)
             last = bisect_left(parts, (secret.end + REACH + 1,))
-            return [part for part in parts[first:last]
-                    if part.end >= secret.start - REACH and bisect_right(breaks, part.start) == scope]
+            return [part for part in parts[first:last] if bisect_right(breaks, part.start) == scope]
 
         names, places, owners = near(identifiers), near(endpoints), near(keys)
         complete = bool(names or owners) if secret.kind == 4 else bool(names or places)

@@ -44,6 +44,7 @@ TOKEN = "Zk8Qw3Lm9Xp2" * 25
     ("Zk8Qw3Lm9Xp2Rt7V", ""), ("user=anna Zk8Qw3Lm9Xp2Rt7V", "identifier:5:9,credential:10:26"),
     ("user=anna" + " x" * 300 + " Zk8Qw3Lm9Xp2Rt7V", ""), ("user=anna\n\nZk8Qw3Lm9Xp2Rt7V", ""),
     ("https://db.example/x password=hunter22", "endpoint:0:20,assign:21:38"),
+    (f"https://db.example/{'x' * 600} password=hunter22", "endpoint:0:619,assign:620:637"),
     # A long one is reported whole if it begins or ends at most 200 characters away.
     (f"user=anna {TOKEN}", "identifier:5:9,credential:10:310"), (f"{TOKEN} user=anna", "credential:0:300,identifier:306:310"),
     ("user=anna" + " " * 200 + TOKEN, "identifier:5:9,credential:209:509"), ("user=anna" + " " * 201 + TOKEN, ""),
