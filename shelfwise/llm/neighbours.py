@@ -12,7 +12,6 @@ from __future__ import annotations
 import heapq
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -227,8 +226,21 @@ def _pieces(sizes: dict[int, int]) -> list[tuple[int, int, int]]:
     return rows
 
 
+def _opened(leaves: Iterator[int], sizes: dict[int, int], visits: int, wanted: int) -> Iterator[int]:
+    """The first ``visits`` leaves, and more until they hold ``wanted`` vectors."""
+    held = 0
+    for place, leaf in enumerate(leaves, 1):
+        held += sizes.get(leaf, 0)
+        yield leaf
+        if place >= visits and held >= wanted:
+            return
+
+
 def _search(vectors: DataFrame, queries: DataFrame, tree: Broadcast, visits: int, wanted: int) -> DataFrame:
-    """``query, score, vec_id``: the ``wanted`` nearest in the first ``visits`` leaves."""
+    """``query, score, vec_id``: the ``wanted`` nearest in the first ``visits`` leaves.
+
+    A query whose leaves hold fewer vectors than that opens further ones.
+    """
     spark = vectors.sparkSession
     # One row per leaf, and the sample bounds the number of leaves.
     sizes = {row["leaf"]: row["count"] for row in vectors.groupBy("leaf").count().collect()}
@@ -242,7 +254,7 @@ def _search(vectors: DataFrame, queries: DataFrame, tree: Broadcast, visits: int
             rows = []
             for query, vector in zip(batch["query"], batch["vector"], strict=True):
                 leaves: dict[int, list[int]] = {}
-                for leaf in islice(tree.value.visit(np.array(vector, float)), visits):
+                for leaf in _opened(tree.value.visit(np.array(vector, float)), sizes, visits, wanted):
                     if leaf in piece_of:
                         leaves.setdefault(piece_of[leaf], []).append(leaf)
                 rows += [(query, vector, piece, found) for piece, found in leaves.items()]

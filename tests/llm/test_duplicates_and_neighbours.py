@@ -80,3 +80,12 @@ def test_nearest_neighbours(spark, count):
         total += len(exact)
         assert found[query] == sorted(found[query]) and len(found[query]) == len(exact)
     assert len(found) == len(range(0, count, 20)) and hits >= 0.9 * total
+
+
+def test_small_leaves_give_all_neighbours(spark):
+    """Three vectors far from all others share a leaf, and few visits are needed for the recall."""
+    dice = np.random.default_rng(4)
+    rows = [(i, (dice.normal(size=4) + 1000 * (i < 3)).tolist()) for i in range(400)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(table, F.col("vec_id") < 3, 10, recall=0.05)
+    assert {r["query_id"]: r["count"] for r in found.groupBy("query_id").count().collect()} == {0: 10, 1: 10, 2: 10}
