@@ -26,6 +26,8 @@ TOTAL_SHARE = 1.5
 MOST_COPIES = 2
 #: Documents that are decided together; what is left of so many parts is decided together next.
 PART_ROWS = 2_000
+#: Rows among which equal ones are numbered by one task.
+BLOCK_ROWS = 100_000
 _EPSILON = 1e-9
 
 
@@ -34,8 +36,29 @@ def _count_words() -> Callable[[bytes | None], tuple[int]]:
 
 
 def document_sizes(docs: DataFrame, keep: tuple[str, ...] = ("doc_id", "source")) -> DataFrame:
-    """``doc_id, source, size``: words, cut at spaces and the ASCII controls 9 to 13; null: 0."""
-    return map_texts(docs, _count_words, "size long", binary=True, keep=keep)
+    """``doc_id, source, digest, size``: a hash of the text, and its number of words.
+
+    Words are cut at spaces and the ASCII controls 9 to 13; a null text has none.
+    """
+    rows = docs.select(*keep, "text", F.xxhash64("text").alias("digest"))
+    return map_texts(rows, _count_words, "size long", binary=True, keep=(*keep, "digest"))
+
+
+def _number_repeats(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``number``: 0, 1, 2, ... among those with the same id, source and text.
+
+    ``place`` is different for each row. Equal rows are numbered block by block, as one task may
+    not hold them all, and each block goes on from the ones before it.
+    """
+    rows = rows.withColumn("block", F.expr(f"place div {BLOCK_ROWS}")).withColumn(
+        "key", F.xxhash64(F.col("doc_id").isNull(), "doc_id", "source", "digest"))
+    here = Window.partitionBy("key", "block").orderBy("place")
+    earlier = Window.partitionBy("key").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    before = (rows.groupBy("key", "block").count()
+              .select("key", "block", F.sum("count").over(earlier).alias("before")).where("before > 0"))
+    return (rows.withColumn("number", F.row_number().over(here) - 1).join(before, ["key", "block"], "left")
+            .withColumn("number", F.col("number") + F.coalesce("before", F.lit(0)))
+            .drop("key", "block", "before", "place"))
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS,
@@ -148,8 +171,8 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, total_share
 
     Returns ``doc_id, source, size, source_size, target, copies``, one row per row of ``docs``. The
     draw depends on the documents and ``seed`` only, never on how Spark has partitioned them. A
-    source is cut into parts of about ``PART_ROWS`` documents by a hash of the id, so one source
-    may hold a third of all rows. Each part leaves at most two documents undecided, and the parts'
+    source is cut into parts of about ``PART_ROWS`` documents by a hash of the id, the text and a
+    number that tells repeated rows apart, so one source, or one id, may hold a third of all rows. Each part leaves at most two documents undecided, and the parts'
     leftovers are decided together in turn. Documents without words are taken as often as the
     others; they add nothing to a size.
     """
@@ -158,14 +181,14 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, total_share
 
 def _copies(sizes: DataFrame, weights: tuple[int, ...], total_share: float, most_copies: int,
             seed: int) -> DataFrame:
-    """:func:`mix_sources` for ``doc_id, source, size``; further columns are handed through."""
-    further = sizes.drop("doc_id", "source", "size").columns
-    sizes = cut_lineage(sizes)
+    """:func:`mix_sources` for :func:`document_sizes`; further columns are handed through."""
+    further = sizes.drop("doc_id", "source", "digest", "size").columns
+    sizes = cut_lineage(sizes.withColumn("place", F.monotonically_increasing_id()))
     targets = cut_lineage(source_targets(sizes, weights, total_share, most_copies))
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    order = F.xxhash64(F.lit(seed), F.col("doc_id").cast("string"))
+    order = F.xxhash64(F.lit(seed), F.col("doc_id").cast("string"), "digest", "number")
     part = F.pmod(order, F.ceil(F.col("documents") / PART_ROWS))
-    rows = (sizes.join(targets.withColumnRenamed("source", "_source"),
+    rows = (_number_repeats(sizes).join(targets.withColumnRenamed("source", "_source"),
                        F.col("source").eqNullSafe(F.col("_source")))
             .select("doc_id", "source", "size", *further, "source_size", "target",
                     F.floor(rate + _EPSILON).alias("whole"), rate.alias("rate"),

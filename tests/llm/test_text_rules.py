@@ -100,3 +100,24 @@ def test_source_mix(docs, no_docs, texts, monkeypatch):
     taken = mixing.take_mix(docs)
     assert Counter(r["doc_id"] for r in taken.collect()) == {r["doc_id"]: r["copies"] for r in rows if r["copies"]}
     assert taken.columns == docs.columns and mixing.mix_sources(no_docs).count() == 0
+
+
+def test_rows_without_an_id_are_dealt_to_several_parts(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "PART_ROWS", 20)
+    monkeypatch.setattr(mixing, "BLOCK_ROWS", 30)
+    plain = mixing._decide
+
+    def bounded(seed):
+        decide = plain(seed)
+
+        def run(rows):
+            assert len(rows) <= 60
+            return decide(rows)
+        return run
+
+    monkeypatch.setattr(mixing, "_decide", bounded)
+    rows = [(None, "a", "one two" if i % 2 else "word " * i) for i in range(400)] + [(1, "b", "x y z")] * 100
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    mixed = mixing.mix_sources(docs).collect()
+    assert len(mixed) == 500
+    assert sorted(map(str, mixed)) == sorted(map(str, mixing.mix_sources(docs.repartition(5)).collect()))
