@@ -4,7 +4,8 @@ A single Bloom filter would also reject some hosts that are not listed. The casc
 host of the corpus in advance, so it can store its own mistakes: level 0 holds the listed hosts,
 level 1 the unlisted ones that level 0 lets through, level 2 the listed ones that level 1 lets
 through, and so on until no mistake is left. The first level that misses a host then tells
-exactly whether it is listed. Each level is one array of 64-bit words in a scalar subquery.
+exactly whether it is listed. Each level is an array of 64-bit words in a scalar subquery, or
+several arrays, dealt by a hash of the host, when one would grow too long.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from shelfwise.session import cut_lineage
 
 BITS_PER_KEY = 10
 PROBES = 4
-#: Longest filter that is sent to every task: 8 MB, for some 6.7 million listed hosts.
+#: Longest single array: 8 MB, for some 6.7 million hosts. A level with more hosts gets several.
 MAX_FILTER_BITS = 1 << 26
 
 
@@ -85,44 +86,55 @@ def _probes(key: Column, level: int, n_bits: int) -> list[Column]:
     return [F.pmod(first + step * i, F.lit(n_bits)) for i in range(PROBES)]
 
 
-def _words(keys: DataFrame, level: int, n_bits: int) -> DataFrame:
-    """One row holding the level's bits as an array of 64-bit words."""
-    bits = keys.select(F.explode(F.array(*_probes(F.col("host"), level, n_bits))).alias("bit")).select(
-        F.expr("bit div 64").alias("word"),
+def _slice(key: Column, slices: int) -> Column:
+    return F.pmod(F.xxhash64(F.lit("slice"), key), F.lit(slices))
+
+
+def _words(keys: DataFrame, level: int, n_bits: int, slices: int) -> DataFrame:
+    """``slice, words``: the bits of each slice of the level as an array of 64-bit words."""
+    bits = keys.select(_slice(F.col("host"), slices).alias("slice"),
+                       F.explode(F.array(*_probes(F.col("host"), level, n_bits))).alias("bit")).select(
+        "slice", F.expr("bit div 64").alias("word"),
         F.expr("shiftleft(1L, cast(bit % 64 as int))").alias("bits"))
-    blank = keys.sparkSession.range(n_bits // 64).select(
-        F.col("id").alias("word"), F.lit(0).cast("long").alias("bits"))
-    dense = bits.unionByName(blank).groupBy("word").agg(F.bit_or("bits").alias("bits"))
-    return dense.agg(F.transform(F.array_sort(F.collect_list(F.struct("word", "bits"))),
-                                 lambda entry: entry["bits"]).alias("words"))
+    blank = keys.sparkSession.range(slices * (n_bits // 64)).select(
+        F.expr(f"id div {n_bits // 64}").alias("slice"), (F.col("id") % (n_bits // 64)).alias("word"),
+        F.lit(0).cast("long").alias("bits"))
+    dense = bits.unionByName(blank).groupBy("slice", "word").agg(F.bit_or("bits").alias("bits"))
+    return dense.groupBy("slice").agg(F.transform(F.array_sort(F.collect_list(F.struct("word", "bits"))),
+                                                  lambda entry: entry["bits"]).alias("words"))
 
 
 class BloomCascade:
     """Exact membership of a corpus's own hosts in a list, as one SQL expression.
 
     ``hosts`` has unique ``host`` values and a boolean ``listed``. The bits of a level are
-    proportional to the hosts that it stores. ``fits`` is false when the list needs more than
-    ``MAX_FILTER_BITS``; callers then join instead, as :func:`judge_urls` does.
+    proportional to the hosts that it stores, and no array of them exceeds ``MAX_FILTER_BITS``.
     """
 
     def __init__(self, hosts: DataFrame):
-        self.levels: list[tuple[DataFrame, int]] = []
+        self.levels: list[tuple[DataFrame, int, int]] = []
         hosts = cut_lineage(hosts)
         stored = hosts.where("listed")
         others = hosts.where("not listed")
         count = stored.count()
-        self.fits = count * BITS_PER_KEY <= MAX_FILTER_BITS
-        while self.fits and count:
+        while count:
             level = len(self.levels)
-            n_bits = 64 * math.ceil(count * BITS_PER_KEY / 64)
-            self.levels.append((cut_lineage(_words(stored, level, n_bits)), n_bits))
+            slices = math.ceil(count * BITS_PER_KEY / MAX_FILTER_BITS)
+            n_bits = 64 * math.ceil(count * BITS_PER_KEY / slices / 64)
+            self.levels.append((cut_lineage(_words(stored, level, n_bits, slices)), n_bits, slices))
             # What this level lets through by mistake is what the next one has to store.
             stored, others = others.where(self._has(F.col("host"), level)), stored
             count = stored.count()
 
     def _has(self, key: Column, level: int) -> Column:
-        words, n_bits = self.levels[level]
-        bits = words.scalar()
+        words, n_bits, slices = self.levels[level]
+        *others, bits = (words.where(F.col("slice") == i).select("words").scalar() for i in range(slices))
+        if others:
+            own = _slice(key, slices)
+            cases = F.when(own == 0, others[0])
+            for i, other in enumerate(others[1:], 1):
+                cases = cases.when(own == i, other)
+            bits = cases.otherwise(bits)
         return reduce(and_, [F.getbit(F.get(bits, F.shiftright(bit, 6).cast("int")), (bit % 64).cast("int")) == 1
                              for bit in _probes(key, level, n_bits)])
 
@@ -144,12 +156,7 @@ def judge_urls(pages: DataFrame, hosts: DataFrame,
     """
     judged = pages.select("page_id", url_host(F.col("url")).alias("host"),
                           url_path(F.col("url")).alias("path"))
-    cascade = BloomCascade(hosts)
-    if cascade.fits:
-        judged = judged.withColumn("listed", cascade.lists(F.col("host")))
-    else:
-        listed = hosts.where("listed").select("host", F.lit(True).alias("listed"))
-        judged = judged.join(listed, "host", "left").fillna(False, ["listed"])
+    judged = judged.withColumn("listed", BloomCascade(hosts).lists(F.col("host")))
     rule = matching_rule(F.col("host"), F.col("path"), rules)
     by_list = F.when(F.col("listed"), "block").otherwise("allow")
     return judged.select("page_id", "host", "path", rule["rule"].alias("rule"),

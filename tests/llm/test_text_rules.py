@@ -27,8 +27,10 @@ def test_url_filter(spark, monkeypatch):
     assert (got[3]["host"], got[4]["path"], got[10]["host"], got[10]["path"]) == ("a.example.org", "/en/12", "b", "")
     assert [got[i]["verdict"] for i in (0, 1, 2, 3, 4, 6, 7, 8)] == ["allow"] * 3 + ["block"] * 2 + ["allow", "block", "allow"]
     assert {r["host"] for r in got.values() if r["listed"]} == listed and len(listed) > 100
-    monkeypatch.setattr(url_filter, "MAX_FILTER_BITS", 64)  # too long a list is joined instead
-    assert {tuple(r) for r in url_filter.judge_urls(pages, hosts).collect()} == {tuple(r) for r in got.values()}
+    monkeypatch.setattr(url_filter, "MAX_FILTER_BITS", 64)  # too long a list is split, and still not joined
+    split = url_filter.judge_urls(pages, hosts)
+    assert {tuple(r) for r in split.collect()} == {tuple(r) for r in got.values()}
+    assert "Join" not in split._jdf.queryExecution().toString()
     assert url_filter.judge_urls(pages.limit(0), hosts.limit(0)).count() == 0
 
 
