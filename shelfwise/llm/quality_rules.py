@@ -7,6 +7,7 @@ rules in the order of rejections per second, stopping at the first that rejects.
 
 from __future__ import annotations
 
+import re
 import time
 from collections.abc import Callable, Iterator
 from functools import cached_property, partial
@@ -23,6 +24,9 @@ from shelfwise.llm.texts import map_texts, spread_sample
 SYMBOLS = b"#*$%&|<>"
 WINDOW = 8
 SAMPLE_SIZE = 2000
+# Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese put no spaces between words.
+_UNSPACED = re.compile("[\u0e00-\u109f\u1780-\u17ff\u3005-\u3007\u3041-\u30ff\u3400-\u4dbf\u4e00-\u9fff"
+                       "\uf900-\ufaff\uff66-\uff9d\U00020000-\U0003ffff]")
 
 
 class Text:
@@ -47,6 +51,12 @@ class Text:
     def word_chars(self) -> int:
         return len(b"".join(self.words).decode("utf-8", "replace"))
 
+    @cached_property
+    def is_unspaced(self) -> bool:
+        """Whether over half the letters are of scripts without spaces between words."""
+        letters = "".join(filter(str.isalpha, self.data.decode("utf-8", "replace")))
+        return 2 * len(_UNSPACED.findall(letters)) > len(letters)
+
     @cached_property
     def n_symbols(self) -> int:
         return len(self.data) - len(self.data.translate(None, SYMBOLS))
@@ -116,7 +126,9 @@ def stutters(text: Text) -> bool:
 
 
 def odd_word_length(text: Text) -> bool:
-    return not 2 * text.n_words <= text.word_chars <= 12 * text.n_words
+    """Under 2 characters a word, or over 12 in scripts that put spaces between words."""
+    return text.word_chars < 2 * text.n_words or (
+        text.word_chars > 12 * text.n_words and not text.is_unspaced)
 
 
 def mostly_capitals(text: Text) -> bool:

@@ -81,6 +81,14 @@ def test_quality_counts_and_verdicts(docs, no_docs, texts):
     assert quality_rules.keep_good(no_docs).count() == quality_rules.quality_report(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("word, odd", [
+    ("我们今天在图书馆里读了一本关于历史的书。", False), ("わたしたちはきょうとしょかんでほんをよみました。", False),
+    ("วันนี้เราอ่านหนังสือประวัติศาสตร์ที่ห้องสมุด", False), ("abcdefghijklmnopqrst", True), ("12345678901234567890", True),
+    ("слово", False), ("словословословослово", True), ("书", True)])
+def test_long_words_are_odd_only_where_spaces_part_them(word, odd):
+    assert quality_rules.odd_word_length(quality_rules.Text(" ".join([word] * 30).encode())) == odd
+
+
 def test_source_mix(docs, no_docs, texts, monkeypatch):
     monkeypatch.setattr(mixing, "PART_ROWS", 4)  # several parts and passes
     rows = mixing.mix_sources(docs).collect()
