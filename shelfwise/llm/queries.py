@@ -9,7 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm import (
+    alignment,
+    collocations,
     language,
+    licenses,
     mixing,
     neighbours,
     packing,
@@ -100,3 +103,23 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mixing.mix_sources(_table(spark, folder, "documents")).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"),
         "source", "copies")
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece vocabulary line up in each document."""
+    return alignment.align_tokenizers(_table(spark, folder, "documents")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words attract each other most."""
+    return collocations.collocations(_table(spark, folder, "documents"), min_count=100, top=2000)
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses that each document names, and where its plain license names stand."""
+    places = F.col("base_places")
+    return licenses.find_licenses(_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", F.size(places).cast("long").alias("n_base"),
+        F.get(places, F.lit(0)).cast("long").alias("first_word"), F.try_element_at(places, F.lit(-1)).cast("long").alias("last_word"),
+        F.array_join("base_labels", ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"), "score")
