@@ -25,11 +25,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfwise.llm.tokens import MAX_WORDS, Encoder, ship_tokenizer
+from shelfwise.llm.tokens import Encoder, ship_tokenizer
 from shelfwise.session import cut_lineage
 
 #: A chunk is closed with the document that takes it to this many characters.
-CHUNK_CHARS = 4_000_000
+CHUNK_CHARS = 1_000_000
 
 _COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 
@@ -49,30 +49,18 @@ class ByteEncoder(Encoder):
 
 
 class PieceEncoder:
-    """A sentencepiece model, which puts a space before each text.
-
-    Pieces hold spaces at their beginning only (checked when the model is read), so words parted by
-    single spaces are encoded once and looked up afterwards. Other texts go to the library whole.
-    """
+    """A sentencepiece model, which puts a space before each text."""
 
     def __init__(self, model: bytes):
         from sentencepiece import SentencePieceProcessor
 
         self.model = SentencePieceProcessor(model_proto=model)
         pieces = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
-        self.by_word = not any("▁" in piece.lstrip("▁") for piece in pieces)
         self.spelled = _by_id({
             i: bytes([int(piece[3:-1], 16)]) if self.model.is_byte(i) else piece.replace("▁", " ").encode()
             for i, piece in enumerate(pieces)})
-        self.word = lru_cache(MAX_WORDS)(self._whole)
 
     def encode(self, text: str) -> bytes:
-        words = text.split(" ")
-        if not self.by_word or "" in words:
-            return self._whole(text)
-        return b"".join(map(self.word, words))
-
-    def _whole(self, text: str) -> bytes:
         return np.array(self.model.encode(text, num_threads=1), "<u4").tobytes()
 
 
