@@ -1,9 +1,10 @@
 """Phrases whose words stand together far more often than chance would have it.
 
-Phrases of one to five words are counted order by order, like the apriori method: a phrase can only be
-frequent if the two phrases one word shorter in it are, so each pass over the texts counts just those
-whose parts passed before. Which did is told by a bitmap of fixed size. A false hit in it costs a row more
-in the count and is never a wrong result, since the counts themselves are exact.
+The texts are written once as blocks of word numbers. Phrases of one to five words are then counted order
+by order, like the apriori method: a phrase can only be frequent if the two phrases one word shorter in it
+are, so each pass over the blocks counts just those whose parts passed before, by hashes. Which hashes
+are frequent is told by a bitmap of fixed size per order. Hashes only say what to leave out: a last pass
+counts the words of every phrase that may be frequent, so a false hit costs a row and is never a wrong result.
 
 The frequent phrases are then streams of counts. Every way of cutting a phrase in two needs the counts of
 its left part and of the rest. The cuts are put in order of their left parts and merged in lockstep with
@@ -20,6 +21,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,10 +30,12 @@ from xxhash import xxh3_64_intdigest
 from shelfwise.session import cut_lineage
 
 LONGEST = 5
-#: Words that a task counts at a time.
+#: Words of a block, which is counted as one.
 BLOCK_WORDS = 1_000_000
-#: Bits of the filter of frequent phrases, 16 MB; with more phrases than that it only filters less.
+#: The filter of frequent phrases of a size has 16 bits for each that there can be, and 2 to this power (16 MB)
+#: at most. With more phrases than that it filters less, and the result is the same.
 FILTER_BITS = 27
+HASH_BITS = 40
 
 _STOPS = b".,;:!?\n\x0b\x0c\r"
 _ONE_STOP = bytes.maketrans(_STOPS, b"." * len(_STOPS))
@@ -41,51 +45,36 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 class _Block:
     """The words of some texts in one language as numbers; 0 stands where a phrase has to end."""
 
-    def __init__(self, lang: str):
-        self.lang = lang
+    def __init__(self) -> None:
         self.numbers: dict[bytes, int] = {b".": 0}
-        self.codes: list[int] = []
+        self.codes: list[int] = [0]
 
-    def add(self, text: bytes) -> None:
-        numbers = self.numbers
+    def add(self, text: bytes) -> int:
+        numbers, before = self.numbers, len(self.codes)
         self.codes += [numbers.setdefault(word, len(numbers))
                        for word in text.lower().translate(_ONE_STOP).replace(b".", b" . ").split()]
         self.codes.append(0)
+        return len(self.codes) - before
 
-    def counts(self, size: int, passed: np.ndarray | None) -> pa.RecordBatch:
-        """``lang, phrase, slot, count`` of the phrases of ``size`` words whose parts have passed."""
-        codes, known = np.array(self.codes, np.int64), list(self.numbers)
-        hashes = np.array([xxh3_64_intdigest(word) for word in known], np.uint64)[codes]
-        seed = np.uint64(xxh3_64_intdigest(self.lang.encode()))
-        starts = np.flatnonzero(reduce(np.logical_and, [codes[i:len(codes) - size + 1 + i] != 0 for i in range(size)]))
-        if passed is not None:
-            for part in (0, 1):
-                slots = _slots(hashes, starts + part, size - 1, seed)
-                starts = starts[passed[slots >> 3] >> (slots & 7) & 1 == 1]
-        phrases = codes[starts]
-        for i in range(1, size):
-            phrases = np.unique(phrases, return_inverse=True)[1] * len(known) + codes[starts + i]
-        _, first, count = np.unique(phrases, return_index=True, return_counts=True)
-        words = pa.array(known, pa.binary()).cast(pa.string())
-        parts = [words.take(pa.array(codes[starts[first] + i])) for i in range(size)]
-        found = [pc.binary_join_element_wise(*parts, " ") if size > 1 else parts[0],
-                 pa.array(_slots(hashes, starts[first], size, seed)), pa.array(count)]
-        if size == 1:  # all words of the language, frequent or not
-            found = [pa.concat_arrays([column, pa.array([value], column.type)])
-                     for column, value in zip(found, (None, 0, len(starts)), strict=True)]
-        return pa.record_batch({"lang": pa.array([self.lang] * len(found[0]), pa.string()), "phrase": found[0],
-                                "slot": found[1], "count": found[2]})
-
-
-def _slots(hashes: np.ndarray, starts: np.ndarray, size: int, seed: np.uint64) -> np.ndarray:
-    """The filter bit of the phrase at each start."""
-    mixed = np.full(len(starts), seed)
-    for i in range(size):
-        mixed = (mixed ^ hashes[starts + i]) * _STEP
-    return (mixed >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+    def row(self, lang: str) -> pa.RecordBatch:
+        codes, compress = np.array(self.codes, np.uint32), zstandard.ZstdCompressor(level=1).compress
+        return pa.record_batch({"lang": [lang], "n": [int(np.count_nonzero(codes))], "codes": [compress(codes.tobytes())],
+                                "words": [compress(b" ".join(self.numbers))]})
+
+
+def _read(rows: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray, np.ndarray, list[bytes]]]:
+    """The language, codes and word hashes of each block, and the words that the codes number."""
+    expand = zstandard.ZstdDecompressor().decompress
+    for lang, codes, words in zip(*rows.columns, strict=True):
+        codes, words = np.frombuffer(expand(codes.as_buffer()), np.uint32), expand(words.as_buffer()).split(b" ")
+        # The language is part of the hashes, so that phrases of two languages are counted apart.
+        seed = xxh3_64_intdigest(lang.as_py().encode())
+        hashes = np.array([xxh3_64_intdigest(word, seed) for word in words], np.uint64)
+        yield lang.as_py(), codes, hashes[codes], words
 
 
-def _partial_counts(docs: DataFrame, size: int, passed: Broadcast | None) -> DataFrame:
+def _blocks(docs: DataFrame) -> DataFrame:
+    """``lang, n, codes, words``: the texts as numbers, and what each number stands for."""
     enough = BLOCK_WORDS
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,42 +82,100 @@ def _partial_counts(docs: DataFrame, size: int, passed: Broadcast | None) -> Dat
         waiting = 0
         for batch in batches:
             for lang, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                block = blocks.setdefault(lang, _Block(lang))
-                waiting -= len(block.codes)
-                block.add(text)
-                waiting += len(block.codes)
-                if waiting >= enough:
-                    yield from (one.counts(size, passed and passed.value) for one in blocks.values())
-                    blocks, waiting = {}, 0
-        yield from (one.counts(size, passed and passed.value) for one in blocks.values())
+                block = blocks.setdefault(lang, _Block())
+                waiting += block.add(text)
+                if len(block.codes) >= enough or waiting >= 4 * enough:
+                    full = [lang] if len(block.codes) >= enough else list(blocks)
+                    waiting -= sum(len(blocks[name].codes) for name in full)
+                    yield from (blocks.pop(name).row(name) for name in full)
+        yield from (block.row(lang) for lang, block in blocks.items())
 
     texts = docs.where("text is not null").select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary"))
-    return texts.mapInArrow(run, "lang string, phrase string, slot long, count long")
+    return texts.mapInArrow(run, "lang string, n long, codes binary, words binary")
+
+
+def _starts(codes: np.ndarray, size: int) -> np.ndarray:
+    """Where ``size`` words follow each other without a stop."""
+    return np.flatnonzero(reduce(np.logical_and, [codes[i:max(0, len(codes) - size + 1 + i)] != 0 for i in range(size)]))
+
+
+def _mix(hashes: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """The hash of the phrase at each start, from the hashes of all words."""
+    mixed = np.zeros(len(starts), np.uint64)
+    for i in range(size):
+        mixed = (mixed ^ hashes[starts + i]) * _STEP
+    return mixed
 
 
-def _filter_of(frequent: DataFrame) -> Broadcast:
-    """The slots of these phrases as a bitmap, put together by Spark in pieces of 4 KB."""
-    slot = F.col("slot") + 1
-    pieces = frequent.where("phrase is not null").groupBy(F.bitmap_bucket_number(slot).alias("piece")).agg(
+def _passes(mixed: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
+    slots = mixed >> np.uint64(65 - (8 * len(bitmap)).bit_length())
+    return bitmap[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8) & 1 == 1
+
+
+def _frequent_hashes(blocks: DataFrame, size: int, shorter: Broadcast | None, min_count: int, bits: int) -> Broadcast:
+    """A bitmap, of 2 to the power ``bits``, of the phrases of ``size`` words that may occur ``min_count`` times."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, codes, hashes, _ in _read(batch):
+                starts = _starts(codes, size)
+                for part in (0, 1) if shorter else ():
+                    starts = starts[_passes(_mix(hashes, starts + part, size - 1), shorter.value)]
+                found, counts = np.unique(_mix(hashes, starts, size) >> np.uint64(64 - HASH_BITS), return_counts=True)
+                yield pa.record_batch({"hash": found.view(np.int64), "count": counts})
+
+    frequent = (blocks.select("lang", "codes", "words").mapInArrow(run, "hash long, count long")
+                .groupBy("hash").agg(F.sum("count").alias("count")).where(F.col("count") >= min_count))
+    # Spark puts the bitmap together in pieces of 4 KB, whose number is bounded by its size.
+    slot = F.shiftright("hash", HASH_BITS - bits) + 1
+    pieces = frequent.groupBy(F.bitmap_bucket_number(slot).alias("piece")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).collect()
-    bitmap = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
+    bitmap = np.zeros((1 << bits) // 8, np.uint8)
     for piece, bits in pieces:
         bitmap[(piece - 1) * len(bits):piece * len(bits)] = np.frombuffer(bits, np.uint8)
-    return frequent.sparkSession.sparkContext.broadcast(bitmap)
+    return blocks.sparkSession.sparkContext.broadcast(bitmap)
+
+
+def _counts(blocks: DataFrame, passed: list[Broadcast]) -> DataFrame:
+    """``lang, phrase, size, count`` in each batch of blocks, of the phrases that may be frequent."""
+    def count(codes: np.ndarray, hashes: np.ndarray, words: pa.Array, size: int) -> list[pa.Array]:
+        starts = _starts(codes, size)
+        starts = starts[_passes(_mix(hashes, starts, size), passed[size - 1].value)]
+        phrases = codes[starts].astype(np.int64)
+        for i in range(1, size):
+            phrases = np.unique(phrases, return_inverse=True)[1] * len(words) + codes[starts + i]
+        _, first, counts = np.unique(phrases, return_index=True, return_counts=True)
+        parts = [words.take(pa.array(codes[starts[first] + i])) for i in range(size)]
+        phrase = pc.binary_join_element_wise(*parts, " ") if size > 1 else parts[0]
+        return [phrase, pa.array(np.full(len(first), size, np.int32)), pa.array(counts)]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for lang, codes, hashes, words in _read(batch):
+                known = pa.array(words, pa.binary()).cast(pa.string())
+                for size in range(1, len(passed) + 1):
+                    phrase, sizes, counts = count(codes, hashes, known, size)
+                    found.append(pa.table({"lang": pa.array([lang] * len(phrase), pa.string()),
+                                           "phrase": phrase, "size": sizes, "count": counts}))
+            if found:
+                keys = ["lang", "phrase", "size"]
+                added = pa.concat_tables(found).group_by(keys, use_threads=False).aggregate([("count", "sum")])
+                yield from added.select([*keys, "count_sum"]).rename_columns([*keys, "count"]).to_batches()
+
+    return blocks.select("lang", "codes", "words").mapInArrow(run, "lang string, phrase string, size int, count long")
 
 
 def frequent_phrases(docs: DataFrame, min_count: int, longest: int = LONGEST) -> tuple[DataFrame, DataFrame]:
     """``lang, phrase, size, count`` of all phrases that occur ``min_count`` times, and ``lang, n``."""
-    orders, passed = [], None
+    blocks = cut_lineage(_blocks(docs))
+    totals = blocks.groupBy("lang").agg(F.sum("n").alias("n"))
+    most = (totals.agg(F.sum("n")).first()[0] or 0) // min_count
+    bits = min(FILTER_BITS, max(15, (16 * most).bit_length()))
+    passed: list[Broadcast] = []
     for size in range(1, longest + 1):
-        counted = _partial_counts(docs, size, passed).groupBy("lang", "phrase").agg(
-            F.sum("count").alias("count"), F.first("slot").alias("slot"))
-        orders.append(cut_lineage(counted.where((F.col("count") >= min_count) | F.col("phrase").isNull())
-                                  .withColumn("size", F.lit(size))))
-        passed = _filter_of(orders[-1])
-    totals = orders[0].where("phrase is null").select("lang", F.col("count").alias("n"))
-    phrases = reduce(DataFrame.unionByName, orders).where("phrase is not null")
-    return phrases.select("lang", "phrase", "size", "count"), totals
+        passed.append(_frequent_hashes(blocks, size, passed[-1] if passed else None, min_count, bits))
+    counts = _counts(blocks, passed).groupBy("lang", "phrase", "size").agg(F.sum("count").alias("count"))
+    return cut_lineage(counts.where(F.col("count") >= min_count)), totals
 
 
 def _first_words(count: Column) -> Column:

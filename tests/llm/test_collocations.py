@@ -57,7 +57,7 @@ def test_collocations(spark, monkeypatch, least, top, block):
 
 def test_a_full_filter_changes_nothing(spark, monkeypatch):
     everything = spark.sparkContext.broadcast(np.full((1 << collocations.FILTER_BITS) // 8, 255, np.uint8))
-    monkeypatch.setattr(collocations, "_filter_of", lambda frequent: everything)
+    monkeypatch.setattr(collocations, "_frequent_hashes", lambda *_: everything)
     rows = _texts(60)
     docs = spark.createDataFrame(rows, SCHEMA)
     assert sorted(tuple(r) for r in collocations.collocations(docs, 5, 50).collect()) == _expected(rows, 5, 50)
