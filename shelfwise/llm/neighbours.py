@@ -288,7 +288,8 @@ def nearest_neighbours(embeddings: DataFrame, is_query: Column, neighbours: int
 
     ``is_query`` is a condition on ``vec_id``. ``score`` is the Euclidean distance in double
     precision; ranks start at 1 and ties go to the smaller ``vec_id``. If fewer rows than wanted
-    exist, each query gets them all.
+    exist, each query gets them all. A row that is repeated, with its id and vector, counts once; rows
+    that share an id but not the vector are rows of their own.
 
     Equal vectors are searched and compared once. They keep their ``neighbours + 1`` smallest ids:
     no query can need more of them, since ties go to the smaller id. Leaves are searched in pieces
@@ -296,7 +297,7 @@ def nearest_neighbours(embeddings: DataFrame, is_query: Column, neighbours: int
     """
     context = embeddings.sparkSession.sparkContext
     wanted = neighbours + 1  # a query may find itself
-    rows = cut_lineage(usable_vectors(embeddings))
+    rows = cut_lineage(usable_vectors(embeddings).distinct())
     same = Window.partitionBy("vector").orderBy("vec_id")
     unique = cut_lineage(
         rows.withColumn("place", F.row_number().over(same)).where(F.col("place") <= wanted)
@@ -318,7 +319,7 @@ def nearest_neighbours(embeddings: DataFrame, is_query: Column, neighbours: int
     points = cut_lineage(asked.groupBy("vector").agg(F.min("vec_id").alias("query")))
     nearest = (_search(vectors, points, tree, visits, wanted).groupBy("query")
                .agg(F.sort_array(F.collect_list(F.struct("score", "vec_id"))).alias("nearest")))
-    others = F.slice(F.filter("nearest", lambda other: other["vec_id"] != F.col("query_id")), 1, neighbours)
+    others = F.filter("nearest", lambda other: (other["vec_id"] != F.col("query_id")) | (other["score"] > 0))
     return (asked.withColumnRenamed("vec_id", "query_id").join(points, "vector").join(nearest, "query")
-            .select("query_id", F.posexplode(others).alias("place", "other"))
+            .select("query_id", F.posexplode(F.slice(others, 1, neighbours)).alias("place", "other"))
             .select("query_id", (F.col("place") + 1).alias("rank"), "other.vec_id", "other.score"))

@@ -57,6 +57,11 @@ class Text:
         letters = "".join(filter(str.isalpha, self.data.decode("utf-8", "replace")))
         return 2 * len(_UNSPACED.findall(letters)) > len(letters)
 
+    @cached_property
+    def likely_words(self) -> int:
+        """The words, taken to have two characters each where no spaces part them."""
+        return self.word_chars // 2 if self.is_unspaced else self.n_words
+
     @cached_property
     def n_symbols(self) -> int:
         return len(self.data) - len(self.data.translate(None, SYMBOLS))
@@ -108,12 +113,17 @@ def too_short(text: Text) -> bool:
     return text.n_words < 20
 
 
+def few_words(text: Text) -> bool:
+    """As :func:`too_short`, but fair to scripts that put no spaces between words."""
+    return text.n_words < 20 and text.likely_words < 20
+
+
 def repeats_passages(text: Text) -> bool:
     return 100 * text.n_repeat_words > 30 * text.n_words
 
 
 def many_symbols(text: Text) -> bool:
-    return 10 * text.n_symbols > text.n_words
+    return 10 * text.n_symbols > text.n_words and 10 * text.n_symbols > text.likely_words
 
 
 def repeats_lines(text: Text) -> bool:
@@ -138,6 +148,8 @@ def mostly_capitals(text: Text) -> bool:
 BASE_RULES = (too_short, repeats_passages)
 DEFAULT_RULES = (*BASE_RULES, many_symbols, repeats_lines, stutters, odd_word_length,
                  mostly_capitals)
+#: For filtering a corpus in any script.
+CORPUS_RULES = (few_words, *DEFAULT_RULES[1:])
 
 Rule = Callable[[Text], bool]
 
@@ -167,11 +179,12 @@ def order_rules(docs: DataFrame, rules: tuple[Rule, ...] = DEFAULT_RULES,
     return tuple(rules[i] for i in sorted(range(len(rules)), key=lambda i: (-gain.get(i, 0.0), i)))
 
 
-def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = DEFAULT_RULES,
+def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = CORPUS_RULES,
               sample_size: int = SAMPLE_SIZE) -> DataFrame:
     """The rows of ``docs`` that no rule rejects, with all their columns.
 
-    Null and empty texts have no words and fall to ``too_short``. An empty table stays empty.
+    Null and empty texts have no words and fall to ``few_words``. Whole texts are read, repeated rows
+    are judged alike, and an empty table stays empty.
     """
     ordered = order_rules(docs, rules, sample_size)
     at = docs.columns.index("text")
@@ -204,7 +217,8 @@ def quality_report(docs: DataFrame, rules: tuple[Rule, ...] = DEFAULT_RULES,
 
     Returns ``doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed,
     kept``. ``base_failed`` covers the length and passage rules, which the counts already settle;
-    only the remaining rules are left to the cascade.
+    only the remaining rules are left to the cascade. Null and empty texts have no words. Repeated rows
+    are judged alike, and an empty table gives no rows.
     """
     ordered = tuple(rule for rule in order_rules(docs, rules, sample_size)
                     if rule not in BASE_RULES)

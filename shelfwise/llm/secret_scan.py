@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -34,13 +35,15 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 
 # Weak parts. An identifier or endpoint is rare, so random strings are only looked for in texts with one.
+# A user name may also stand before the password in an address.
 _IDENTIFIER = re.compile(
     r"\b(?:user(?:_?name)?|login|account(?:_?id)?|client_?id|access_?(?:key_?)?id)[\"']?"
     r"\x20{0,4}[:=]\x20{0,4}[\"']?([A-Za-z0-9@._-]{3,})", re.ASCII | re.IGNORECASE)
+_LOGIN = re.compile(r"://([A-Za-z0-9._-]{2,}):[^\s/@:]+@", re.ASCII)
 _ENDPOINT = re.compile(
     r"\b(?:https?|ftp|s3|jdbc:[a-z0-9]+|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[^\s\"'<>|]{4,}",
     re.ASCII)
-_RANDOM = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{16,}={0,2}(?![A-Za-z0-9+/_=-])")
+_RANDOM = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}(?![A-Za-z0-9+/_=-])")
 _SCOPE_END = re.compile(r"\n[\x20\t\r]*\n")
 
 
@@ -72,25 +75,30 @@ def _looks_random(word: str) -> bool:
 def linked_spans(text: str, base: list[Span]) -> list[Span]:
     """Weak parts of credentials that complete each other within a scope."""
     identifiers = [Span(m.start(1), 3, m.end(1)) for m in _IDENTIFIER.finditer(text)]
-    endpoints = [Span(m.start(), 5, m.end()) for m in _ENDPOINT.finditer(text)] if "://" in text else []
+    endpoints = []
+    if "://" in text:
+        endpoints = [Span(m.start(), 5, m.end()) for m in _ENDPOINT.finditer(text)]
+        identifiers = sorted({*identifiers, *(Span(m.start(1), 3, m.end(1)) for m in _LOGIN.finditer(text))})
     keys = [span for span in base if span.kind == 1]
-    anchors = sorted(identifiers + endpoints + keys)
-    if not anchors:
+    if not (identifiers or endpoints or keys):
         return []
     breaks = [m.start() for m in _SCOPE_END.finditer(text)]
-    taken = sorted(base + anchors)
+    # An address may hold a secret, so it doesn't hide one.
+    taken = sorted(base + identifiers)
+    ends = list(accumulate((span.end for span in taken), max))
     secrets = [span for span in base if span.kind != 1]
     # Whole words are matched, however long; how near they are is for the join to say.
     for match in _RANDOM.finditer(text):
         span = Span(match.start(), 4, match.end())
-        if _looks_random(match[0]) and not _overlaps(span, taken):
+        if _looks_random(match[0]) and not _overlaps(span, taken, ends):
             secrets.append(span)
     return _join(sorted(secrets), identifiers, endpoints, keys, breaks)
 
 
-def _overlaps(span: Span, taken: list[Span]) -> bool:
-    at = bisect_left(taken, (span.end,))
-    return any(other.end > span.start for other in taken[max(0, at - 3):at])
+def _overlaps(span: Span, taken: list[Span], ends: list[int]) -> bool:
+    """Whether any taken span overlaps this one; ``ends`` has the furthest end up to each of them."""
+    before = bisect_left(taken, (span.end,))
+    return before > 0 and ends[before - 1] > span.start
 
 
 def _join(secrets: list[Span], identifiers: list[Span], endpoints: list[Span], keys: list[Span],
@@ -131,7 +139,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
     Returns ``doc_id, n_assign, n_access, n_hex, base_spans, spans``. A span reads
     ``kind:start:end``; spans are sorted by start, then kind, and joined by commas. Null and empty
-    texts have none.
+    texts have none. Whole texts are read, repeated rows are scanned alike, and an empty table gives none.
     """
     return map_texts(docs, _worker, "n_assign long, n_access long, n_hex long, base_spans string, spans string")
 
@@ -140,7 +148,7 @@ def mask_secrets(docs: DataFrame) -> DataFrame:
     """``docs`` with every span in ``text`` replaced by its kind in angle brackets.
 
     Overlapping spans are replaced together, under the name of the first. All rows and columns
-    stay; endpoints stay readable, as an address alone opens nothing once its secret is gone.
+    stay; endpoints stay readable but for the secrets in them, as an address alone opens nothing.
     """
     at = docs.columns.index("text")
 

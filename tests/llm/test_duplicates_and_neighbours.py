@@ -82,6 +82,16 @@ def test_nearest_neighbours(spark, count):
     assert len(found) == len(range(0, count, 20)) and hits >= 0.9 * total
 
 
+@pytest.mark.parametrize("copies", [2, 12])
+def test_repeated_rows_count_once(spark, copies):
+    dice = np.random.default_rng(6)
+    rows = [(i, dice.normal(size=4).tolist()) for i in range(40)]
+    table = spark.createDataFrame(rows + rows[:1] * (copies - 1), "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(table, F.col("vec_id") == 0, 10, recall=1.0).orderBy("rank").collect()
+    exact = sorted((float(np.sqrt(((np.array(v) - rows[0][1]) ** 2).sum())), i) for i, v in rows[1:])[:10]
+    assert [(r["rank"], r["score"], r["vec_id"]) for r in found] == [(k, *pair) for k, pair in enumerate(exact, 1)]
+
+
 def test_small_leaves_give_all_neighbours(spark):
     """Three vectors far from all others share a leaf, and few visits are needed for the recall."""
     dice = np.random.default_rng(4)

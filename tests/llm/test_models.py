@@ -8,6 +8,7 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from shelfwise.llm import language, quality_model, queries
+from shelfwise.session import shared_dir
 
 sys.path.insert(0, str(Path(__file__).parents[2]))
 
@@ -42,3 +43,15 @@ def test_pipeline_keeps_the_columns_of_documents(spark, docs):
     ids = {r["doc_id"] for r in rows.collect()}
     assert ids and not ids & {100, 101, 102, 103, 105, 106, 109}  # without words, copies, junk
     assert {r["doc_id"] for r in STAGES[-1][1](spark, rows, "").collect()} == ids
+
+
+def test_a_pipeline_run_leaves_only_its_stages(spark, docs, tmp_path):
+    import corpus_pipeline
+
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    tables = Path(shared_dir(spark)) / "shelfwise"
+    before = {name: set((tables / name).glob("*")) for name in ("lineage", "corpus")}
+    packed = corpus_pipeline.run(spark, str(tmp_path))
+    assert packed.count() > 0 and {"doc_id", "sequence_id", "ids"} <= set(packed.columns)
+    assert set((tables / "lineage").glob("*")) == before["lineage"]
+    assert len(set((tables / "corpus").glob("*")) - before["corpus"]) == len(corpus_pipeline.STAGES)

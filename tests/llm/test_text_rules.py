@@ -51,6 +51,11 @@ TOKEN = "Zk8Qw3Lm9Xp2" * 25
     (f"user=anna {TOKEN}", "identifier:5:9,credential:10:310"), (f"{TOKEN} user=anna", "credential:0:300,identifier:306:310"),
     ("user=anna" + " " * 200 + TOKEN, "identifier:5:9,credential:209:509"), ("user=anna" + " " * 201 + TOKEN, ""),
     (TOKEN + " " * 195 + "user=anna", "credential:0:300,identifier:500:504"), (TOKEN + " " * 196 + "user=anna", ""),
+    # Secrets inside an address, with any number of user names beside them.
+    *((f"https://db.example/x?{'user=anna&' * n}k=Zk8Qw3Lm9Xp2Rt7V user=anna",
+       ",".join(["endpoint:0:{}".format(39 + 10 * n), *(f"identifier:{26 + 10 * i}:{30 + 10 * i}" for i in range(n)),
+                 f"credential:{23 + 10 * n}:{39 + 10 * n}", f"identifier:{45 + 10 * n}:{49 + 10 * n}"])) for n in range(5)),
+    ("https://anna:Zk8Qw3Lm9Xp2Rt7V@db.example/x", "endpoint:0:42,identifier:8:12,credential:13:29"),
 ])
 def test_secret_spans(text, spans):
     assert ",".join(map(str, secret_scan.all_spans(text)[1])) == spans
@@ -59,6 +64,7 @@ def test_secret_spans(text, spans):
 def test_secrets_are_masked_and_nothing_else(spark, docs, no_docs, texts):
     assert secret_scan.mask("a password=hunter22 b") == "a <assign> b"
     assert secret_scan.mask(f"user=anna {TOKEN} b") == "user=<identifier> <credential> b"
+    assert secret_scan.mask("https://anna:Zk8Qw3Lm9Xp2Rt7V@db.example/x") == "https://<identifier>:<credential>@db.example/x"
     rows = secret_scan.mask_secrets(docs)
     assert {r["doc_id"]: r["text"] for r in rows.collect()} == texts and rows.schema == docs.schema
     assert secret_scan.find_secrets(docs).where("spans = ''").count() == len(texts)
@@ -89,6 +95,18 @@ def test_long_words_are_odd_only_where_spaces_part_them(word, odd):
     assert quality_rules.odd_word_length(quality_rules.Text(" ".join([word] * 30).encode())) == odd
 
 
+@pytest.mark.parametrize("line, good", [
+    ("我们今天在图书馆里读了一本关于历史的书。", {3, 15}), ("わたしたちはきょうとしょかんでほんをよみました。", {3, 15}),
+    ("วันนี้เราอ่านหนังสือประวัติศาสตร์", {3, 15}), ("short text", {15})])
+def test_few_words_in_any_script(spark, line, good):
+    """Lines that differ in a number only, so that no other rule has a say."""
+    rows = [(n, "\n".join(f"{line}{i}" for i in range(n))) for n in (1, 3, 15)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = {r["doc_id"] for r in quality_rules.keep_good(docs).collect()}
+    assert kept == good
+    assert quality_rules.quality_report(docs).where("base_failed != (n_words < 20)").count() == 0
+
+
 def test_source_mix(docs, no_docs, texts, monkeypatch):
     monkeypatch.setattr(mixing, "PART_ROWS", 4)  # several parts and passes
     rows = mixing.mix_sources(docs).collect()
