@@ -76,25 +76,40 @@ def approx_stale_counts(product: DataFrame, product_category: DataFrame, categor
 def stale_page(stale: DataFrame, limit: int = PAGE_SIZE, offset: int = 0) -> DataFrame:
     """``(position, id)``: one page of stale ids in binary id order.
 
-    The sort is a top-k (``offset + limit`` rows per partition, then merged), so it never sorts
-    the whole backlog; numbering happens on the page only.
+    The backlog is written in ranges of ids, and only the ranges that the page lies in are read and
+    sorted, however deep it is.
     """
-    page = stale.select("id").distinct().orderBy("id").offset(offset).limit(limit)
+    ranged, sizes = _ranges(stale.select("id").distinct(), "id")
+    start, wanted, before = 0, [], 0
+    for row in sizes.orderBy("_part").collect():  # one row per range
+        if start + row["_n"] <= offset:
+            before = start + row["_n"]
+        elif start < offset + limit:
+            wanted.append(row["_part"])
+        start += row["_n"]
+    page = ranged.where(F.col("_part").isin(wanted)).orderBy("id").offset(offset - before).limit(limit)
     return page.select((F.row_number().over(Window.orderBy("id")) - 1 + offset)
                        .cast("int").alias("position"), "id")
 
 
+def _ranges(df: DataFrame, column: str, partitions: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """``df`` in ranges of ``column``, numbered by ``_part``, and ``_part, _n``: the rows of each.
+
+    The ranged rows are written once, because ranges are drawn from a sample: computed twice, rows could
+    change their range.
+    """
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    ranged = cut_lineage(df.repartitionByRange(n, column).withColumn("_part", F.spark_partition_id()))
+    return ranged, ranged.groupBy("_part").agg(F.count("*").alias("_n"))
+
+
 def number_in_order(df: DataFrame, column: str, partitions: int | None = None) -> DataFrame:
     """Add ``position`` (0-based) in binary order of ``column``, without a single-task sort.
 
     Rows are range-partitioned on ``column``; each range is numbered locally and shifted by the
-    row counts of the ranges before it (one small row per range). The ranged rows are written once,
-    because ranges are drawn from a sample: computed twice, rows could change their range.
+    row counts of the ranges before it (one small row per range).
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = cut_lineage(df.repartitionByRange(n, column)
-                         .withColumn("_part", F.spark_partition_id()))
-    sizes = ranged.groupBy("_part").agg(F.count("*").alias("_n"))
+    ranged, sizes = _ranges(df, column, partitions)
     starts = sizes.select("_part", (F.sum("_n").over(Window.orderBy("_part")
                                                      .rowsBetween(Window.unboundedPreceding, -1)))
                           .alias("_start"))

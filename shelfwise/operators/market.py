@@ -123,11 +123,13 @@ def founder_images(founders: DataFrame) -> DataFrame:
             .distinct())
 
 
-def founder_products(founders: DataFrame) -> DataFrame:
-    """Product rows of founding listings (``can_choose_tags`` false, ``modified_at`` fetched_at)."""
+def founder_products(founders: DataFrame, *order: str) -> DataFrame:
+    """Product rows of founding listings (``can_choose_tags`` false, ``modified_at`` fetched_at).
+
+    Columns in ``order`` are kept beside them."""
     return founders.select(
         F.col("offer_id").alias("id"), F.col("item_name").alias("name"),
         F.col("item_caption").alias("description"),
         F.col("rating").alias("site_avg_rating"), F.col("reviews").alias("site_reviews_count"),
         "shop_code", "shop_url", "catch_copy", F.lit(False).alias("can_choose_tags"),
-        F.col("fetched_at").alias("modified_at"))
+        F.col("fetched_at").alias("modified_at"), *order)

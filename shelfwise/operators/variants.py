@@ -6,9 +6,10 @@ so the answer is deterministic); otherwise the group's first listing by ``(seq,
 product and gives it its id. A listing whose shop or catch copy is null is its own product.
 
 Groups can be very uneven (one shop may own a large share of listings, often with an empty catch
-copy), so founders are chosen with a map-side-combined ``min_by`` aggregate per group and joined
-back on the group key; adaptive execution splits any oversized partition of that join. No step
-collects a group into one task.
+copy), so founders are chosen with a map-side-combined minimum per group and joined back on the group
+key; adaptive execution splits any oversized partition of that join. No step collects a group into one
+task. The minimum carries a founder's place and id only; captions and images are fetched afterwards, for
+founders alone.
 """
 
 from __future__ import annotations
@@ -64,15 +65,14 @@ def with_decided(decided: DataFrame, product: DataFrame, product_category: DataF
 
 def variant_groups(entries: DataFrame, product: DataFrame | None,
                    product_category: DataFrame | None, stored: DataFrame | None = None) -> DataFrame:
-    """One row per variant group: its key, ``stored_id``, ``product_id`` and founder fields.
+    """One row per variant group: its key, ``stored_id``, ``product_id`` and its founder's place.
 
-    ``entries`` come from ``listing_entries``. Founder fields are prefixed ``f_``. Without a
+    ``entries`` come from ``listing_entries``. The founder is named by ``f_seq``, ``f_pos`` and ``f_offer_id``. Without a
     stored catalog (``product`` is None) every group founds its own product. ``stored`` replaces the
     variant index of the stored catalog.
     """
     keyed = with_group_key(entries)
-    founder = F.min_by(F.struct(*[F.col(c) for c in FOUNDER_FIELDS]), F.struct("seq", "pos"))
-    groups = keyed.groupBy(*GROUP).agg(founder.alias("f"))
+    groups = keyed.groupBy(*GROUP).agg(F.min(F.struct("seq", "pos", "offer_id")).alias("f"))
     if product is None or product_category is None:
         groups = groups.withColumn("stored_id", F.lit(None).cast("string"))
     else:
@@ -82,7 +82,7 @@ def variant_groups(entries: DataFrame, product: DataFrame | None,
     return groups.select(
         *GROUP, "stored_id",
         F.coalesce("stored_id", F.col("f.offer_id")).alias("product_id"),
-        *[F.col(f"f.{c}").alias(f"f_{c}") for c in FOUNDER_FIELDS])
+        *[F.col(f"f.{c}").alias(f"f_{c}") for c in ("seq", "pos", "offer_id")])
 
 
 def assign_products(entries: DataFrame, groups: DataFrame) -> DataFrame:
@@ -98,10 +98,10 @@ def assign_products(entries: DataFrame, groups: DataFrame) -> DataFrame:
                          founder.alias("is_founder"))
 
 
-def founders(groups: DataFrame) -> DataFrame:
-    """Founding entries of groups without a stored match, as listing-entry columns."""
-    return (groups.filter(F.col("stored_id").isNull())
-            .select("category_id", *[F.col(f"f_{c}").alias(c) for c in FOUNDER_FIELDS]))
+def founders(entries: DataFrame, groups: DataFrame) -> DataFrame:
+    """The entries that found groups without a stored match. Each response counts once in ``entries``."""
+    places = groups.filter(F.col("stored_id").isNull()).select(F.col("f_seq").alias("seq"), F.col("f_pos").alias("pos"))
+    return entries.join(places, ["seq", "pos"], "left_semi").select("category_id", *FOUNDER_FIELDS)
 
 
 def group_variants(entries: DataFrame, product: DataFrame,

@@ -19,16 +19,16 @@ Jobs by name (see ``JOBS``): ``market_category_tree``, ``apparel_category_tree``
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.operators import apparel, freshness, market, merge, variants, worklists
-from shelfwise.schemas import CATEGORY, OFFER, PRODUCT
+from shelfwise.schemas import CATEGORY, OFFER, PRODUCT, TableSpec
 from shelfwise.session import cut_lineage, lineage_scope
-from shelfwise.sources.catalog import Catalog, CatalogStore
+from shelfwise.sources.catalog import PART_ROWS, Catalog, CatalogStore, Change
 from shelfwise.sources.landed import decode_responses, usable
 
 LISTING_KEYS = ("Items", "pageCount", "meta.category_id")
@@ -39,14 +39,14 @@ QUARANTINE_COLUMNS = ["seq", "site", "kind", "reason"]
 class JobResult:
     """What a job changes. ``output`` is the job's report (for example the new offer table)."""
 
-    changed: dict[str, DataFrame] = field(default_factory=dict)
+    changed: dict[str, Change] = field(default_factory=dict)
     appended: dict[str, DataFrame] = field(default_factory=dict)
     extra: dict[str, DataFrame] = field(default_factory=dict)
     output: DataFrame | None = None
 
     def apply_to(self, catalog: Catalog) -> Catalog:
         """The catalog as it will read after this result is committed (nothing is written)."""
-        tables = dict(self.changed)
+        tables: dict[str, DataFrame | Change] = dict(self.changed)
         for name, rows in self.appended.items():
             tables[name] = catalog.table(name).unionByName(rows.select(*catalog.table(name)
                                                                        .columns))
@@ -58,10 +58,26 @@ def quarantine(decoded: DataFrame) -> DataFrame:
     return decoded.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
 
 
-def _upsert_categories(catalog: Catalog, rows: DataFrame, within: list[str]) -> DataFrame:
+def _upsert(rows: DataFrame, spec: TableSpec, defaults: dict[str, Column] | None = None) -> Change:
+    return Change(rows.select(spec.keys[0]), lambda stored: merge.upsert_rows(stored, rows, spec, defaults))
+
+
+def insert_tags(rows: DataFrame, order: Sequence[str]) -> Change:
+    """Add the tags that the table lacks, each from its first row in this order."""
+    return Change(rows.select("id"), lambda stored: merge.insert_missing(stored, rows, ["id"], order))
+
+
+def _upsert_categories(rows: DataFrame, within: list[str]) -> Change:
     latest = merge.latest_values(rows, ["id"], ["name", "parent_id", "level"], "seq", within)
-    return merge.upsert_rows(catalog.category, latest, CATEGORY,
-                             defaults={"deactivated": F.lit(False)})
+    return _upsert(latest, CATEGORY, {"deactivated": F.lit(False)})
+
+
+def _refresh_images(fresh: DataFrame) -> Change:
+    return Change(fresh.select("product_id"), lambda stored: merge.prune_images(stored, fresh))
+
+
+def _delete(ids: DataFrame, field: str) -> Change:
+    return Change(ids, lambda stored: merge.delete_by_key(stored, ids, field))
 
 
 def compute_market_category_tree(responses: DataFrame, catalog: Catalog) -> JobResult:
@@ -69,20 +85,20 @@ def compute_market_category_tree(responses: DataFrame, catalog: Catalog) -> JobR
     decoded = decode_responses(responses, "genre")
     genres = decoded.filter(F.col("reason").isNull())
     rows = market.genre_categories(genres)
-    category = _upsert_categories(catalog, rows, ["pos"])
+    category = _upsert_categories(rows, ["pos"])
     return JobResult(changed={"catalog_category": category},
                      extra={"quarantine_genre": quarantine(decoded),
                             "next_genre_requests": worklists.genre_frontier(genres)},
-                     output=category)
+                     output=category.apply(catalog.category))
 
 
 def compute_apparel_category_tree(responses: DataFrame, catalog: Catalog) -> JobResult:
     """Upsert the three-level apparel taxonomy."""
     decoded = decode_responses(responses, "taxonomy")
     rows = apparel.taxonomy_categories(decoded.filter(F.col("reason").isNull()))
-    category = _upsert_categories(catalog, rows, ["level", "pos"])
+    category = _upsert_categories(rows, ["level", "pos"])
     return JobResult(changed={"catalog_category": category},
-                     extra={"quarantine_taxonomy": quarantine(decoded)}, output=category)
+                     extra={"quarantine_taxonomy": quarantine(decoded)}, output=category.apply(catalog.category))
 
 
 def compute_market_listing_ingest(responses: DataFrame, catalog: Catalog,
@@ -98,29 +114,22 @@ def compute_market_listing_ingest(responses: DataFrame, catalog: Catalog,
         decided, catalog.product, catalog.product_category)
     groups = cut_lineage(variants.variant_groups(entries, catalog.product,
                                                  catalog.product_category, stored))
-    founders = variants.founders(groups)
+    founders = variants.founders(entries, groups)
     assigned = variants.assign_products(entries, groups)
 
     # Products: founders of groups with no stored match; stored matches stay untouched.
-    founded = founders.select(
-            F.col("offer_id").alias("id"), F.col("item_name").alias("name"),
-            F.col("item_caption").alias("description"), F.col("rating").alias("site_avg_rating"),
-            F.col("reviews").alias("site_reviews_count"), "shop_code", "shop_url", "catch_copy",
-            F.lit(False).alias("can_choose_tags"), F.col("fetched_at").alias("modified_at"),
-            "seq", "pos")
+    founded = market.founder_products(founders, "seq", "pos")
     product_cols = [c for c in PRODUCT.columns if c not in ("id", "is_active")]
-    product_rows = merge.latest_values(founded, ["id"], product_cols)
-    product = merge.upsert_rows(catalog.product, product_rows, PRODUCT,
-                                defaults={"is_active": F.lit(True)})
+    product = _upsert(merge.latest_values(founded, ["id"], product_cols), PRODUCT, {"is_active": F.lit(True)})
 
     links = variants.founder_category_links(founders, catalog.category)
     new_links = links.join(catalog.product_category, ["product_id", "category_id"], "left_anti")
-    images = merge.prune_images(catalog.product_image, market.founder_images(founders))
+    images = _refresh_images(market.founder_images(founders))
 
     tag_rows = market.tag_rows(listings, "TagInformation")
-    tag = merge.insert_missing(catalog.tag, tag_rows, ["id"], ("seq", "gpos", "tpos"))
+    tag = insert_tags(tag_rows, ("seq", "gpos", "tpos"))
     pairs = market.entry_tag_pairs(entries)
-    known = tag.select(F.col("id").alias("tag_id"))
+    known = tag.apply(catalog.tag).select(F.col("id").alias("tag_id"))
     linked = (pairs.join(known, "tag_id", "left_semi")
               .select("productinventory_id", "tag_id").distinct())
     new_tags = linked.join(catalog.offer_tag, ["productinventory_id", "tag_id"], "left_anti")
@@ -135,24 +144,25 @@ def compute_market_listing_ingest(responses: DataFrame, catalog: Catalog,
                         F.col("price").alias("site_price"), F.col("item_url").alias("product_url"),
                         F.col("item_name").alias("name"), "seq", "pos"),
         ["id"], ["product_id", "item_code", "site_price", "product_url", "name"])
-    offer = merge.upsert_rows(catalog.offer, offer_rows, OFFER)
+    offer = _upsert(offer_rows, OFFER)
     return JobResult(
         changed={"catalog_product": product, "catalog_product_image": images,
-                 "catalog_tag": tag, "catalog_offer": offer},
-        appended={"pending_tag_links": waiting, "catalog_product_category": new_links,
-                  "catalog_offer_tag": new_tags},
+                 "catalog_tag": tag, "catalog_offer": offer,
+                 "pending_tag_links": Change(waiting.select("productinventory_id"),
+                                             lambda stored: stored.unionByName(waiting.select(*stored.columns)))},
+        appended={"catalog_product_category": new_links, "catalog_offer_tag": new_tags},
         extra={"quarantine_listing": quarantine(decoded), "variants_seen": groups.where(
             "_solo is null").select("category_id", "shop_code", "catch_copy",
                                     F.col("product_id").alias("stored_id"))},
-        output=offer)
+        output=offer.apply(catalog.offer))
 
 
 def compute_apparel_product_ingest(responses: DataFrame, catalog: Catalog,
                                    details_state: DataFrame | None = None) -> JobResult:
     """Apply details and SKU documents: products, categories, images, tags, offers, links.
 
-    ``details_state`` holds usable details of earlier batches (``seq, item_code, colors, sizes,
-    chip``) so a SKU response can find a detail that landed before it.
+    ``details_state`` holds usable details of earlier batches so a SKU response can find a detail that
+    landed before it. With it, the result says how that state changes.
     """
     decoded_details = cut_lineage(decode_responses(responses, "detail"))
     details = decoded_details.filter(F.col("reason").isNull())
@@ -162,32 +172,29 @@ def compute_apparel_product_ingest(responses: DataFrame, catalog: Catalog,
     rows = apparel.detail_products(details).withColumn("modified_at", F.col("fetched_at")) \
         .withColumn("pos", F.lit(0))
     product_cols = [c for c in PRODUCT.columns if c not in ("id", "is_active", "catch_copy")]
-    product = merge.upsert_rows(catalog.product,
-                                merge.latest_values(rows, ["id"], product_cols), PRODUCT,
-                                defaults={"is_active": F.lit(True)})
+    product = _upsert(merge.latest_values(rows, ["id"], product_cols), PRODUCT, {"is_active": F.lit(True)})
 
     crumbs = merge.keep_last(apparel.breadcrumb_categories(details), ["id"], ["seq"])
-    new_cats = (crumbs.join(catalog.category.select("id"), "id", "left_anti")
-                .select("id", "name", "parent_id", "level",
-                        F.lit(False).alias("deactivated")))
-    category = catalog.category.unionByName(new_cats)
+    new_cats = crumbs.select("id", "name", "parent_id", "level", F.lit(False).alias("deactivated"))
+    category = Change(crumbs.select("id"), lambda stored: stored.unionByName(
+        new_cats.join(stored.select("id"), "id", "left_anti")))
     links = apparel.breadcrumb_links(details)
     new_links = links.join(catalog.product_category, ["product_id", "category_id"], "left_anti")
 
     lists = apparel.detail_image_lists(details).filter(F.size("urls") > 0)
     fresh = (merge.keep_last(lists, ["product_id"], ["seq"])
              .select("product_id", F.explode("urls").alias("url")))
-    images = merge.prune_images(catalog.product_image, fresh)
+    images = _refresh_images(fresh)
 
-    context = apparel.detail_context(details)
+    seen = context = apparel.detail_context(details)
     if details_state is not None:
-        context = context.unionByName(details_state).dropDuplicates(["seq"])
+        context = seen.unionByName(details_state.select(*seen.columns)).dropDuplicates(["seq"])
     entries = cut_lineage(apparel.sku_entries(skus, context))
     slugged = apparel.slugged_entries(entries)
     offer_rows = merge.keep_last(apparel.sku_offer_rows(slugged), ["id"],
                                  ["seq", -F.col("pos")]).drop("seq", "pos")
-    offer = (catalog.offer.join(offer_rows.select("id"), "id", "left_anti")
-             .unionByName(offer_rows.select(*OFFER.columns)))
+    offer = Change(offer_rows.select("id"), lambda stored: stored.join(
+        offer_rows.select("id"), "id", "left_anti").unionByName(offer_rows.select(*OFFER.columns)))
 
     # Order of first appearance: the fixed option groups, then per response its descriptive
     # tags before its colour and size tags.
@@ -200,36 +207,62 @@ def compute_apparel_product_ingest(responses: DataFrame, catalog: Catalog,
         .unionByName(apparel.option_groups(responses.sparkSession).select(
             F.lit(-1).cast("bigint").alias("seq"), F.lit(0).alias("src"), F.lit(0).alias("pos"),
             F.lit(0).alias("sub"), "id", "name", "group_id")))
-    tag = merge.insert_missing(catalog.tag, tag_rows, ["id"], order)
+    tag = insert_tags(tag_rows, order)
     option = apparel.option_links(slugged)
     new_tags = option.join(catalog.offer_tag, ["productinventory_id", "tag_id"], "left_anti")
 
     rejected_entries = entries.filter(F.col("reason").isNotNull()).select(
         "seq", "pos", "l2_id", "reason")
     unusable = quarantine(decoded_details).unionByName(quarantine(decoded_skus))
+    changed = {"catalog_product": product, "catalog_category": category,
+               "catalog_product_image": images, "catalog_tag": tag, "catalog_offer": offer}
+    if details_state is not None:
+        changed["apparel_detail_state"] = _advance_details(details_state, seen, skus)
     return JobResult(
-        changed={"catalog_product": product, "catalog_category": category,
-                 "catalog_product_image": images, "catalog_tag": tag, "catalog_offer": offer},
+        changed=changed,
         appended={"catalog_product_category": new_links, "catalog_offer_tag": new_tags},
-        extra={"quarantine_apparel": unusable, "rejected_sku_entries": rejected_entries,
-               "details_seen": apparel.detail_context(details)},
-        output=offer)
+        extra={"quarantine_apparel": unusable, "rejected_sku_entries": rejected_entries},
+        output=offer.apply(catalog.offer))
+
+
+def _advance_details(state: DataFrame, seen: DataFrame, skus: DataFrame) -> Change:
+    """Add the details of a batch to the state, and let go of those that nothing waits for.
+
+    Each item keeps its newest detail, so that a SKU response that is fetched again still finds it, and
+    older ones until their SKU response has arrived.
+    """
+    new = seen.withColumn("has_skus", F.lit(False))
+    answered = skus.select(F.expr("try_cast(meta['detail_seq'] as bigint)").alias("seq"), F.lit(True).alias("_now")).distinct()
+    items = new.select("item_code").unionByName(state.join(answered, "seq", "left_semi").select("item_code"))
+    newest = F.max("seq").over(Window.partitionBy("item_code"))
+
+    def advance(stored: DataFrame) -> DataFrame:
+        rows = stored.unionByName(new.select(*stored.columns)).join(answered, "seq", "left")
+        rows = rows.withColumn("has_skus", F.col("has_skus") | F.coalesce("_now", F.lit(False)))
+        return rows.withColumn("_newest", newest).where("seq = _newest or not has_skus").select(*stored.columns)
+
+    return Change(items, advance)
 
 
 def compute_tag_backfill(responses: DataFrame, catalog: Catalog) -> JobResult:
     """Insert late tags from tag documents and release the links that waited for them."""
     decoded = decode_responses(responses, "tag")
     rows = market.tag_rows(decoded.filter(F.col("reason").isNull()), "tagGroups")
-    tag = merge.insert_missing(catalog.tag, rows, ["id"], ("seq", "gpos", "tpos"))
-    known = tag.select(F.col("id").alias("tag_id"))
-    pending = catalog.pending
-    released = (pending.join(known, "tag_id", "left_semi")
+    tag = insert_tags(rows, ("seq", "gpos", "tpos"))
+    tags = tag.apply(catalog.tag)
+    changed, new_tags = release_pending(catalog, tags.select(F.col("id").alias("tag_id")))
+    return JobResult(changed={"catalog_tag": tag, "pending_tag_links": changed},
+                     appended={"catalog_offer_tag": new_tags},
+                     extra={"quarantine_tag": quarantine(decoded)}, output=tags)
+
+
+def release_pending(catalog: Catalog, known: DataFrame) -> tuple[Change, DataFrame]:
+    """What goes from the pending links once their tag is among the ``known``, and the new offer-tag links."""
+    released = (catalog.pending.join(known, "tag_id", "left_semi")
                 .select("productinventory_id", "tag_id").distinct())
     new_tags = released.join(catalog.offer_tag, ["productinventory_id", "tag_id"], "left_anti")
-    still = pending.join(known, "tag_id", "left_anti")
-    return JobResult(changed={"catalog_tag": tag, "pending_tag_links": still},
-                     appended={"catalog_offer_tag": new_tags},
-                     extra={"quarantine_tag": quarantine(decoded)}, output=tag)
+    return Change(released.select("productinventory_id"), lambda stored: stored.join(
+        released, ["productinventory_id", "tag_id"], "left_anti").select(*stored.columns)), new_tags
 
 
 def compute_delist_products(responses: DataFrame, catalog: Catalog) -> JobResult:
@@ -238,22 +271,17 @@ def compute_delist_products(responses: DataFrame, catalog: Catalog) -> JobResult
         F.col("status").between(200, 299))
     ids = freshness.delisted(freshness.latest_recheck(rechecks)).select(
         F.col("product_id").alias("id"))
-    product = merge.delete_by_key(catalog.product, ids, "id")
-    offer = merge.delete_by_key(catalog.offer, ids, "product_id")
     removed = catalog.offer.join(ids.withColumnRenamed("id", "product_id"), "product_id",
-                                 "left_semi").select(F.col("id"))
+                                 "left_semi").select("id")
+    offer = _delete(removed, "id")
     return JobResult(
-        changed={"catalog_product": product, "catalog_offer": offer,
-                 "catalog_product_image": merge.delete_by_key(catalog.product_image, ids,
-                                                              "product_id"),
-                 "catalog_product_category": merge.delete_by_key(catalog.product_category, ids,
-                                                                 "product_id"),
-                 "catalog_offer_tag": merge.delete_by_key(catalog.offer_tag, removed,
-                                                          "productinventory_id"),
-                 "pending_tag_links": merge.delete_by_key(catalog.pending, removed,
-                                                          "productinventory_id")},
+        changed={"catalog_product": _delete(ids, "id"), "catalog_offer": offer,
+                 "catalog_product_image": _delete(ids, "product_id"),
+                 "catalog_product_category": _delete(ids, "product_id"),
+                 "catalog_offer_tag": _delete(removed, "productinventory_id"),
+                 "pending_tag_links": _delete(removed, "productinventory_id")},
         extra={"delisted_ids": ids},
-        output=offer.select("id", "product_id"))
+        output=offer.apply(catalog.offer).select("id", "product_id"))
 
 
 def compute_market_stale_sweep(responses: DataFrame, catalog: Catalog,
@@ -308,15 +336,15 @@ def run_job(store: CatalogStore, name: str, responses: DataFrame, **params) -> C
     with lineage_scope(store.spark):
         result = JOBS[name](responses, store.latest(), **params)
         # State that only streams keep from batch to batch.
-        extra = {k: v for k, v in result.extra.items() if k not in ("variants_seen", "details_seen")}
-        if result.output is not None and name in ("market_stale_sweep",):
+        extra = {k: v for k, v in result.extra.items() if k != "variants_seen"}
+        if name == "market_stale_sweep":
             extra["report"] = result.output
-        extra.pop("variants_seen", None)
         return store.commit(result.changed, meta={"job": name}, extra=extra,
                             appended=result.appended)
 
 
-def open_store(spark: SparkSession, root: str, base_folder: str | None = None) -> CatalogStore:
+def open_store(spark: SparkSession, root: str, base_folder: str | None = None,
+               part_rows: int = PART_ROWS) -> CatalogStore:
     """A catalog store at ``root`` whose version 0 is the catalog stored in ``base_folder``."""
     base = Catalog.from_folder(spark, base_folder) if base_folder else None
-    return CatalogStore(spark, root, base)
+    return CatalogStore(spark, root, base, part_rows)

@@ -28,9 +28,10 @@ def listing_entries(responses: DataFrame, required=LISTING_KEYS,
     return cut_lineage(entries) if reused else entries
 
 
-def _grouped(spark: SparkSession, folder: str, reused: bool = False, dedupe: bool = False):
+def _grouped(spark: SparkSession, folder: str):
+    """The catalog, all listing entries (parsed once, as grouping reads them twice) and their groups."""
     catalog = catalog_of(spark, folder)
-    entries = listing_entries(responses_of(spark, folder), reused=reused, dedupe=dedupe)
+    entries = listing_entries(responses_of(spark, folder), reused=True)
     groups = variants.variant_groups(entries, catalog.product, catalog.product_category)
     return catalog, entries, groups
 
@@ -60,13 +61,13 @@ def group_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 def listing_products(spark: SparkSession, folder: str) -> DataFrame:
     """One new product per founding listing."""
-    _, _, groups = _grouped(spark, folder)
-    return market.founder_products(variants.founders(groups)).drop("modified_at")
+    _, entries, groups = _grouped(spark, folder)
+    return market.founder_products(variants.founders(entries, groups)).drop("modified_at")
 
 
 def listing_offers(spark: SparkSession, folder: str) -> DataFrame:
     """Each listing entry as an offer of its variant group's product."""
-    _, entries, groups = _grouped(spark, folder, reused=True, dedupe=True)
+    _, entries, groups = _grouped(spark, folder)
     assigned = variants.assign_products(entries, groups)
     return assigned.select("seq", F.col("offer_id").alias("id"), "product_id", "item_code",
                            F.col("price").alias("site_price"),
@@ -76,14 +77,14 @@ def listing_offers(spark: SparkSession, folder: str) -> DataFrame:
 
 def listing_images(spark: SparkSession, folder: str) -> DataFrame:
     """Image URLs of each newly founded product, cut before any query string."""
-    _, _, groups = _grouped(spark, folder)
-    return market.founder_images(variants.founders(groups))
+    _, entries, groups = _grouped(spark, folder)
+    return market.founder_images(variants.founders(entries, groups))
 
 
 def ancestor_links(spark: SparkSession, folder: str) -> DataFrame:
     """Links of each new product to its listing's category and all that category's ancestors."""
-    catalog, _, groups = _grouped(spark, folder)
-    return variants.founder_category_links(variants.founders(groups), catalog.category)
+    catalog, entries, groups = _grouped(spark, folder)
+    return variants.founder_category_links(variants.founders(entries, groups), catalog.category)
 
 
 def _tags_and_pairs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:

@@ -25,6 +25,12 @@ class TableSpec:
     ddl: str
     keys: tuple[str, ...]
     policy: str
+    part_by: str = ""
+
+    @property
+    def part_key(self) -> str:
+        """The column by which the stored table is parted; a job knows its values for all that it changes."""
+        return self.part_by or self.keys[0]
 
     @property
     def schema(self) -> StructType:
@@ -58,13 +64,14 @@ OFFER_TAG = TableSpec("catalog_offer_tag", "productinventory_id string, tag_id s
                       ("productinventory_id", "tag_id"), "keep")
 PENDING_TAG_LINK = TableSpec("pending_tag_links",
                              "productinventory_id string, tag_id string, first_seen timestamp_ntz",
-                             (), "append")
-# Usable apparel details kept between stream batches, so a SKU response can find its detail.
+                             (), "append", part_by="productinventory_id")
+# Usable apparel details kept between stream batches, so a SKU response can find its detail, and whether
+# it has come.
 DETAIL_STATE = TableSpec(
     "apparel_detail_state",
-    "seq bigint, item_code string, colors array<struct<displayCode:string,name:string>>, "
+    "seq bigint, item_code string, has_skus boolean, colors array<struct<displayCode:string,name:string>>, "
     "sizes array<struct<displayCode:string,name:string>>, chip map<string,string>",
-    ("seq",), "append")
+    ("item_code", "seq"), "update")
 # The product that each variant key was given by a stream, so that later batches decide alike.
 VARIANT_STATE = TableSpec(
     "variant_state", "category_id string, shop_code string, catch_copy string, stored_id string",

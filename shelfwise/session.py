@@ -91,8 +91,19 @@ def lineage_scope(spark: SparkSession) -> Iterator[None]:
             _remove(spark, path)
 
 
+def _file_system(spark: SparkSession, path: str):
+    """``path`` and the file system that holds it, whichever that is."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder, folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def _remove(spark: SparkSession, path: str) -> None:
-    """Delete one folder this library wrote, on whatever file system holds it."""
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    """Delete one folder that this library wrote in the same run."""
+    folder, files = _file_system(spark, path)
+    files.delete(folder, True)
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """The names in a folder, in order; none if it doesn't exist."""
+    folder, files = _file_system(spark, path)
+    return sorted(entry.getPath().getName() for entry in files.listStatus(folder)) if files.exists(folder) else []

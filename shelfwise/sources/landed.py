@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -45,6 +46,24 @@ def write_responses(responses: DataFrame, path: str, mode: str = "append",
      .write.mode(mode).partitionBy("site", "kind").parquet(path))
 
 
+def first_copies(responses: DataFrame) -> DataFrame:
+    """``responses`` with one row for each ``seq``: re-delivered copies are left out.
+
+    Copies are found by the addresses of their rows in the files, so bodies aren't shuffled. The first
+    address of each ``seq`` stays. Only the addresses of the copies, which are rare, are joined with the
+    rows, and adaptive execution sends them to all tasks if they are few. Responses that don't come
+    straight from files have no addresses and are told apart by a shuffle of whole rows.
+    """
+    try:
+        placed = responses.select("*", F.struct("_metadata.file_path", "_metadata.row_index").alias("_place"))
+    except AnalysisException:
+        return responses.dropDuplicates(["seq"])
+    repeated = (placed.groupBy("seq").agg(F.min("_place").alias("_first"), F.count("*").alias("_copies"))
+                .where("_copies > 1").select("seq", "_first"))
+    return (placed.join(repeated, "seq", "left").where("_first is null or _place = _first")
+            .select(*responses.columns))
+
+
 def _key_column(doc: Column, key: str) -> Column:
     if key.startswith("meta."):
         return F.col("meta").getItem(key[len("meta."):])
@@ -70,18 +89,17 @@ def decode_responses(responses: DataFrame, kind: str, required: Sequence[str] |
     Returns the envelope columns, ``doc`` (the body parsed with the kind's payload schema),
     ``reason`` (null for a usable response) and ``is_object`` (the body is a complete JSON
     object). ``required`` overrides the kind's required keys.
-    Copies with an equal ``seq`` are dropped after parsing, so only the parsed fields the caller
-    uses travel through the shuffle.
+    Of copies with an equal ``seq`` one stays, see :func:`first_copies`.
     """
     required = REQUIRED_KEYS[kind] if required is None else tuple(required)
     site = site or SITE_OF_KIND[kind]
     doc = F.from_json("body", PAYLOAD_DDL[kind])
-    out = (responses.filter((F.col("site") == site) & (F.col("kind") == kind))
+    rows = responses.filter((F.col("site") == site) & (F.col("kind") == kind))
+    return ((first_copies(rows) if dedupe else rows)
            .select(*ENVELOPE, "body", doc.alias("doc"))
            .withColumn("reason", rejection_reason(F.col("doc"), required))
            .withColumn("is_object", F.json_object_keys("body").isNotNull())
            .drop("body"))
-    return out.dropDuplicates(["seq"]) if dedupe else out
 
 
 def usable(responses: DataFrame, kind: str, required: Sequence[str] | None = None,
