@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.texts import map_texts, spread_sample
+from shelfwise.llm.texts import map_texts, small_batches, spread_sample
 
 SYMBOLS = b"#*$%&|<>"
 WINDOW = 8
@@ -190,7 +190,7 @@ def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = CORPUS_RULES,
     at = docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = batch.column(at).cast(pa.binary()).to_pylist()
             yield batch.filter(pa.array([not _rejected(data, ordered) for data in texts], pa.bool_()))
 

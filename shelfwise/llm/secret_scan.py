@@ -21,7 +21,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from shelfwise.llm.texts import map_texts
+from shelfwise.llm.texts import map_texts, small_batches
 
 #: The order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "identifier", "credential", "endpoint")
@@ -153,7 +153,7 @@ def mask_secrets(docs: DataFrame) -> DataFrame:
     at = docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = [mask(text) for text in batch.column(at).to_pylist()]
             yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))
 

@@ -48,6 +48,18 @@ def map_texts(docs: DataFrame, worker: Callable[[], Callable], schema: str,
     return docs.select(*keep, text).mapInArrow(run, f"{kept}, {schema}")
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows, a few at a time, so that only few texts are held as Python objects besides.
+
+    Python workers serve one stage after another. The memory that this one no longer needs is given back
+    at its end.
+    """
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+    pa.default_memory_pool().release_unused()
+
+
 def number_rows(docs: DataFrame) -> DataFrame:
     """``row, doc``: a number for each row of ``docs``, and all its columns as one struct.
 
