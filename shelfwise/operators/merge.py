@@ -18,7 +18,7 @@ from shelfwise.schemas import TableSpec
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep the first row per key by ``order`` (ascending).
 
-    Implemented as ``min_by`` in a hash aggregate rather than a ranking window: the aggregate
+    Implemented as ``min_by`` in an aggregate rather than a ranking window: the aggregate
     combines rows map-side before the shuffle, so a key that holds a large share of all rows is
     reduced on every executor instead of landing whole in one task.
     """
