@@ -1,34 +1,20 @@
 """Category trees: ancestor closure, roots, leaves, ingestion targets, cycles, subtree counts.
 
 The category table is an adjacency list (``id``, ``parent_id``) of any depth that may hold
-cycles and dangling parents. The ancestor closure is computed with a recursive CTE over
-categories only (never over products); each chain carries its path, so a cycle ends just before an
-id repeats. The closure is a vocabulary-sized table: joins against it are left to adaptive
-execution, which broadcasts it once its measured size is small.
+cycles and dangling parents. The ancestor closure is computed over categories only (never over
+products), in a number of rounds that grows with the logarithm of the tree's depth. The closure is a
+vocabulary-sized table: joins against it are left to adaptive execution, which broadcasts it once its
+measured size is small.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.keys import site_of
 from shelfwise.session import cut_lineage
 
-_ANCESTORS_SQL = """
-WITH RECURSIVE walk(category_id, depth, ancestor_id, path) AS (
-  SELECT id, 0, id, array(id) FROM {category} WHERE id IS NOT NULL
-  UNION ALL
-  SELECT w.category_id, w.depth + 1, c.parent_id, array_append(w.path, c.parent_id)
-  FROM walk w JOIN {category} c ON c.id = w.ancestor_id
-  WHERE c.parent_id IS NOT NULL AND NOT array_contains(w.path, c.parent_id)
-)
-SELECT category_id, depth, ancestor_id FROM walk
-"""
-
 
 def category_ancestors(spark: SparkSession, category: DataFrame) -> DataFrame:
     """``(category_id, depth, ancestor_id)``: each category (depth 0), then its parents.
@@ -36,27 +22,30 @@ def category_ancestors(spark: SparkSession, category: DataFrame) -> DataFrame:
     A walk stops at a null parent, after a parent id that is not in the table (which is included
     and ends the walk), or just before an id already on its chain. ``deactivated`` is ignored.
 
-    The recursion runs one Spark job per tree level, and callers read the closure several times
-    (leaves, inactive ancestors, subtrees), so it is written once to the shared checkpoint folder
-    and every reader scans that small table instead of repeating the walk.
+    Each category holds its chain so far, and a join appends the chain of the last id on it, so chains
+    double in length. A chain that is shorter than it could be has ended. Every other time the chains are
+    written to the shared checkpoint folder, so callers that read the closure several times don't repeat
+    the walk.
     """
-    edges = category.select("id", "parent_id").dropDuplicates(["id"])
-    with _unlimited_recursion(spark):
-        return cut_lineage(spark.sql(_ANCESTORS_SQL, category=edges))
-
-
-@contextmanager
-def _unlimited_recursion(spark: SparkSession) -> Iterator[None]:
-    """Lift Spark's default limits on levels and rows: a walk that carries its path always ends."""
-    limits = ("spark.sql.cteRecursionLevelLimit", "spark.sql.cteRecursionRowLimit")
-    before = {name: spark.conf.get(name) for name in limits}
-    try:
-        for name in limits:
-            spark.conf.set(name, "-1")
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+    chains = (category.where("id is not null").select("id", "parent_id").dropDuplicates(["id"])
+              .select("id", F.array_compact(F.array("id", "parent_id")).alias("chain")))
+    chains = chains.select("id", F.array_distinct("chain").alias("chain"))
+    length = 2
+    while True:
+        for _ in range(2):
+            chains, length = _doubled(chains, length), 2 * length - 1
+        chains = cut_lineage(chains)
+        if chains.where(F.size("chain") == length).isEmpty():
+            return chains.select(F.col("id").alias("category_id"), F.posexplode("chain").alias("depth", "ancestor_id"))
+
+
+def _doubled(chains: DataFrame, length: int) -> DataFrame:
+    """Append to each chain of full ``length`` that of its last id, up to the first repeated id."""
+    following = chains.select(F.col("id").alias("_last"), F.col("chain").alias("_following"))
+    last = F.when(F.size("chain") == length, F.element_at("chain", -1))
+    joined = F.array_distinct(F.concat("chain", F.coalesce("_following", F.array().cast("array<string>"))))
+    return (chains.withColumn("_last", last).join(following, "_last", "left")
+            .select("id", joined.alias("chain")))
 
 
 def is_active(col: str = "deactivated"):

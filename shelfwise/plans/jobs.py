@@ -13,7 +13,7 @@ The stream chains several ``compute_*`` steps over one micro-batch and commits o
 
 Jobs by name (see ``JOBS``): ``market_category_tree``, ``apparel_category_tree``,
 ``market_listing_ingest``, ``apparel_product_ingest``, ``tag_backfill``, ``market_stale_sweep``,
-``delist_products``.
+``delist_products``, ``apparel_withdrawal_sweep``, ``category_retirement``, ``catalog_repair``.
 """
 
 from __future__ import annotations
@@ -21,12 +21,24 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfwise.operators import apparel, freshness, market, merge, variants, worklists
-from shelfwise.schemas import CATEGORY, OFFER, PRODUCT, TableSpec
+from shelfwise.operators import (
+    apparel,
+    freshness,
+    hierarchy,
+    market,
+    merge,
+    repair,
+    retirement,
+    variants,
+    withdrawal,
+    worklists,
+)
+from shelfwise.schemas import CATEGORY, OFFER, PRODUCT, SPECS, TableSpec
 from shelfwise.session import cut_lineage, lineage_scope
 from shelfwise.sources.catalog import PART_ROWS, Catalog, CatalogStore, Change
 from shelfwise.sources.landed import decode_responses, usable
@@ -311,6 +323,52 @@ def compute_market_stale_sweep(responses: DataFrame, catalog: Catalog,
                      output=outcome)
 
 
+def compute_apparel_withdrawal_sweep(responses: DataFrame, catalog: Catalog) -> JobResult:
+    """Report which active apparel products the shop's index still lists; nothing is deleted."""
+    decoded = decode_responses(responses, "index")
+    pages = cut_lineage(withdrawal.index_pages(decoded))
+    return JobResult(extra={"quarantine_index": quarantine(decoded)},
+                     output=withdrawal.listing_outcomes(pages, catalog.product, catalog.product_category))
+
+
+def compute_category_retirement(responses: DataFrame, catalog: Catalog) -> JobResult:
+    """Deactivate the categories that the shops' trees no longer name; none is ever switched on."""
+    retired = cut_lineage(retirement.retired_categories(
+        usable(responses, "genre"), usable(responses, "taxonomy"), catalog.category))
+    off = retired.withColumn("deactivated", F.lit(True))
+    category = Change(retired, lambda stored: merge.update_rows(stored, off, ["id"]))
+    return JobResult(changed={"catalog_category": category}, output=category.apply(catalog.category))
+
+
+def compute_catalog_repair(responses: DataFrame, catalog: Catalog) -> JobResult:
+    """Remove repeated rows and rows without an owner, and restore lost ancestor links of the marketplace.
+
+    The stored tables alone decide; ``responses`` is not read. The report has one row per table and key whose
+    number of rows changes.
+    """
+    links = catalog.product_category.withColumn("stored", F.lit(1)).unionByName(
+        repair.lost_ancestors(catalog.product_category, hierarchy.category_ancestors(
+            responses.sparkSession, catalog.category)).withColumn("stored", F.lit(0)))
+    products = catalog.product.select("id")
+    offers = catalog.offer.join(products.withColumnRenamed("id", "product_id"), "product_id", "left_semi").select("id")
+    link = ["productinventory_id", "tag_id"]
+    checks: dict[str, tuple] = {
+        "catalog_category": (catalog.category, ["id"]), "catalog_product": (catalog.product, ["id"]),
+        "catalog_offer": (catalog.offer, ["id"], "product_id", products),
+        "catalog_product_image": (catalog.product_image, ["product_id", "url"], "product_id", products),
+        "catalog_product_category": (links, ["product_id", "category_id"], "product_id", products),
+        "catalog_offer_tag": (catalog.offer_tag, link, "productinventory_id", offers),
+        "pending_tag_links": (catalog.pending, link, "productinventory_id", offers)}
+    changed, reports = {}, []
+    for name, (rows, keys, *owner) in checks.items():
+        found = cut_lineage(repair.key_changes(rows, keys, *owner))
+        changed[name] = Change(found.select(SPECS[name].part_key), lambda stored, rest=(found, keys, *owner):
+                               repair.apply_key_changes(stored, *rest))
+        reports.append(found.select(F.lit(name).alias("table_name"), F.concat_ws("|", *keys).alias("row_key"),
+                                    "rows_before", "rows_after"))
+    return JobResult(changed=changed, output=reduce(DataFrame.unionByName, reports))
+
+
 JOBS: dict[str, Callable[..., JobResult]] = {
     "market_category_tree": compute_market_category_tree,
     "apparel_category_tree": compute_apparel_category_tree,
@@ -319,7 +377,12 @@ JOBS: dict[str, Callable[..., JobResult]] = {
     "tag_backfill": compute_tag_backfill,
     "market_stale_sweep": compute_market_stale_sweep,
     "delist_products": compute_delist_products,
+    "apparel_withdrawal_sweep": compute_apparel_withdrawal_sweep,
+    "category_retirement": compute_category_retirement,
+    "catalog_repair": compute_catalog_repair,
 }
+#: Jobs whose output is a report of its own, to be kept with the version.
+REPORTING = ("market_stale_sweep", "apparel_withdrawal_sweep", "catalog_repair")
 
 # Dependency order of a full refresh: category trees first (the product jobs take their targets
 # from them), then ingestion, late tags, and the sweep over the refreshed catalog.
@@ -337,7 +400,7 @@ def run_job(store: CatalogStore, name: str, responses: DataFrame, **params) -> C
         result = JOBS[name](responses, store.latest(), **params)
         # State that only streams keep from batch to batch.
         extra = {k: v for k, v in result.extra.items() if k != "variants_seen"}
-        if name == "market_stale_sweep":
+        if name in REPORTING:
             extra["report"] = result.output
         return store.commit(result.changed, meta={"job": name}, extra=extra,
                             appended=result.appended)

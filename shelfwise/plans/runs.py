@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import freshness
+from shelfwise.operators.changes import row_changes
 from shelfwise.plans import jobs
 from shelfwise.plans.inputs import responses_of
 from shelfwise.session import new_run_dir
@@ -60,6 +61,39 @@ def market_stale_sweep_job(spark: SparkSession, folder: str,
     return spark.read.parquet(version.paths["report"])
 
 
+def apparel_withdrawal_sweep_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Active apparel products by whether the shop's index still lists them, from the written report.
+
+    Withdrawn products are reported, not deleted.
+    """
+    return spark.read.parquet(_run(spark, folder, "apparel_withdrawal_sweep").paths["report"])
+
+
+def category_retirement_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored category's flag once those that the shops' trees no longer name are switched off."""
+    return _run(spark, folder, "category_retirement").category.select("id", "deactivated")
+
+
+def catalog_repair_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored rows that were repeated, orphaned or missing and are now repaired, by table and key."""
+    return spark.read.parquet(_run(spark, folder, "catalog_repair").paths["report"])
+
+
+def offer_change_feed_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What ingesting all landed responses changes in the stored offers, published as a table.
+
+    A shop front that applies the rows to its copy of the offers has the new catalog.
+    """
+    run = new_run_dir(spark, "offer_change_feed")
+    store = jobs.open_store(spark, f"{run}/catalog", folder)
+    before, responses = store.latest(), responses_of(spark, folder)
+    for name in ("market_listing_ingest", "apparel_product_ingest", "delist_products"):
+        after = jobs.run_job(store, name, responses)
+    feed = row_changes(before.offer, after.offer, "id", {"site_price": "old_price"})
+    feed.write.parquet(f"{run}/feed")
+    return spark.read.schema(feed.schema).parquet(f"{run}/feed")
+
+
 def catalog_refresh_run(spark: SparkSession, folder: str,
                         as_of: dt.datetime = freshness.DEFAULT_AS_OF) -> DataFrame:
     """A full refresh in dependency order; one row per job with its version and table sizes.

@@ -51,6 +51,9 @@ PLANS = {
     "catalog_search_export_job": storefront.catalog_search_export_job,
     "category_tag_facets": storefront.category_tag_facets,
     "market_listing_ingest_job": runs.market_listing_ingest_job,
+    "apparel_withdrawal_sweep_job": runs.apparel_withdrawal_sweep_job,
+    "category_retirement_job": runs.category_retirement_job,
+    "catalog_repair_job": runs.catalog_repair_job,
 }
 
 CASES = [name for name in PLANS if reference_sql(name) is not None]
