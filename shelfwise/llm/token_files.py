@@ -82,8 +82,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
 
     Every document (null text: empty) is its token ids and then the end id 0. The documents are
     range-partitioned by id before they are encoded, so each is encoded once, and shards follow
-    each other in id order; rows without an id come first. A task that is lost is run again and
-    replaces its own file.
+    each other in id order; rows without an id come first. Different texts under one id, or without any,
+    are spread over several tasks and follow each other in no set order. Whole texts are encoded, repeated
+    rows each count, and an empty table gives no rows. A task that is lost is run again and replaces its own file.
     """
     definition = ship_tokenizer(docs.sparkSession, tokenizer)
     id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -114,7 +115,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
         if parts:
             yield chunk(kind)
 
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id", F.xxhash64("text")).sortWithinPartitions("doc_id")
     ordered.mapInArrow(run, f"shard int, start long, n_ids long, doc_ids array<{id_type}>, "
                             "doc_tokens array<long>, data binary").write.parquet(folder)
 

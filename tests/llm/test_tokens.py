@@ -57,3 +57,20 @@ def test_packing_covers_every_token_once_without_padding(docs, no_docs, ids):
             ends += length
         assert ends <= 256 and ends & (ends - 1) == 0
     assert packing.pack_documents(no_docs).count() == 0
+
+
+def test_texts_under_one_id_are_spread_over_tasks(spark):
+    rows = [(None if i % 3 else 5, f"text {i}") for i in range(900)] + [(i, "x") for i in range(9)]
+    folder, merging = f"{tempfile.mkdtemp(prefix='tokens-')}/files", "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")
+    try:
+        token_files.write_token_files(spark.createDataFrame(rows, "doc_id long, text string"), folder)
+    finally:
+        spark.conf.set(merging, before)
+    assert spark.read.parquet(folder).where("exists(doc_ids, id -> id is null)").select("shard").distinct().count() > 2
+    found = token_files.read_token_files(spark, folder).orderBy("start").collect()
+    order = [r["doc_id"] for r in found]
+    assert order == sorted([i for i, _ in rows], key=lambda i: (i is not None, i))
+    ends = [r["start"] + len(r["ids"]) // 4 for r in found]
+    assert [r["start"] for r in found] == [0, *ends[:-1]]
