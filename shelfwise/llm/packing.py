@@ -102,12 +102,12 @@ def pack_documents(docs: DataFrame, size: int = 1024, tokenizer: str | None = No
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = Packer(size, TaskContext.get().partitionId() << 36)
-        encode = encoder(definition.value).encode
+        encode_all = encoder(definition.value).encode_all
         fields = None
         for batch in batches:
             fields = fields or [batch.schema.field(0), *arrow_fields(_PIECE)]
-            for doc_id, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                packer.add(doc_id, encode(text) + END_ID)
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encode_all(batch.column(1)), strict=True):
+                packer.add(doc_id, ids + END_ID)
                 if len(packer.pieces) >= 4096:
                     yield to_batch(packer.pieces, fields)
                     packer.pieces = []

@@ -91,7 +91,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, start = TaskContext.get().partitionId(), 0
-        encode = encoder(definition.value).encode
+        encode_all = encoder(definition.value).encode_all
         doc_ids, parts, waiting = [], [], 0
 
         def chunk(kind: pa.DataType) -> pa.RecordBatch:
@@ -104,9 +104,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
 
         for batch in batches:
             kind = batch.column(0).type
-            for doc_id, text in zip(*batch.columns, strict=True):
-                doc_ids.append(doc_id.as_py())
-                parts.append(encode(text.as_py()) + END_ID)
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encode_all(batch.column(1)), strict=True):
+                doc_ids.append(doc_id)
+                parts.append(ids + END_ID)
                 waiting += len(parts[-1]) // 4
                 if waiting >= CHUNK_IDS:
                     yield chunk(kind)

@@ -5,14 +5,20 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 from struct import pack
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 #: Recent words kept in memory, up to twice as many, and half of that in parts of words.
 MAX_WORDS = 350_000
+#: Texts are cut into words together until they have this many bytes.
+TOGETHER_BYTES = 1 << 24
 
 # One run of Latin letters and then one of ASCII punctuation: two units of the tokenizer's own
 # splitting rule. The apostrophe is left out, as that rule joins it to some letters.
@@ -47,6 +53,7 @@ class Encoder:
                         and not split.get("add_prefix_space") and not spec["model"].get("dropout"))
         self.added = [token["content"] for token in spec.get("added_tokens", [])]
         self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenize = self.tokenizer.model.tokenize
         self.letters = _byte_letters()
         self.space = chr(self.letters[32])
         self.words = _Cache(self._word, MAX_WORDS)
@@ -63,6 +70,42 @@ class Encoder:
         except _Spaces:
             return self._whole(text)
 
+    def encode_all(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text in a column. Words that its texts share are looked up only once."""
+        if not self.by_word:
+            yield from (self._whole(text) if text else b"" for text in texts.to_pylist())
+            return
+        texts = texts.fill_null("")
+        before = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64) // TOGETHER_BYTES
+        ends = [*(np.flatnonzero(np.diff(before)) + 1).tolist(), len(texts)]
+        for start, end in zip([0, *ends], ends, strict=False):
+            yield from self._encode_together(texts.slice(start, end - start))
+
+    def _encode_together(self, texts: pa.Array) -> Iterator[bytes]:
+        lists = pc.split_pattern(texts, " ")
+        words = lists.flatten().dictionary_encode()
+        known, spaced = [], np.zeros(len(words.dictionary), bool)
+        for place, word in enumerate(words.dictionary.to_pylist()):
+            try:
+                known.append(self.words[word])
+            except _Spaces:
+                known.append(b"")
+                spaced[place] = True
+        # Taking every word's ids in turn puts them next to each other in one buffer.
+        ids = pa.array(known, pa.large_binary()).take(words.indices)
+        data, ends = memoryview(ids.buffers()[2] or b""), np.frombuffer(ids.buffers()[1], np.int64)
+        spaces = np.concatenate([[0], np.cumsum(spaced[words.indices.to_numpy()])])
+        edges = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy())])
+        whole = spaces[edges[1:]] > spaces[np.minimum(edges[:-1] + 1, edges[1:])]
+        for token in self.added:
+            whole |= pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
+        for place, (first, last) in enumerate(zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True)):
+            if whole[place]:
+                yield self._whole(texts[place].as_py())
+            else:  # the first word has no space before it
+                start = words.dictionary[words.indices[first].as_py()].as_py()
+                yield self._whole(start) + data[ends[first + 1]:ends[last]]
+
     def _whole(self, text: str) -> bytes:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return pack(f"<{len(ids)}I", *ids)
@@ -84,7 +127,7 @@ class Encoder:
             shown = unit.replace(" ", self.space)
         else:
             shown = unit.encode().decode("latin-1").translate(self.letters)
-        ids = [token.id for token in self.tokenizer.model.tokenize(shown)]
+        ids = [token.id for token in self.tokenize(shown)]
         return pack(f"<{len(ids)}I", *ids)
 
 

@@ -8,10 +8,11 @@ import tempfile
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from shelfwise.llm import packing, token_files
+from shelfwise.llm import packing, token_files, tokens
 
 
 @pytest.fixture(scope="module")
@@ -21,6 +22,20 @@ def ids(texts):
     return {i: struct.pack(f"<{len(x)}I", *x) for i, x in found.items()}
 
 
+@pytest.mark.parametrize("together", [1, 100, 1 << 24])
+def test_columns_are_encoded_like_whole_texts(texts, monkeypatch, together):
+    monkeypatch.setattr(tokens, "TOGETHER_BYTES", together)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    whole, encoder = Tokenizer.from_str(definition), tokens.Encoder(definition)
+    odd = [None, "", " ", "a", " a", "a ", "a  b", "a\tb c", "x \n y", "end\n", "\nnew line", "it's don't", "naïve, 日本 語。",
+           "one two", *(f"one {token} two" for token in encoder.added), "word " * 5000]
+    for column in ([], odd, odd[::-1], list(texts.values())):
+        expected = [whole.encode(text or "", add_special_tokens=False).ids for text in column]
+        found = encoder.encode_all(pa.array(["cut off", *column], pa.string()).slice(1))
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == expected
+
+
 @pytest.mark.parametrize("by_bit", [False, True])
 @pytest.mark.parametrize("count", [0, 1, 7, 8, 1000])
 def test_blocks_round_trip(by_bit, count):
