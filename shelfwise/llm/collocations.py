@@ -36,6 +36,11 @@ BLOCK_WORDS = 1_000_000
 #: at most. With more phrases than that it filters less, and the result is the same.
 FILTER_BITS = 27
 HASH_BITS = 40
+#: Hashes are counted in ranges, in each of which about this many words fall, and in 2 to the power 8 ranges at
+#: least, so that the steps between the hashes of a range fit 32 bits.
+RANGE_WORDS = 1 << 21
+#: Words whose hashes a task counts before it sends them on.
+COUNTED_WORDS = 4_000_000
 
 _STOPS = b".,;:!?\n\x0b\x0c\r"
 _ONE_STOP = bytes.maketrans(_STOPS, b"." * len(_STOPS))
@@ -112,19 +117,71 @@ def _passes(mixed: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
     return bitmap[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8) & 1 == 1
 
 
-def _frequent_hashes(blocks: DataFrame, size: int, shorter: Broadcast | None, min_count: int, bits: int) -> Broadcast:
-    """A bitmap, of 2 to the power ``bits``, of the phrases of ``size`` words that may occur ``min_count`` times."""
+def _add_up(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each hash once, in order, with the sum of its counts."""
+    order = np.argsort(hashes, kind="stable")
+    hashes = hashes[order]
+    firsts = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
+    return hashes[firsts], np.add.reduceat(counts[order], firsts)
+
+
+def _pack(hashes: np.ndarray, counts: np.ndarray) -> bytes:
+    """Ordered hashes as steps from one to the next, and their counts, both byte by byte and compressed."""
+    columns = np.stack([np.diff(hashes, prepend=hashes.dtype.type(0)), counts.astype(np.uint64)]).astype("<u4")
+    planes = columns.view(np.uint8).reshape(2, -1, 4).transpose(0, 2, 1)
+    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
+
+
+def _unpack(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(2, 4, -1)
+    steps, counts = np.ascontiguousarray(planes.transpose(0, 2, 1)).view("<u4")[..., 0]
+    return np.cumsum(steps, dtype=np.uint64), counts.astype(np.int64)
+
+
+def _hash_counts(blocks: DataFrame, size: int, shorter: Broadcast | None, range_bits: int) -> DataFrame:
+    """``range, counts``: the hashes of phrases of ``size`` words, by their upper bits, and how often each occurs.
+
+    Most phrases are rare, and there are nearly as many as words. In order, a hash and its count take some
+    three bytes.
+    """
+    lower = np.uint64(HASH_BITS - range_bits)
+
+    def packed(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        hashes, counts = _add_up(*map(np.concatenate, zip(*parts, strict=True)))
+        ranges, firsts = np.unique(hashes >> lower, return_index=True)
+        ends = [*firsts[1:], len(hashes)]
+        hashes &= (np.uint64(1) << lower) - np.uint64(1)
+        return pa.record_batch({"range": ranges.astype(np.int32), "counts": [
+            _pack(hashes[a:b], counts[a:b]) for a, b in zip(firsts, ends, strict=True)]})
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, held = [], 0
         for batch in batches:
             for _, codes, hashes, _ in _read(batch):
                 starts = _starts(codes, size)
                 for part in (0, 1) if shorter else ():
                     starts = starts[_passes(_mix(hashes, starts + part, size - 1), shorter.value)]
-                found, counts = np.unique(_mix(hashes, starts, size) >> np.uint64(64 - HASH_BITS), return_counts=True)
-                yield pa.record_batch({"hash": found.view(np.int64), "count": counts})
+                if len(starts):
+                    parts.append(np.unique(_mix(hashes, starts, size) >> np.uint64(64 - HASH_BITS), return_counts=True))
+                    held += len(starts)
+                if held >= COUNTED_WORDS:
+                    yield packed(parts)
+                    parts, held = [], 0
+        if parts:
+            yield packed(parts)
+
+    return blocks.select("lang", "codes", "words").mapInArrow(run, "range int, counts binary")
+
+
+def _frequent_hashes(blocks: DataFrame, size: int, shorter: Broadcast | None, min_count: int, bits: int,
+                     range_bits: int) -> Broadcast:
+    """A bitmap, of 2 to the power ``bits``, of the phrases of ``size`` words that may occur ``min_count`` times."""
+    def total(rows: pa.Table) -> pa.Table:
+        hashes, counts = _add_up(*map(np.concatenate, zip(*map(_unpack, rows["counts"].to_pylist()), strict=True)))
+        upper = rows["range"][0].as_py() << (HASH_BITS - range_bits)
+        return pa.table({"hash": hashes[counts >= min_count].astype(np.int64) + upper})
 
-    frequent = (blocks.select("lang", "codes", "words").mapInArrow(run, "hash long, count long")
-                .groupBy("hash").agg(F.sum("count").alias("count")).where(F.col("count") >= min_count))
+    frequent = _hash_counts(blocks, size, shorter, range_bits).groupBy("range").applyInArrow(total, "hash long")
     # Spark puts the bitmap together in pieces of 4 KB, whose number is bounded by its size.
     slot = F.shiftright("hash", HASH_BITS - bits) + 1
     pieces = frequent.groupBy(F.bitmap_bucket_number(slot).alias("piece")).agg(
@@ -169,11 +226,12 @@ def frequent_phrases(docs: DataFrame, min_count: int, longest: int = LONGEST) ->
     """``lang, phrase, size, count`` of all phrases that occur ``min_count`` times, and ``lang, n``."""
     blocks = cut_lineage(_blocks(docs))
     totals = blocks.groupBy("lang").agg(F.sum("n").alias("n"))
-    most = (totals.agg(F.sum("n")).first()[0] or 0) // min_count
-    bits = min(FILTER_BITS, max(15, (16 * most).bit_length()))
+    words = totals.agg(F.sum("n")).first()[0] or 0
+    bits = min(FILTER_BITS, max(15, (16 * (words // min_count)).bit_length()))
+    range_bits = min(30, max(8, (words // RANGE_WORDS).bit_length()))
     passed: list[Broadcast] = []
     for size in range(1, longest + 1):
-        passed.append(_frequent_hashes(blocks, size, passed[-1] if passed else None, min_count, bits))
+        passed.append(_frequent_hashes(blocks, size, passed[-1] if passed else None, min_count, bits, range_bits))
     counts = _counts(blocks, passed).groupBy("lang", "phrase", "size").agg(F.sum("count").alias("count"))
     return cut_lineage(counts.where(F.col("count") >= min_count)), totals
 

@@ -50,6 +50,8 @@ def _expected(rows, least: int, top: int):
 @pytest.mark.parametrize("least, top, block", [(5, 2000, 1000), (20, 7, 1_000_000)])
 def test_collocations(spark, monkeypatch, least, top, block):
     monkeypatch.setattr(collocations, "BLOCK_WORDS", block)
+    monkeypatch.setattr(collocations, "COUNTED_WORDS", 3 * block)
+    monkeypatch.setattr(collocations, "RANGE_WORDS", max(1, block // 1000))
     rows = _texts(120)
     docs = spark.createDataFrame(rows, SCHEMA).repartition(3)
     assert sorted(tuple(r) for r in collocations.collocations(docs, least, top).collect()) == _expected(rows, least, top)
