offer_change_feed_job: find delisted products once

Symptom: Delisting changes six tables, and each of them read the landed responses, parsed the rechecks and joined the offers again.
Evidence: Over the sf0.1 tables the feed job read 632391 rows and shuffled 30.4 MB in 102 exchanges; 17 joins sorted both sides.
Fix: The ids of delisted products and of their offers are written once, and every table is changed from those small files.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1302 -> 955 s, shuffle 4.27 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 12.77 -> 5.95 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 479 -> 437 MB; at 6 GB of input CPU 4196 -> 3068 s, shuffle 37.34 -> 29.63 GB, spill 3.10 -> 2.11 GB, read 82.04 -> 35.57 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 1074 -> 1107 MB; with hot keys, at 1 GB of input CPU 1176 -> 1043 s, shuffle 4.40 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 12.83 -> 6.07 GB, longest task 5 -> 10 s, peak JVM execution memory of a task 488 -> 437 MB.

@@ -281,10 +281,11 @@ def compute_delist_products(responses: DataFrame, catalog: Catalog) -> JobResult
     """Delete delisted products with their offers, images, category links and tag links."""
     rechecks = decode_responses(responses, "recheck", required=()).filter(
         F.col("status").between(200, 299))
-    ids = freshness.delisted(freshness.latest_recheck(rechecks)).select(
-        F.col("product_id").alias("id"))
-    removed = catalog.offer.join(ids.withColumnRenamed("id", "product_id"), "product_id",
-                                 "left_semi").select("id")
+    # Six tables are changed by these ids: they are written once, so the rechecks are read and parsed once.
+    ids = cut_lineage(freshness.delisted(freshness.latest_recheck(rechecks)).select(
+        F.col("product_id").alias("id")))
+    removed = cut_lineage(catalog.offer.join(ids.withColumnRenamed("id", "product_id"), "product_id",
+                                             "left_semi").select("id"))
     offer = _delete(removed, "id")
     return JobResult(
         changed={"catalog_product": _delete(ids, "id"), "catalog_offer": offer,

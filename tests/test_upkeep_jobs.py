@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwise.operators.changes import row_changes
 from shelfwise.operators.retirement import reachable
 from shelfwise.operators.withdrawal import listing_outcomes
 from shelfwise.plans import jobs, runs
 from shelfwise.plans.inputs import responses_of
-from shelfwise.schemas import PRODUCT, PRODUCT_CATEGORY
+from shelfwise.schemas import OFFER, PRODUCT, PRODUCT_CATEGORY, RESPONSES_DDL
 from shelfwise.session import new_run_dir
+from shelfwise.sources.catalog import Catalog
 
 
 def _rows(df):
@@ -55,6 +59,31 @@ def test_change_feed_leads_to_the_new_offers(spark, data_root):
     assert {row["change"] for row in feed.values()} == {"added", "removed", "changed"}
 
 
+def test_delisting_reads_the_rechecks_once(spark):
+    """Products, offers, images and links are changed from written ids, not from the responses again."""
+    def recheck(seq, product, body):
+        return seq, "market", "recheck", dt.datetime(2026, 1, 1), 200, {"product_id": product}, body
+
+    # Made-up rechecks: a copy, a later answer that lists the product again, no product id, a broken body.
+    rows = [recheck(1, "market_a", '{"Items": []}'), recheck(1, "market_a", '{"Items": []}'),
+            recheck(2, "market_b", '{"Items": []}'), recheck(3, "market_b", '{"Items": [{"itemCode": "b"}]}'),
+            recheck(4, None, '{"Items": []}'), recheck(5, "market_c", '{"Items"')]
+    folder = new_run_dir(spark, "recheck_test")
+    spark.createDataFrame(rows, RESPONSES_DDL).write.parquet(f"{folder}/responses.parquet")
+    offers = spark.createDataFrame([(x, f"market_{x[0]}", x) for x in ("a1", "a2", "b1", "c1")],
+                                   "id string, product_id string, item_code string")
+    offers = offers.select(*[c if c in offers.columns else F.lit(None).cast(OFFER.schema[c].dataType).alias(c)
+                             for c in OFFER.columns])
+    catalog = Catalog(spark, {}).with_tables({"catalog_offer": offers})
+    responses = responses_of(spark, folder)
+    result = jobs.compute_delist_products(responses, catalog)
+    assert _rows(result.output) == [("b1", "market_b"), ("c1", "market_c")]
+    assert _rows(result.extra["delisted_ids"]) == [("market_a",)]
+    assert len(result.changed) == 6
+    for change in result.changed.values():
+        assert change.keys.inputFiles() and not set(change.keys.inputFiles()) & set(responses.inputFiles())
+
+
 def test_nulls_in_changes(spark):
     ddl = "id string, a int, b int"
     before = spark.createDataFrame([("same", None, 1), ("set", None, 1), ("gone", 3, 4)], ddl)
