incremental_ingest_stream: find founders and parse SKU documents once

Symptom: Products, images and category links each looked up the founding listings among all listing entries, and every table that depends on SKU documents parsed them again.
Evidence: Over ten times the sf0.1 tables the stream took 72 and 74 CPU seconds in two runs and shuffled 381 MB in 98 exchanges; the product table alone shuffled 91 MB of captions.
Fix: The ingestion jobs write the founders and the parsed SKU documents once, as they already did with listings and details, and derive the tables from these files.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1246 -> 1085 s, shuffle 3.20 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 30.54 -> 24.98 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 479 -> 437 MB; at 6 GB of input CPU 4384 -> 2991 s, shuffle 29.04 -> 27.51 GB, spill 3.26 -> 2.02 GB, read 184.93 -> 150.32 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 906 -> 1074 MB; with hot keys, at 1 GB of input CPU 1231 -> 986 s, shuffle 3.20 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 29.32 -> 24.23 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 487 -> 437 MB.

@@ -6,7 +6,7 @@ responses and its report). ``run_job`` commits a result to a :class:`CatalogStor
 complete version.
 
 A job writes several tables from the same parsed responses. So that the JSON is parsed (and the
-variant groups or SKU entries built) once rather than once per table, a job writes those hubs
+variant groups, founders or SKU entries found) once rather than once per table, a job writes those hubs
 to the shared checkpoint folder as it computes them; every table is then derived from files.
 
 The stream chains several ``compute_*`` steps over one micro-batch and commits once.
@@ -126,7 +126,7 @@ def compute_market_listing_ingest(responses: DataFrame, catalog: Catalog,
         decided, catalog.product, catalog.product_category)
     groups = cut_lineage(variants.variant_groups(entries, catalog.product,
                                                  catalog.product_category, stored))
-    founders = variants.founders(entries, groups)
+    founders = cut_lineage(variants.founders(entries, groups))
     assigned = variants.assign_products(entries, groups)
 
     # Products: founders of groups with no stored match; stored matches stay untouched.
@@ -178,7 +178,7 @@ def compute_apparel_product_ingest(responses: DataFrame, catalog: Catalog,
     """
     decoded_details = cut_lineage(decode_responses(responses, "detail"))
     details = decoded_details.filter(F.col("reason").isNull())
-    decoded_skus = decode_responses(responses, "sku")
+    decoded_skus = cut_lineage(decode_responses(responses, "sku"))
     skus = decoded_skus.filter(F.col("reason").isNull())
 
     rows = apparel.detail_products(details).withColumn("modified_at", F.col("fetched_at")) \

@@ -129,3 +129,33 @@ def test_detail_state_stays_bounded(spark):
     # Detail 1 goes once its SKUs have come, as 3 replaced it; 6 stays for SKUs that are fetched again.
     assert held == [[1, 2], [2, 3], [2, 6], [2, 6], [2, 6]]
     assert {r["product_id"]: float(r["site_price"]) for r in store.latest().offer.collect()} == {"apparel_a": 13.0, "apparel_b": 9.0}
+
+
+def test_apparel_tables_share_the_parsed_responses(spark):
+    """SKU documents are parsed once for offers, links, the details that wait for them, and the quarantine."""
+    broken = 4, "sku", {"detail_seq": "1"}, {"result": None}  # made up: a document without its payload
+    responses = _responses(spark, [_detail(1, "a"), _skus(2, 1, 10), _skus(2, 1, 10), _skus(3, 9, 11), broken])
+    catalog = jobs.open_store(spark, tempfile.mkdtemp(prefix="skus-")).latest()
+    result = jobs.compute_apparel_product_ingest(responses, catalog, catalog.table("apparel_detail_state"))
+    assert [(r["id"], float(r["site_price"])) for r in result.output.collect()] == [("apparel_a-red-red", 10.0)]
+    assert [r["seq"] for r in result.extra["quarantine_apparel"].collect()] == [4]
+    state = result.changed["apparel_detail_state"].apply(catalog.table("apparel_detail_state"))
+    assert [(r["seq"], r["has_skus"]) for r in state.collect()] == [(1, True)]
+    for table in (result.output, result.extra["quarantine_apparel"], state):
+        assert "from_json" not in table._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_founders_are_found_once(spark):
+    """Products, links and images of new products come from one table of founders, not from all listings again."""
+    rows = [_page(1, "a", "A", mediumImageUrls=["u?x"]), _page(1, "a", "A", mediumImageUrls=["u?x"]), _page(2, "b", "A"),
+            _page(3, "c", None, itemCaption="long"), _page(4, "d", None, shopCode=None)]
+    catalog = jobs.open_store(spark, tempfile.mkdtemp(prefix="founders-")).latest()
+    result = jobs.compute_market_listing_ingest(_responses(spark, rows), catalog)
+    founded = result.changed["catalog_product"].apply(catalog.product)
+    assert sorted(r["id"] for r in founded.collect()) == ["market_a", "market_c", "market_d"]
+    images = result.changed["catalog_product_image"].apply(catalog.product_image)
+    assert [tuple(r) for r in images.collect()] == [("market_a", "u")]
+    links = result.appended["catalog_product_category"]
+    assert sorted(r["product_id"] for r in links.collect()) == ["market_a", "market_c", "market_d"]
+    for table in (founded, links):
+        assert "Items" not in table._jdf.queryExecution().optimizedPlan().toString()
